@@ -183,3 +183,36 @@ def ingestible_rows(landed: DataFrame, load_history: DataFrame) -> tuple[DataFra
     rows = good_rows(classified.join(take, on=COPY, how="left_semi"))
     skipped = verdict.filter(F.col("reason").isNotNull()).select(*COPY, "reason", "good", "bad")
     return rows, skipped
+
+
+def land_files(landed: DataFrame, landing_dir: str) -> DataFrame:
+    """Deliver each new file copy into ``landing_dir`` once, its lines as delivered.
+
+    A manifest table under ``landing_dir`` lists the copies already
+    delivered, so running again delivers only copies it has not seen.  Each
+    copy becomes one text file under a folder named by its file and arrival
+    time, lines in ``line_no`` order.  Returns the delivered lines.
+    """
+    spark = landed.sparkSession
+    manifest = f"{landing_dir.rstrip('/')}/_manifest"
+    lines = file_copies(landed)
+    try:
+        seen = spark.read.parquet(manifest)
+        lines = lines.join(seen, on=COPY, how="left_anti")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    lines = lines.cache()
+    copy_dir = F.concat(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "_"), F.lit("@"), F.date_format("landed_at", "yyyyMMdd'T'HHmmssSSSSSS"))
+    (
+        lines.withColumn("copy", copy_dir)
+        .repartition("copy")
+        .sortWithinPartitions("copy", "line_no")
+        .select("copy", "line")
+        .write.mode("append")
+        .partitionBy("copy")
+        .text(f"{landing_dir.rstrip('/')}/files")
+    )
+    lines.select(*COPY).distinct().write.mode("append").parquet(manifest)
+    out = lines.select(*LINE, "line")
+    return out
