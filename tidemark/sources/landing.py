@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.csvline import HEADER, parse_record, raw_fields, splits_cleanly
-from tidemark.schema import RECORD
+from tidemark.functions.csvline import HEADER, READERS, field_value, raw_fields, splits_cleanly
+from tidemark.schema import RECORD, RECORD_FIELDS
 
 COPY = ["file_name", "landed_at"]
 LINE = COPY + ["line_no"]
@@ -39,27 +39,47 @@ def classify_lines(landed: DataFrame) -> DataFrame:
     Adds ``kind`` ('header', 'blank', 'good' or 'bad'), ``reason``
     ('field_count' or 'bad_value' on bad lines), ``column`` (the leftmost
     field that fails to read) and ``rec`` (the typed record of a good line).
+
+    The work is staged in projections (split, field text, typed values,
+    verdict) so each field's expression is built once and the generated
+    code stays small.
     """
-    lines = file_copies(landed)
-    fields = raw_fields(F.col("line"))
-    rec, ok, bad_col = parse_record(F.col("_fields"))
-    with_fields = lines.withColumn("_fields", fields)
+    lines = file_copies(landed).withColumn("_fields", raw_fields(F.col("line")))
     shaped = (F.size("_fields") == len(RECORD)) & splits_cleanly(F.col("line"), F.col("_fields"))
+    texts = lines.select(
+        *LINE, "line", shaped.alias("_shaped"), *[field_value(F.get(F.col("_fields"), i)).alias(f"_t{i}") for i in range(len(RECORD))]
+    )
+    typed_cols, ok_cols = [], []
+    for i, (name, dtype) in enumerate(RECORD_FIELDS):
+        reader = READERS.get(dtype.simpleString())
+        if reader is None:
+            typed_cols.append(F.col(f"_t{i}").alias(name))
+            continue
+        ok, typed = reader(F.col(f"_t{i}"))
+        typed_cols.append(typed.alias(name))
+        ok_cols.append((name, ok.alias(f"_ok_{name}")))
+    typed = texts.select(*LINE, "line", "_shaped", *typed_cols, *[c for _, c in ok_cols])
+    bad_col = None
+    for name, _ in reversed(ok_cols):
+        flag = F.col(f"_ok_{name}")
+        bad_col = F.when(~flag, F.lit(name)) if bad_col is None else F.when(~flag, F.lit(name)).otherwise(bad_col)
+    is_body = (F.col("line_no") != 1) & (F.col("line") != "")
+    good_shape = F.col("_shaped")
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("line") == "", F.lit("blank"))
-        .when(~shaped, F.lit("bad"))
-        .when(ok, F.lit("good"))
+        .when(~good_shape, F.lit("bad"))
+        .when(F.col("_bad_col").isNull(), F.lit("good"))
         .otherwise(F.lit("bad"))
     )
-    is_body = (F.col("line_no") != 1) & (F.col("line") != "")
-    return with_fields.select(
+    judged = typed.withColumn("_bad_col", bad_col)
+    return judged.select(
         *LINE,
         "line",
         kind.alias("kind"),
-        F.when(is_body & ~shaped, F.lit("field_count")).when(is_body & ~ok, F.lit("bad_value")).alias("reason"),
-        F.when(is_body & shaped & ~ok, bad_col).alias("column"),
-        F.when(is_body & shaped & ok, rec).alias("rec"),
+        F.when(is_body & ~good_shape, F.lit("field_count")).when(is_body & F.col("_bad_col").isNotNull(), F.lit("bad_value")).alias("reason"),
+        F.when(is_body & good_shape, F.col("_bad_col")).alias("column"),
+        F.when(is_body & good_shape & F.col("_bad_col").isNull(), F.struct(*[F.col(c) for c in RECORD])).alias("rec"),
     )
 
 
