@@ -85,7 +85,8 @@ def flag_keys_with_both_actions(images: DataFrame, key: str) -> DataFrame:
     joined back on the key, so a key with very many images is split by the
     skew-join handling of adaptive execution instead of landing in one task.
     """
+    action = F.col("change_action")
     flags = images.groupBy(key).agg(
-        (F.countDistinct("change_action") > 1).alias("is_update")
+        (F.max((action == "INSERT").cast("int")) + F.max((action == "DELETE").cast("int")) == 2).alias("is_update")
     )
     return images.join(flags, on=key, how="left")

@@ -49,7 +49,14 @@ def apply_version_events(history: DataFrame, events: DataFrame, key: str = KEY)
     (struct of the record columns; NULL for a delete).
     """
     history = history.select(*HISTORY)
-    open_rows = history.filter(F.col("is_current") & F.col(key).isNotNull())
+    # Only open versions of keys with events can change.  Splitting them off
+    # by the event keys (a broadcast join when the events are few) leaves
+    # every other version untouched and unshuffled.
+    event_keys = events.select(key).distinct().withColumn("_hit", F.lit(True))
+    is_open = F.coalesce(F.col("is_current"), F.lit(False)) & F.col(key).isNotNull()
+    open_marked = history.filter(is_open).join(event_keys, on=key, how="left")
+    open_rows = open_marked.filter(F.col("_hit").isNotNull()).drop("_hit")
+    resting = history.filter(~is_open).unionByName(open_marked.filter(F.col("_hit").isNull()).drop("_hit"))
     open_stats = open_rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n_open"),
         F.min(row_struct(RECORD)).alias("_one_open"),
@@ -94,8 +101,7 @@ def apply_version_events(history: DataFrame, events: DataFrame, key: str = KEY)
         F.when(F.col("_close").isNotNull(), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
         F.coalesce(F.col("_close.how"), F.col("dml_type")).alias("dml_type"),
     )
-    untouched = history.filter(~F.col("is_current") | F.col(key).isNull())
-    return untouched.unionByName(closed).unionByName(new_rows)
+    return resting.unionByName(closed).unionByName(new_rows)
 
 
 def commit_events(log: DataFrame, key: str = KEY) -> DataFrame:

@@ -155,11 +155,11 @@ def copy_into_staging(spark: SparkSession, root: str) -> DataFrame:
     loaded copies are recorded in a load-history folder beside it.
     """
     landed, loads = table(spark, root, "landed_lines"), table(spark, root, "load_history")
+    run = new_run_dir(spark, "copy_into")
     try:
-        rows = landing.copy_into(landed, loads)
+        rows = landing.copy_into(landed, loads, run)
     except landing.LoadError:
-        return landing.good_rows(landing.classify_lines(landed)).limit(0)
-    run = new_run_dir(spark, "copy_into")
+        return landing.good_rows(spark.read.parquet(f"{run}/_selected")).limit(0)
     rows.write.parquet(f"{run}/staging")
     written = spark.read.parquet(f"{run}/staging")
     written.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn(

@@ -170,16 +170,31 @@ class LoadError(RuntimeError):
     """A bulk load found bad lines and loaded nothing."""
 
 
-def copy_into(landed: DataFrame, load_history: DataFrame) -> DataFrame:
+def not_loaded(lines: DataFrame, load_history: DataFrame) -> DataFrame:
+    """Rows of copies that no earlier successful load covers.
+
+    The load history is reduced to each file's latest successful load, a
+    table as small as the number of files, joined on the name.
+    """
+    loads = load_history.filter(F.col("status").isin("LOADED", "PARTIALLY_LOADED")).groupBy("file_name").agg(
+        F.max("loaded_at").alias("_last_load")
+    )
+    j = lines.join(loads, on="file_name", how="left")
+    return j.filter(F.col("_last_load").isNull() | (F.col("_last_load") < F.col("landed_at"))).drop("_last_load")
+
+
+def copy_into(landed: DataFrame, load_history: DataFrame, work_dir: str) -> DataFrame:
     """Bulk load of the copies not loaded before, all or nothing.
 
-    Raises :class:`LoadError` when any selected copy has a bad line;
-    otherwise returns the good rows to append to staging.
+    The selected lines are classified once and written under ``work_dir``;
+    the decision reads that result.  Raises :class:`LoadError` when any
+    selected copy has a bad line; otherwise returns the good rows, to be
+    appended to staging.
     """
-    classified = classify_lines(landed)
-    copies = classified.select(*COPY).distinct()
-    loaded = already_loaded(copies, load_history)
-    selected = classified.join(loaded, on=COPY, how="left_anti")
+    spark = landed.sparkSession
+    path = f"{work_dir.rstrip('/')}/_selected"
+    not_loaded(classify_lines(landed), load_history).write.parquet(path)
+    selected = spark.read.parquet(path)
     if selected.filter(F.col("kind") == "bad").limit(1).count() > 0:
         raise LoadError("a selected file copy holds a line that breaks the format; nothing was loaded")
     return good_rows(selected)
@@ -209,30 +224,35 @@ def land_files(landed: DataFrame, landing_dir: str) -> DataFrame:
     """Deliver each new file copy into ``landing_dir`` once, its lines as delivered.
 
     A manifest table under ``landing_dir`` lists the copies already
-    delivered, so running again delivers only copies it has not seen.  Each
-    copy becomes one text file under a folder named by its file and arrival
+    delivered, so running again delivers only copies it has not seen.  The
+    new lines are first written as a table of this run; each copy then
+    becomes one text file under a folder named by its file and arrival
     time, lines in ``line_no`` order.  Returns the delivered lines.
     """
+    import uuid
+
     spark = landed.sparkSession
-    manifest = f"{landing_dir.rstrip('/')}/_manifest"
+    base = landing_dir.rstrip("/")
+    manifest = f"{base}/_manifest"
     lines = file_copies(landed)
-    try:
-        seen = spark.read.parquet(manifest)
-        lines = lines.join(seen, on=COPY, how="left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    lines = lines.cache()
-    copy_dir = F.concat(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "_"), F.lit("@"), F.date_format("landed_at", "yyyyMMdd'T'HHmmssSSSSSS"))
+    jvm = spark._jvm
+    mpath = jvm.org.apache.hadoop.fs.Path(manifest)
+    if mpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mpath):
+        lines = lines.join(spark.read.parquet(manifest), on=COPY, how="left_anti")
+    delivered_path = f"{base}/_delivered/run={uuid.uuid4().hex[:12]}"
+    lines.write.parquet(delivered_path)
+    delivered = spark.read.parquet(delivered_path)
+    copy_dir = F.concat(
+        F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "_"), F.lit("@"), F.date_format("landed_at", "yyyyMMdd'T'HHmmssSSSSSS")
+    )
     (
-        lines.withColumn("copy", copy_dir)
+        delivered.withColumn("copy", copy_dir)
         .repartition("copy")
         .sortWithinPartitions("copy", "line_no")
         .select("copy", "line")
         .write.mode("append")
         .partitionBy("copy")
-        .text(f"{landing_dir.rstrip('/')}/files")
+        .text(f"{base}/files")
     )
-    lines.select(*COPY).distinct().write.mode("append").parquet(manifest)
-    out = lines.select(*LINE, "line")
-    return out
+    delivered.select(*COPY).distinct().write.mode("append").parquet(manifest)
+    return delivered.select(*LINE, "line")
