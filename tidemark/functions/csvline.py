@@ -37,11 +37,13 @@ def splits_cleanly(line: Column, fields: Column) -> Column:
 
 
 def field_value(raw: Column) -> Column:
-    """A raw field's value: outer quotes removed, ``""`` made one quote, empty → NULL."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = raw.substr(F.lit(2), F.length(raw) - F.lit(2))
-    value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(raw)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+    """A raw field's value: outer quotes removed, ``""`` made one quote, empty → NULL.
+
+    A field from :func:`raw_fields` is quoted exactly when it starts with a
+    quote (a bare field holds none), and a quoted one ends with its closing quote.
+    """
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(raw.startswith('"'), inner).otherwise(raw), F.lit(""))
 
 
 def read_timestamp(v: Column) -> tuple[Column, Column]:
