@@ -15,7 +15,7 @@ from tidemark.plans.common import table
 from tidemark.schema import change_log_schema, staged_schema
 from tidemark.sources.tables import new_run_dir
 from tidemark.streaming import jobs
-from tidemark.streaming.store import SnapshotTable
+from tidemark.streaming.store import HistoryStore, SnapshotTable
 
 DRAIN = {"availableNow": True}
 
@@ -28,8 +28,9 @@ def scd2_scheduled_stream(spark: SparkSession, root: str, trigger: dict = DRAIN)
     """The history kept up to date by the scheduled type 2 task reading the change log as a stream."""
     run = new_run_dir(spark, "scd2_stream")
     changes = jobs.stream_table(spark, root, "change_log", change_log_schema())
-    jobs.scd2_stream(changes, table(spark, root, "txn_history"), run, trigger).awaitTermination()
-    return SnapshotTable(spark, f"{run}/history").read()
+    initial = table(spark, root, "txn_history")
+    jobs.scd2_stream(changes, initial, run, trigger).awaitTermination()
+    return HistoryStore(spark, f"{run}/history").read(initial)
 
 
 def scd1_scheduled_stream(spark: SparkSession, root: str, trigger: dict = DRAIN) -> DataFrame:
@@ -61,4 +62,4 @@ def ingest_to_history_end_to_end(spark: SparkSession, root: str, trigger: dict =
     jobs.end_to_end_stream(
         landed, table(spark, root, "load_history"), table(spark, root, "txn_current"), history, run, trigger
     ).awaitTermination()
-    return SnapshotTable(spark, f"{run}/history").read()
+    return HistoryStore(spark, f"{run}/history").read(history)

@@ -22,18 +22,20 @@ from tidemark.operators import history as hist
 from tidemark.operators import scd1
 from tidemark.schema import KEY, STAGED
 from tidemark.sources import landing
-from tidemark.streaming.store import SnapshotTable
+from tidemark.streaming.store import HistoryStore, SnapshotTable
 
 SEED = -1
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over table ``name`` under ``root`` (a folder of files or one file)."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -48,16 +50,26 @@ def _start(stream: DataFrame, fn, checkpoint: str, trigger: dict) -> StreamingQu
     return stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _seed_history(store: HistoryStore, initial: DataFrame) -> None:
+    if store.markers.latest_version() is None:
+        store.commit(initial, SEED)
+
+
 def scd2_stream(changes: DataFrame, initial_history: DataFrame, state_dir: str, trigger: dict) -> StreamingQuery:
-    """Keep a history up to date from a change-log stream, commit by commit at each commit's time."""
+    """Keep a history up to date from a change-log stream, commit by commit at each commit's time.
+
+    Only the open versions are state: each micro-batch applies its commits
+    to them and writes the still-open and newly closed versions as a new
+    epoch of the :class:`HistoryStore`.
+    """
     spark = changes.sparkSession
-    store = SnapshotTable(spark, f"{state_dir}/history")
-    _seed(store, initial_history)
+    store = HistoryStore(spark, f"{state_dir}/history")
+    _seed_history(store, initial_history)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if store.has(epoch):
             return
-        store.commit(hist.scd2_merge_per_commit(store.read(), batch), epoch)
+        store.commit(hist.scd2_merge_per_commit(store.open_rows(initial_history), batch), epoch)
 
     return _start(changes, apply, f"{state_dir}/_checkpoint", trigger)
 
@@ -142,8 +154,8 @@ def end_to_end_stream(
     """
     spark = landed.sparkSession
     current_store = SnapshotTable(spark, f"{state_dir}/current")
-    history_store = SnapshotTable(spark, f"{state_dir}/history")
-    _seed(history_store, initial_history)
+    history_store = HistoryStore(spark, f"{state_dir}/history")
+    _seed_history(history_store, initial_history)
     _seed(current_store, initial_current)
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -172,7 +184,7 @@ def end_to_end_stream(
             "after",
         )
         if not history_store.has(epoch):
-            history_store.commit(hist.apply_version_events(history_store.read(), events), epoch)
+            history_store.commit(hist.apply_version_events(history_store.open_rows(initial_history), events), epoch)
         current_store.commit(table, epoch)
 
     return _start(landed, apply, f"{state_dir}/_checkpoint", trigger)

@@ -11,6 +11,7 @@ the cluster can reach works.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class SnapshotTable:
@@ -47,3 +48,52 @@ class SnapshotTable:
         """Write ``df`` as snapshot ``version`` and mark it committed."""
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         self._fs.create(self._Path(self._marker(version)), True).close()
+
+
+class HistoryStore:
+    """A type 2 history kept as per-epoch parts, so closed versions are written once.
+
+    Closed versions never change again.  Each epoch writes only the versions
+    that are open after it and the ones it closed, partitioned by
+    ``is_current`` under ``epoch=<n>``; the history is the closed part of
+    every committed epoch plus the open part of the latest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.markers = SnapshotTable(spark, f"{self.path}/commits")
+        self._Path = self.markers._Path
+        self._fs = self.markers._fs
+
+    def _part(self, epoch: int, current: bool) -> str:
+        return f"{self.path}/epochs/epoch={epoch}/is_current={'true' if current else 'false'}"
+
+    def _read(self, paths: list[str]) -> DataFrame | None:
+        paths = [p for p in paths if self._fs.exists(self._Path(p))]
+        if not paths:
+            return None
+        df = self.spark.read.option("basePath", f"{self.path}/epochs").parquet(*paths)
+        from tidemark.schema import HISTORY
+
+        # Partition values come back as text; the flag is a boolean again.
+        return df.withColumn("is_current", F.col("is_current").cast("boolean")).select(*HISTORY)
+
+    def has(self, epoch: int) -> bool:
+        return self.markers.has(epoch)
+
+    def open_rows(self, like: DataFrame) -> DataFrame:
+        latest = self.markers.latest_version()
+        df = None if latest is None else self._read([self._part(latest, True)])
+        return df if df is not None else like.limit(0)
+
+    def read(self, like: DataFrame) -> DataFrame:
+        epochs = self.markers.committed()
+        parts = [self._part(e, False) for e in epochs] + ([self._part(epochs[-1], True)] if epochs else [])
+        df = self._read(parts)
+        return df if df is not None else like.limit(0)
+
+    def commit(self, rows: DataFrame, epoch: int) -> None:
+        """Write an epoch's open and newly closed versions, then mark the epoch committed."""
+        rows.write.mode("overwrite").partitionBy("is_current").parquet(f"{self.path}/epochs/epoch={epoch}")
+        self._fs.create(self._Path(self.markers._marker(epoch)), True).close()
