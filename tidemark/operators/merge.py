@@ -161,3 +161,24 @@ def scd1_merge(
         when_not_matched=[InsertClause(values=insert_values)],
         on_conflict="error",
     )
+
+
+def resolve_matches(source: DataFrame, keys: list[str], policy: str = "error", order_by: list[str] | None = None) -> DataFrame:
+    """Make a merge source safe when several rows share a key.
+
+    ``error`` leaves the source as it is (the merge then fails on a matched
+    key); ``any`` and ``latest`` keep one row per non-NULL key: ``latest`` the
+    greatest by ``order_by`` (NULL oldest) and then by the whole row, ``any``
+    the greatest row, so both picks are repeatable.  Rows with a NULL key
+    never match and are all kept.
+    """
+    if policy == "error":
+        return source
+    order = [F.col(c).desc_nulls_last() for c in (order_by or [])] if policy == "latest" else []
+    order.append(F.struct(*[F.col(c) for c in source.columns]).desc())
+    w = Window.partitionBy(*keys).orderBy(*order)
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    keyed = source.filter(has_key).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    return keyed.unionByName(source.filter(~has_key))
