@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import history as hist
 from tidemark.plans.common import table
+from tidemark.plans.ingest import _GOOD_COLUMNS, _classified_sql
 from tidemark.schema import change_log_schema, staged_schema
 from tidemark.sources.tables import new_run_dir
 from tidemark.streaming import jobs
@@ -46,7 +47,14 @@ def auto_ingest_stream(spark: SparkSession, root: str, trigger: dict = DRAIN) ->
     run = new_run_dir(spark, "auto_ingest")
     landed = jobs.stream_table(spark, root, "landed_lines", _landed_schema(spark, root))
     jobs.ingest_stream(landed, table(spark, root, "load_history"), run, trigger).awaitTermination()
-    return spark.read.parquet(f"{run}/staging")
+    return spark.read.parquet(f"{run}/staging").drop("epoch")
+
+
+AUTO_INGEST_STREAM_SQL = f"""WITH {_classified_sql()}
+SELECT {_GOOD_COLUMNS} FROM cls c
+WHERE kind = 'good'
+  AND NOT EXISTS (SELECT 1 FROM done d WHERE d.file_name = c.file_name AND d.landed_at = c.landed_at)
+  AND NOT EXISTS (SELECT 1 FROM counts n WHERE n.file_name = c.file_name AND n.landed_at = c.landed_at AND n.bad > 0)"""
 
 
 def ingest_to_history_end_to_end(spark: SparkSession, root: str, trigger: dict = DRAIN) -> DataFrame:

@@ -200,14 +200,16 @@ def copy_into(landed: DataFrame, load_history: DataFrame, work_dir: str) -> Data
     return good_rows(selected)
 
 
-def ingestible_rows(landed: DataFrame, load_history: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingestible_rows(landed: DataFrame, load_history: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """What continuous ingest takes from a set of copies: (good rows, skipped copies).
 
     Copies loaded before and copies with a bad line are skipped; the
     skipped copies come back with ``reason`` ('already_loaded' or
-    'bad_lines') and their counts.
+    'bad_lines') and their counts.  ``classified`` may pass lines already
+    judged by :func:`classify_lines`.
     """
-    classified = classify_lines(landed)
+    if classified is None:
+        classified = classify_lines(landed)
     counts = copy_counts(classified)
     loaded = already_loaded(counts.select(*COPY), load_history).withColumn("_done", F.lit(True))
     verdict = counts.join(loaded, on=COPY, how="left").withColumn(

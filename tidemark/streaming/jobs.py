@@ -87,11 +87,16 @@ def scd1_stream(staged: DataFrame, initial_current: DataFrame, state_dir: str, t
     def apply(batch: DataFrame, epoch: int) -> None:
         if store.has(epoch):
             return
-        survivors, quarantined = scd1.split_batches(batch.select(*STAGED))
+        # The micro-batch feeds three writes; keep it rather than re-read it for each.
+        batch = batch.select(*STAGED).persist()
+        survivors, quarantined = scd1.split_batches(batch)
+        survivors = survivors.persist()
         quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}")
         table, outcomes = scd1.apply_batches(store.read(), survivors, event_time=event_time)
         outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={epoch}")
         store.commit(table, epoch)
+        survivors.unpersist()
+        batch.unpersist()
 
     return _start(staged, apply, f"{state_dir}/_checkpoint", trigger)
 
@@ -122,9 +127,11 @@ def ingest_stream(landed: DataFrame, load_history: DataFrame, state_dir: str, tr
         own = _own_loads(spark, state_dir)
         if own is not None:
             loads = loads.unionByName(own.select("file_name", "loaded_at", "status"))
-        rows, skipped = landing.ingestible_rows(batch, loads)
+        classified = landing.classify_lines(batch).persist()
+        rows, skipped = landing.ingestible_rows(batch, loads, classified)
         rows.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={epoch}")
         skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={epoch}")
+        classified.unpersist()
         loaded = spark.read.parquet(f"{state_dir}/staging/epoch={epoch}").groupBy("file_name", "landed_at").agg(
             F.count(F.lit(1)).alias("rows_loaded")
         )
@@ -162,7 +169,8 @@ def end_to_end_stream(
         if current_store.has(epoch):
             return
         loads = load_history.select("file_name", "loaded_at", "status")
-        rows, skipped = landing.ingestible_rows(batch, loads)
+        classified = landing.classify_lines(batch).persist()
+        rows, skipped = landing.ingestible_rows(batch, loads, classified)
         staged = rows.select(
             *[c for c in rows.columns if c not in ("landed_at", "line_no")],
             F.unix_micros(F.to_timestamp("landed_at")).alias("batch_id"),
@@ -170,8 +178,10 @@ def end_to_end_stream(
         ).select(*STAGED)
         staged.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={epoch}")
         skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={epoch}")
+        classified.unpersist()
         staged = spark.read.parquet(f"{state_dir}/staging/epoch={epoch}")
         survivors, quarantined = scd1.split_batches(staged)
+        survivors = survivors.persist()
         quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}")
         table, outcomes = scd1.apply_batches(current_store.read(), survivors)
         outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={epoch}")
@@ -186,5 +196,6 @@ def end_to_end_stream(
         if not history_store.has(epoch):
             history_store.commit(hist.apply_version_events(history_store.open_rows(initial_history), events), epoch)
         current_store.commit(table, epoch)
+        survivors.unpersist()
 
     return _start(landed, apply, f"{state_dir}/_checkpoint", trigger)
