@@ -173,3 +173,69 @@ def test_history_rules_flag_each_problem(spark):
     issues = sorted(r["issue"] for r in history.interval_issues(h).collect())
     assert issues == ["many_open", "many_open", "open_flags", "overlap"]
     assert sorted(HISTORY) == sorted(h.columns)
+
+
+def test_generic_merge_first_true_clause_wins(spark):
+    target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z"), (None, 4, "n")], "k string, v int, s string")
+    source = spark.createDataFrame([("a", 10, "new"), ("b", 20, "gone"), ("d", 40, "ins"), ("e", None, "skip"), (None, 5, "nk")], "k string, v int, s string")
+    out = merge.merge(
+        target,
+        source,
+        keys=["k"],
+        when_matched=[
+            merge.UpdateClause(condition=lambda t, s: s["s"] == "gone", delete=True),
+            merge.UpdateClause(condition=lambda t, s: s["v"] > t["v"], set={"v": lambda t, s: s["v"], "s": lambda t, s: s["s"]}),
+            merge.UpdateClause(set={"s": lambda t, s: F.lit("never")}),
+        ],
+        when_not_matched=[merge.InsertClause(condition=lambda s: s["v"].isNotNull(), values={"k": lambda s: s["k"], "v": lambda s: s["v"], "s": lambda s: s["s"]})],
+    )
+    rows = sorted(((r["k"] or ""), r["v"], r["s"]) for r in out.collect())
+    assert rows == [("", 4, "n"), ("", 5, "nk"), ("a", 10, "new"), ("c", 3, "z"), ("d", 40, "ins")]
+
+
+def test_generic_merge_any_policy_picks_one_match(spark):
+    target = spark.createDataFrame([("a", 1)], "k string, v int")
+    source = spark.createDataFrame([("a", 2), ("a", 3), ("n", 1), ("n", 1)], "k string, v int")
+    with pytest.raises(merge.MergeConflictError):
+        merge.merge(target, source, ["k"], [merge.UpdateClause(set={"v": lambda t, s: s["v"]})], [])
+    out = merge.merge(
+        target,
+        source,
+        ["k"],
+        [merge.UpdateClause(set={"v": lambda t, s: s["v"]})],
+        [merge.InsertClause(values={"k": lambda s: s["k"], "v": lambda s: s["v"]})],
+        on_conflict="any",
+    )
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 3), ("n", 1), ("n", 1)]
+
+
+def _log(spark, entries):
+    rows = [
+        {**rec(k, status), "update_timestamp": T0, "change_action": action, "is_update": upd, "change_version": v, "changed_at": T0}
+        for k, status, action, upd, v in entries
+    ]
+    return spark.createDataFrame(rows, changes_schema())
+
+
+def changes_schema():
+    from tidemark.schema import change_log_schema
+
+    return change_log_schema()
+
+
+def test_netting_uses_first_commit_old_image_and_last_commit_new_image(spark):
+    log = _log(
+        spark,
+        [
+            ("ins_upd", "pending", "INSERT", False, 1),
+            ("ins_upd", "pending", "DELETE", True, 2),
+            ("ins_upd", "completed", "INSERT", True, 2),
+            ("upd_del", "pending", "DELETE", True, 1),
+            ("upd_del", "completed", "INSERT", True, 1),
+            ("upd_del", "completed", "DELETE", False, 2),
+            ("ins_del", "pending", "INSERT", False, 1),
+            ("ins_del", "pending", "DELETE", False, 2),
+        ],
+    )
+    out = sorted((r["transaction_id"], r["transaction_status"], r["change_action"], r["is_update"]) for r in changes.net_changes(log).collect())
+    assert out == [("ins_upd", "completed", "INSERT", False), ("upd_del", "pending", "DELETE", False)]

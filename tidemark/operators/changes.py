@@ -38,23 +38,40 @@ def table_changes(before: DataFrame, after: DataFrame, cols: list[str] = RECORD,
 
 
 def net_change_per_key(log: DataFrame, image_cols: list[str] = IMAGE, key: str = KEY) -> DataFrame:
-    """One row per non-NULL key: its first DELETE image and last INSERT image.
-
-    Columns: ``key``, ``before`` and ``after`` (structs of ``image_cols``, NULL
-    when absent) and ``unchanged`` (both present and equal, NULL equal to NULL).
-    The two picks are ``min_by``/``max_by`` aggregates, which combine
-    partially before the shuffle.
+    """One row per non-NULL key: the old image of its first commit and the new image of its last.
+
+    ``before`` is the DELETE image in the key's earliest commit (NULL when
+    that commit only inserted); ``after`` is the INSERT image in its latest
+    commit (NULL when that commit only deleted).  So an insert followed by
+    updates nets to one insert, and an update followed by a delete to one
+    delete of the original.  ``unchanged``: both present and equal (NULL
+    equal to NULL), or neither present (inserted and deleted again).
+
+    Ordering rows by (commit, DELETE before INSERT, image), the first row is
+    the earliest commit's DELETE if it has one, and the last row the latest
+    commit's INSERT if it has one; repeated or conflicting images within a
+    commit resolve to the smallest old and the largest new image.  Both
+    picks are ``min_by``/``max_by`` aggregates, which combine partially
+    before the shuffle.
     """
     image = row_struct(image_cols)
-    version = F.col("change_version")
-    per_key = log.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.min_by(F.when(F.col("change_action") == "DELETE", image), F.when(F.col("change_action") == "DELETE", version)).alias("before"),
-        F.max_by(F.when(F.col("change_action") == "INSERT", image), F.when(F.col("change_action") == "INSERT", version)).alias("after"),
+    is_insert = (F.col("change_action") == "INSERT").cast("int")
+    order = F.struct(F.col("change_version"), is_insert, image)
+    tagged = F.struct(F.col("change_action").alias("action"), image.alias("image"))
+    per_key = (
+        log.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min_by(tagged, order).alias("_first"), F.max_by(tagged, order).alias("_last"))
+        .select(
+            key,
+            F.when(F.col("_first.action") == "DELETE", F.col("_first.image")).alias("before"),
+            F.when(F.col("_last.action") == "INSERT", F.col("_last.image")).alias("after"),
+        )
     )
     same = ~differs_null_safe(fields_of(F.col("before"), image_cols), fields_of(F.col("after"), image_cols), image_cols)
-    return per_key.withColumn(
-        "unchanged", F.col("before").isNotNull() & F.col("after").isNotNull() & same
-    )
+    neither = F.col("before").isNull() & F.col("after").isNull()
+    both_equal = F.col("before").isNotNull() & F.col("after").isNotNull() & same
+    return per_key.withColumn("unchanged", neither | both_equal)
 
 
 def net_changes(log: DataFrame, offset: int | None = None, image_cols: list[str] = IMAGE, key: str = KEY) -> DataFrame:

@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.rows import differs_null_safe, fields_of, flag_keys_with_both_actions, multiset_difference, row_struct
+from tidemark.functions.rows import differs_null_safe, fields_of, multiset_difference, row_struct
 from tidemark.operators.changes import net_change_per_key
 from tidemark.schema import HISTORY, IMAGE, KEY, RECORD
 
@@ -330,5 +330,4 @@ __all__ = [
     "interval_issues",
     "collapse_repeats",
     "history_vs_current",
-    "flag_keys_with_both_actions",
 ]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.rows import differs_ignoring_nulls, differs_null_safe, row_struct
+from tidemark.functions.rows import differs_ignoring_nulls, differs_null_safe
 from tidemark.schema import ATTRIBUTES, CURRENT, KEY, RECORD, STAGED
 
 
@@ -75,10 +75,15 @@ def dedup_latest(df: DataFrame, key: str = KEY, order: list[str] = ["timestamp",
     return kept.unionByName(df.filter(F.col(key).isNull()))
 
 
+def has_usable_key(key: str = KEY):
+    """True when the key is present and not blank after trimming white space."""
+    k = F.col(key)
+    return k.isNotNull() & (strip_space(k) != "")
+
+
 def missing_key_rows(staged: DataFrame, key: str = KEY) -> DataFrame:
     """Rows whose key is NULL or blank after trimming; repeats kept."""
-    k = F.col(key)
-    return staged.filter(k.isNull() | (strip_space(k) == ""))
+    return staged.filter(~has_usable_key(key))
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
@@ -219,5 +224,4 @@ __all__ = [
     "row_change_flags",
     "late_updates",
     "conform",
-    "row_struct",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as ch
-from tidemark.plans.common import FLOW_CLOCK_SQL, RECORD_LIST, flow_clock, table
+from tidemark.plans.common import FLOW_CLOCK_SQL, RECORD_LIST, flow_clock, table, written
 from tidemark.schema import CHANGE_LOG, IMAGE, RECORD
 
 IMAGE_LIST = ", ".join(IMAGE)
@@ -21,7 +21,7 @@ def capture_table_changes(spark: SparkSession, root: str) -> DataFrame:
     """What a table stream on the current table shows relative to the history's open versions."""
     before = table(spark, root, "txn_history").filter(F.col("is_current"))
     after = table(spark, root, "txn_current")
-    return ch.table_changes(before, after)
+    return written(spark, "capture_changes", ch.table_changes(before, after), "changes")
 
 
 def _multiset_diff_sql(before: str, after: str) -> str:
@@ -55,20 +55,21 @@ def net_changes_since_offset(spark: SparkSession, root: str, offset: int | None
     return ch.net_changes(table(spark, root, "change_log"), offset)
 
 
+# Ties within a commit go to the smallest old and the largest new image (NULL lowest).
+_IMAGE_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in IMAGE)
+_IMAGE_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in IMAGE)
 _NULL_SAFE_SAME = " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in IMAGE)
 
 NET_CHANGES_SINCE_OFFSET_SQL = f"""
-WITH l AS (SELECT * FROM change_log WHERE transaction_id IS NOT NULL),
-b AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY change_version) AS rn
-    FROM l WHERE change_action = 'DELETE') WHERE rn = 1
-),
-a AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY change_version DESC) AS rn
-    FROM l WHERE change_action = 'INSERT') WHERE rn = 1
+WITH l AS (
+  SELECT *, min(change_version) OVER (PARTITION BY transaction_id) AS v_first,
+            max(change_version) OVER (PARTITION BY transaction_id) AS v_last
+  FROM change_log WHERE transaction_id IS NOT NULL
 ),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_IMAGE_ASC}) AS rn
+                     FROM l WHERE change_action = 'DELETE' AND change_version = v_first) WHERE rn = 1),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_IMAGE_DESC}) AS rn
+                     FROM l WHERE change_action = 'INSERT' AND change_version = v_last) WHERE rn = 1),
 k AS (
   SELECT coalesce(b.transaction_id, a.transaction_id) AS transaction_id,
          b.transaction_id IS NOT NULL AS has_b, a.transaction_id IS NOT NULL AS has_a,

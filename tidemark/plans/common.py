@@ -30,7 +30,7 @@ def flow_clock(spark: SparkSession, root: str) -> dt.datetime:
     return row["t"] + dt.timedelta(seconds=1)
 
 
-# The same clock in DuckDB, for the reference queries.
+# The same clock in DuckDB SQL, for the statements that check the jobs.
 FLOW_CLOCK_SQL = (
     "(SELECT greatest((SELECT max(start_time) FROM txn_history), (SELECT max(end_time) FROM txn_history),"
     " (SELECT max(changed_at) FROM change_log)) + INTERVAL 1 SECOND)"
@@ -51,3 +51,13 @@ HISTORY_MIDPOINT_SQL = (
     "(SELECT make_timestamp((epoch_us(min(start_time)) + epoch_us(max(start_time))) // 2) FROM txn_history)"
 )
 HISTORY_LAST_START_SQL = "(SELECT max(start_time) FROM txn_history)"
+
+
+def written(spark: SparkSession, job: str, result: DataFrame, name: str, extra: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write a job's result (and any side tables) in a new run folder; return the result as written."""
+    from tidemark.sources.tables import materialize, new_run_dir
+
+    run = new_run_dir(spark, job)
+    for side, df in (extra or {}).items():
+        df.write.parquet(f"{run}/{side}")
+    return materialize(result, f"{run}/{name}")

@@ -23,6 +23,7 @@ from tidemark.plans.common import (
     history_last_start,
     history_midpoint,
     table,
+    written,
 )
 from tidemark.schema import ATTRIBUTES, HISTORY, IMAGE, RECORD
 
@@ -30,18 +31,32 @@ HISTORY_LIST = ", ".join(HISTORY)
 
 
 def scd2_apply_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The history after applying the whole change log's net change at the flow clock."""
-    return hist.scd2_merge(table(spark, root, "txn_history"), table(spark, root, "change_log"), flow_clock(spark, root))
+    """The history after applying the whole change log's net change at the flow clock.
+
+    The new history is written with the consumer's new offset (the last
+    change_version applied), so the next run starts after it.
+    """
+    log = table(spark, root, "change_log")
+    new_history = hist.scd2_merge(table(spark, root, "txn_history"), log, flow_clock(spark, root))
+    offset = log.agg(F.max("change_version").alias("offset"))
+    return written(spark, "scd2_apply", new_history, "txn_history", {"consumer_offset": offset})
+
+
+# Ties within a commit go to the smallest old and the largest new image (NULL lowest).
+_IMAGE_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in IMAGE)
+_IMAGE_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in IMAGE)
 
 
 def _net_per_key_sql() -> str:
     same = " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in IMAGE)
     return f"""
-l AS (SELECT * FROM change_log WHERE transaction_id IS NOT NULL),
-b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY change_version) AS rn
-                     FROM l WHERE change_action = 'DELETE') WHERE rn = 1),
-a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY change_version DESC) AS rn
-                     FROM l WHERE change_action = 'INSERT') WHERE rn = 1),
+l AS (SELECT *, min(change_version) OVER (PARTITION BY transaction_id) AS v_first,
+              max(change_version) OVER (PARTITION BY transaction_id) AS v_last
+       FROM change_log WHERE transaction_id IS NOT NULL),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_IMAGE_ASC}) AS rn
+                     FROM l WHERE change_action = 'DELETE' AND change_version = v_first) WHERE rn = 1),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_IMAGE_DESC}) AS rn
+                     FROM l WHERE change_action = 'INSERT' AND change_version = v_last) WHERE rn = 1),
 net AS (
   SELECT coalesce(b.transaction_id, a.transaction_id) AS k, a.transaction_id IS NOT NULL AS has_after,
          {", ".join(f"a.{c} AS a_{c}" for c in RECORD)}
@@ -306,15 +321,15 @@ WITH p AS (
 
 
 def collapse_repeated_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The history with back-to-back identical versions merged."""
-    return hist.collapse_repeats(table(spark, root, "txn_history"))
+    """The history with back-to-back identical versions merged, written as a new snapshot."""
+    return written(spark, "collapse", hist.collapse_repeats(table(spark, root, "txn_history")), "txn_history")
 
 
 def add_column_default_null(spark: SparkSession, root: str) -> DataFrame:
     """The history widened by a nullable ``review_note`` column, NULL in every existing row."""
     from tidemark.operators.dml import add_column
 
-    return add_column(table(spark, root, "txn_history"), "review_note", "string")
+    return written(spark, "add_column", add_column(table(spark, root, "txn_history"), "review_note", "string"), "txn_history")
 
 
 ADD_COLUMN_DEFAULT_NULL_SQL = f"SELECT {HISTORY_LIST}, CAST(NULL AS VARCHAR) AS review_note FROM txn_history"

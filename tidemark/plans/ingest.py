@@ -91,8 +91,16 @@ PARSE_LANDED_STRICT_SQL = f"WITH {_classified_sql()}\nSELECT {_GOOD_COLUMNS} FRO
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed line that breaks the format, with the reason and the failing column."""
-    return landing.bad_lines(landing.classify_lines(table(spark, root, "landed_lines")))
+    """Every landed line that breaks the format, with the reason and the failing column.
+
+    The lines are judged once and written; bad lines and accepted rows go to
+    separate tables of the run.
+    """
+    run = new_run_dir(spark, "quarantine_lines")
+    judged = landing.classify_lines(table(spark, root, "landed_lines"))
+    judged.write.partitionBy("kind").parquet(f"{run}/judged")
+    back = spark.read.parquet(f"{run}/judged")
+    return landing.bad_lines(back)
 
 
 QUARANTINE_BAD_LINES_SQL = f"""WITH {_classified_sql()}

@@ -8,13 +8,12 @@ over tables of the same names, for checking the jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import quality as q
 from tidemark.operators import sketches
 from tidemark.operators.dml import truncate
-from tidemark.plans.common import RECORD_LIST, table
-from tidemark.schema import ATTRIBUTES, CHANGE_LOG, CURRENT, FLOW_TABLES, HISTORY, RECORD, STAGED
+from tidemark.plans.common import RECORD_LIST, table, written
+from tidemark.schema import ATTRIBUTES, CHANGE_LOG, CURRENT, FLOW_TABLES, HISTORY, STAGED
 
 CURRENT_LIST = ", ".join(CURRENT)
 STAGED_LIST = ", ".join(STAGED)
@@ -71,7 +70,7 @@ GROUP BY transaction_id HAVING sum(n) >= 2
 
 def dedup_latest_by_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """The current table with one entry per id: latest by transaction time, then by insert time."""
-    return q.dedup_latest(table(spark, root, "txn_current"))
+    return written(spark, "dedup_latest", q.dedup_latest(table(spark, root, "txn_current")), "txn_current")
 
 
 DEDUP_LATEST_BY_TIMESTAMP_SQL = f"""
@@ -85,8 +84,10 @@ SELECT {CURRENT_LIST} FROM txn_current WHERE transaction_id IS NULL
 
 
 def null_key_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows without a usable transaction id."""
-    return q.missing_key_rows(table(spark, root, "txn_staged"))
+    """Staged rows without a usable transaction id, written apart from the rows that may be merged."""
+    staged = table(spark, root, "txn_staged")
+    mergeable = staged.filter(q.has_usable_key())
+    return written(spark, "null_key_quarantine", q.missing_key_rows(staged), "quarantine", {"mergeable": mergeable})
 
 
 NULL_KEY_QUARANTINE_SQL = f"""
@@ -201,7 +202,7 @@ CONFORM_TO_SCHEMA_SQL = f"SELECT {RECORD_LIST}, loaded_at AS update_timestamp FR
 
 def truncate_table(spark: SparkSession, root: str) -> DataFrame:
     """The staging table emptied, its schema kept."""
-    return truncate(table(spark, root, "txn_staged").select(*STAGED))
+    return written(spark, "truncate", truncate(table(spark, root, "txn_staged").select(*STAGED)), "txn_staged")
 
 
 TRUNCATE_TABLE_SQL = f"SELECT {STAGED_LIST} FROM txn_staged LIMIT 0"
@@ -216,5 +217,3 @@ def approx_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of amounts per merchant category."""
     return sketches.amount_percentiles(table(spark, root, "txn_current"))
 
-
-__all__ = ["F", "RECORD"]

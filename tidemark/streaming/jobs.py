@@ -92,7 +92,7 @@ def scd1_stream(staged: DataFrame, initial_current: DataFrame, state_dir: str, t
         survivors, quarantined = scd1.split_batches(batch)
         survivors = survivors.persist()
         quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}")
-        table, outcomes = scd1.apply_batches(store.read(), survivors, event_time=event_time)
+        table, outcomes = scd1.apply_batches(store.read(), survivors, event_time=event_time, work_dir=f"{state_dir}/fold/epoch={epoch}")
         outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={epoch}")
         store.commit(table, epoch)
         survivors.unpersist()
@@ -183,9 +183,8 @@ def end_to_end_stream(
         survivors, quarantined = scd1.split_batches(staged)
         survivors = survivors.persist()
         quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}")
-        table, outcomes = scd1.apply_batches(current_store.read(), survivors)
+        table, outcomes = scd1.apply_batches(current_store.read(), survivors, work_dir=f"{state_dir}/fold/epoch={epoch}")
         outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={epoch}")
-        outcomes = spark.read.parquet(f"{state_dir}/outcomes/epoch={epoch}")
         events = outcomes.filter(F.col("outcome") != scd1.UNCHANGED).select(
             KEY,
             F.col("batch_id").alias("seq"),
