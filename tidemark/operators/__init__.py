@@ -1,0 +1 @@
+"""DataFrame operators: merges, change capture, history, quality checks and estimates."""

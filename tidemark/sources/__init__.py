@@ -1,0 +1 @@
+"""Inputs and outputs: the flow's tables, landed lines, CSV files, exports and generated data."""
