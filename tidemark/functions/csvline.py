@@ -67,28 +67,6 @@ def read_boolean(v: Column) -> tuple[Column, Column]:
 READERS = {"timestamp_ntz": read_timestamp, "decimal(10,2)": read_money, "boolean": read_boolean}
 
 
-def parse_record(fields: Column) -> tuple[Column, Column, Column]:
-    """Typed record, whether every field reads, and the leftmost field that does not.
-
-    ``fields`` holds the 15 raw fields of a line.  Returns (struct of the 15
-    typed values, ok flag, name of the first bad column or NULL).
-    """
-    values, bad_first = [], None
-    checks = []
-    for i, (name, dtype) in enumerate(RECORD_FIELDS):
-        v = field_value(fields.getItem(i))
-        reader = READERS.get(dtype.simpleString())
-        if reader is None:
-            values.append(v.alias(name))
-            continue
-        ok, typed = reader(v)
-        values.append(typed.alias(name))
-        checks.append((name, ok))
-    for name, ok in reversed(checks):
-        bad_first = F.when(~ok, F.lit(name)) if bad_first is None else F.when(~ok, F.lit(name)).otherwise(bad_first)
-    all_ok = bad_first.isNull()
-    return F.struct(*values), all_ok, bad_first
-
 
 def format_value(name: str, c: Column) -> Column:
     """One record value as a field of the strict format."""

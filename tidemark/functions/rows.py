@@ -22,11 +22,6 @@ def any_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions)
 
 
-def all_of(conditions: list[Column]) -> Column:
-    if not conditions:
-        return F.lit(True)
-    return reduce(lambda a, b: a & b, conditions)
-
 
 def differs_ignoring_nulls(left: dict[str, Column], right: dict[str, Column], cols: list[str]) -> Column:
     """True when some column differs with both sides non-NULL (never NULL)."""
@@ -38,10 +33,6 @@ def differs_null_safe(left: dict[str, Column], right: dict[str, Column], cols: l
     return any_of([~left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def cols_of(prefix: str | None, cols: list[str]) -> dict[str, Column]:
-    """Column references, optionally qualified by a DataFrame alias."""
-    return {c: F.col(f"{prefix}.{c}" if prefix else c) for c in cols}
-
 
 def fields_of(struct: Column, cols: list[str]) -> dict[str, Column]:
     """References to the fields of a struct column."""

@@ -20,7 +20,7 @@ from tidemark.functions.rows import (
     multiset_difference,
     row_struct,
 )
-from tidemark.schema import CHANGE_LOG, IMAGE, KEY, RECORD
+from tidemark.schema import IMAGE, KEY, RECORD
 
 
 def table_changes(before: DataFrame, after: DataFrame, cols: list[str] = RECORD, key: str = KEY) -> DataFrame:
@@ -148,7 +148,3 @@ def change_backlog(log: DataFrame, offset: int | None, as_of: dt.datetime | Colu
     # Whole seconds between two zone-less timestamps, with no time zone involved.
     age = F.timestamp_diff("SECOND", F.col("oldest_change"), as_of_col).cast("bigint")
     return agg.withColumn("age_seconds", age)
-
-
-def change_log_columns() -> list[str]:
-    return list(CHANGE_LOG)
