@@ -96,3 +96,26 @@ def test_current_table_stream_survives_a_failed_epoch(spark, monkeypatch):
     store = SnapshotTable(spark, f"{state}/current")
     assert store.committed() == [-1, 0, 1]
     assert _counter(store.read(), CURRENT) == expected
+
+
+def test_end_to_end_stream_equals_stepwise_flow(spark):
+    """Landed copies → staging → type 1 → history, against the step-by-step rules.
+
+    Each good landed copy is one staged batch, ordered by arrival and loaded
+    at its arrival time; the history first takes in the change log.
+    """
+    import brute
+    from tidemark.plans import streams
+
+    root = scale_dir()
+    ingested = streams.auto_ingest_stream(spark, root).collect()
+    staged = [
+        {**{c: r[c] for c in brute.RECORD}, "batch_id": r["landed_at"], "file_name": r["file_name"], "loaded_at": r["landed_at"]}
+        for r in ingested
+    ]
+    def rows(name: str) -> list[dict]:
+        return brute.read_rows(os.path.join(root, f"{name}.parquet"))
+
+    expected = brute.replay(rows("txn_history"), rows("change_log"), rows("txn_current"), staged)
+    got = streams.ingest_to_history_end_to_end(spark, root)
+    assert _counter(got, HISTORY) == Counter(tuple(_norm(r[c]) for c in HISTORY) for r in expected)
