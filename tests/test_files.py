@@ -75,3 +75,27 @@ def test_auto_ingest_loads_each_file_once_and_sets_bad_files_aside(spark, folder
     assert loaded == ["k7", "k9"]
     rejected = spark.read.parquet(f"{target}/rejected").select("file_name").distinct().collect()
     assert [os.path.basename(r["file_name"]) for r in rejected] == ["b.csv"]
+
+
+def test_landing_delivers_each_copy_once_in_line_order(spark, folder):
+    from tidemark.sources import landing
+
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    # Made-up landed lines: copy A twice (identical rows repeat), a changed later copy of A, and B.
+    rows = [("a.csv", t1, 1, HEADER), ("a.csv", t1, 2, GOOD), ("a.csv", t1, 2, GOOD), ("a.csv", t1, 3, "")]
+    rows += [("a.csv", t2, 1, HEADER), ("a.csv", t2, 2, GOOD.replace("k9", "k8"))]
+    rows += [("b.csv", t1, 2, "second"), ("b.csv", t1, 1, "first")]
+    landed = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, line_no bigint, line string")
+    first = landing.land_files(landed, folder)
+    assert first.count() == 7
+    out = os.path.join(folder, "files")
+    copies = sorted(d for d in os.listdir(out) if d.startswith("copy="))
+    assert len(copies) == 3
+    for d in copies:
+        parts = [f for f in os.listdir(os.path.join(out, d)) if f.startswith("part-")]
+        assert len(parts) == 1
+        text = open(os.path.join(out, d, parts[0]), encoding="utf-8").read().splitlines()
+        if d.startswith("copy=b.csv"):
+            assert text == ["first", "second"]
+    again = landing.land_files(landed, folder)
+    assert again.count() == 0
