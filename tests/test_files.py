@@ -99,3 +99,21 @@ def test_landing_delivers_each_copy_once_in_line_order(spark, folder):
             assert text == ["first", "second"]
     again = landing.land_files(landed, folder)
     assert again.count() == 0
+
+
+def test_bulk_load_of_landed_lines_is_all_or_nothing(spark, folder):
+    from tidemark.sources import landing
+
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    schema = "file_name string, landed_at timestamp_ntz, line_no bigint, line string"
+    good = [("a.csv", t1, 1, HEADER), ("a.csv", t1, 2, GOOD), ("b.csv", t2, 1, HEADER), ("b.csv", t2, 2, GOOD.replace("k9", "k8"))]
+    # Made-up corrupted line: a yes/no boolean the format does not allow.
+    bad = [("c.csv", t2, 1, HEADER), ("c.csv", t2, 2, GOOD.replace("True", "yes"))]
+    loads = spark.createDataFrame(
+        [("b.csv", t2, "LOADED", 1, None), ("c.csv", t1, "LOAD_FAILED", 0, "x")],
+        "file_name string, loaded_at timestamp_ntz, status string, rows_loaded bigint, first_error string",
+    )
+    rows = landing.copy_into(spark.createDataFrame(good, schema), loads, os.path.join(folder, "one"))
+    assert [r["transaction_id"] for r in rows.collect()] == ["k9"]
+    with pytest.raises(LoadError):
+        landing.copy_into(spark.createDataFrame(good + bad, schema), loads, os.path.join(folder, "two"))
