@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import ByteLevelIds
+from tidemark.llm.tokens import byte_level_ids
 
 
 def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +62,7 @@ def pack(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_id: int = 1
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], tokenizer_path: str, room: int, end_id: int, group_docs: int) -> Iterator[pa.RecordBatch]:
-    encode, end = ByteLevelIds(tokenizer_path), np.array([end_id], "<u4").tobytes()
+    encode, end = byte_level_ids(tokenizer_path), np.array([end_id], "<u4").tobytes()
     sequence = TaskContext.get().partitionId() << 40
     doc_type = None
 

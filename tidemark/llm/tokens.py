@@ -8,12 +8,13 @@ set number of characters, so its memory does not follow the input.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class WordStore(dict):
         if self.chars > KEPT_CHARS:
             self.clear()
             self.chars = 0
-        new = [w for w in words if w not in self]
+        new = list(words.difference(self))
         self.update(zip(new, self.encode(new)))
         self.chars += sum(map(len, new))
 
@@ -54,11 +55,36 @@ def blocks(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
         yield block
 
 
+@functools.cache
+def byte_level_ids(path: str) -> ByteLevelIds:
+    """One encoder for all tasks that a Python worker runs, so that they share its store."""
+    return ByteLevelIds(path)
+
+
+@functools.cache
+def piece_counts(path: str) -> PieceCounts:
+    return PieceCounts(path)
+
+
+#: How byte-level BPE parts a text before it merges bytes.
+BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_of_sign() -> dict[str, int]:
+    """The byte that each sign of a byte-level vocabulary stands for: visible Latin-1 signs for themselves, then the rest in order."""
+    own = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    rest = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
 class ByteLevelIds:
     """Ids of whole texts by a byte-level BPE tokenizer file, as little-endian unsigned 32-bit integers.
 
     Such tokenizers split a text before every space that stands between two
     other characters than white space; longer runs of white space stay whole.
+    Words are encoded by a faster library with the file's vocabulary, whose
+    ids must rise in the order of its merges.  Words that hold one of the
+    file's special tokens go to the tokenizer itself.
     """
 
     RUN = re.compile(r"\s\s")
@@ -66,14 +92,21 @@ class ByteLevelIds:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.first = WordStore(self._encode)
-        self.later = WordStore(lambda words: self._encode([" " + w for w in words]))
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        byte = byte_of_sign()
+        ranks = {bytes(map(byte.get, t)): i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t not in self.special}
+        self.encoding = Encoding("words", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
+        self.first = WordStore(lambda words: map(self._encode, words))
+        self.later = WordStore(lambda words: [self._encode(" " + w) for w in words])
+
+    def _encode(self, word: str) -> bytes:
+        if any(s in word for s in self.special):
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return array("I", self.encoding.encode_ordinary(word)).tobytes()
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         for block in blocks(texts):
@@ -125,7 +158,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", key: str
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = PieceCounts(model_path)
+        counts = piece_counts(model_path)
         for b in batches:
             n = pa.array(counts(b["text"].to_pylist()), pa.int64())
             yield pa.record_batch([b["key"], b["n_bytes"], n], ["key", "n_bytes", "n_tokens"])
