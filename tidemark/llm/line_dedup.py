@@ -78,7 +78,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     runs = repeated_runs(docs, min_words).select(F.col("doc_id").alias("run_doc"), F.col("text_hash").alias("run_text"), "removed")
     rows = docs.select(F.struct("*").alias("record"), F.xxhash64("text").alias("text_hash"))
-    joined = rows.join(runs, F.col("record.doc_id").eqNullSafe(F.col("run_doc")) & (F.col("text_hash") == F.col("run_text")), "left")
+    # The runs found have no size bound, so they are never sent to every executor.
+    joined = rows.join(runs.hint("merge"), F.col("record.doc_id").eqNullSafe(F.col("run_doc")) & (F.col("text_hash") == F.col("run_text")), "left")
     lines = F.split("record.text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     left = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
