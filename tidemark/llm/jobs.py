@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import exact_dedup, langid, line_dedup, mixing, packing, sharding, simhash, text_fingerprints, tokens, warc
 from tidemark.sources.tables import new_run_dir, read_table
 
-#: A quarter of the documents is held out from learning, by a checksum of their ids.
-HELD_OUT = F.expr("crc32(cast(cast(doc_id as string) as binary)) % 4 = 2")
+
+def held_out() -> Column:
+    """Whether a document is held out from learning; a checksum of the ids picks a quarter of them."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -26,8 +28,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predict the language of every document, with a classifier that learns from those not held out."""
     docs = read_table(spark, root, "documents")
-    found = langid.identify(docs, langid.train(docs, ~HELD_OUT))
-    return found.select("record.doc_id", "lang_pred", "score").select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score")
+    found = langid.identify(docs, langid.train(docs, ~held_out()))
+    return found.select("record.doc_id", "lang_pred", "score").select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
