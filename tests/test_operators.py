@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions import csvline
 from tidemark.functions.csvline import format_line
 from tidemark.operators import changes, history, merge, sketches
 from tidemark.operators.dml import add_column, delete_where, truncate, update_where
@@ -239,3 +240,25 @@ def test_netting_uses_first_commit_old_image_and_last_commit_new_image(spark):
     )
     out = sorted((r["transaction_id"], r["transaction_status"], r["change_action"], r["is_update"]) for r in changes.net_changes(log).collect())
     assert out == [("ins_upd", "completed", "INSERT", False), ("upd_del", "pending", "DELETE", False)]
+
+
+def test_merge_ignores_rows_that_match_but_change_nothing(spark):
+    target = spark.createDataFrame([("a", 5), ("a", 5), (None, 1)], "k string, v int")
+    source = spark.createDataFrame([("a", 9), ("a", 7), ("a", 7), (None, 7)], "k string, v int")
+    small = merge.UpdateClause(condition=lambda t, s: s["v"] < 9, set={"v": lambda t, s: s["v"]})
+    out = merge.merge(target, source, ["k"], [small], [], on_conflict="any")
+    # The greatest source row, 9, satisfies no clause; the update from 7 still counts.
+    assert sorted((r["k"] or "", r["v"]) for r in out.collect()) == [("", 1), ("a", 7), ("a", 7)]
+    with pytest.raises(merge.MergeConflictError):
+        merge.merge(target, source, ["k"], [small], [])
+    once = merge.merge(target, source.distinct(), ["k"], [small], [])
+    assert sorted((r["k"] or "", r["v"]) for r in once.collect()) == [("", 1), ("a", 7), ("a", 7)]
+
+
+def test_long_quoted_fields_are_split(spark):
+    long, quotes = "x" * 200_000, '""' * 50_000
+    lines = spark.createDataFrame([(f'1,"{long}",2',), (f'"{quotes}",,3',), (f'1,"{long}',)], "line string")
+    fields = csvline.raw_fields(F.col("line"))
+    rows = lines.select(fields.alias("f"), csvline.splits_cleanly(F.col("line"), fields).alias("ok")).collect()
+    assert [len(r["f"]) for r in rows[:2]] == [3, 3]
+    assert [r["ok"] for r in rows] == [True, True, False]

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tidemark.schema import RECORD, RECORD_FIELDS
 
-# One field after its leading comma: quoted (with "" inside) or bare.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+# One field after its leading comma: quoted (with "" inside) or bare.  Possessive,
+# so that a long quoted field needs no room on the stack to go back through.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*)'
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # The expected header: the record's column names in order.
@@ -72,7 +73,7 @@ def format_value(name: str, c: Column) -> Column:
     """One record value as a field of the strict format."""
     t = dict(RECORD_FIELDS)[name].simpleString()
     if t == "timestamp_ntz":
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        text = F.substring(c.cast("string"), 1, 19)
     elif t == "boolean":
         text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
     elif t.startswith("decimal"):

@@ -72,7 +72,7 @@ def as_text(col_name: str, c):
     """A record value as text: decimals with 2 places, yyyy-MM-dd HH:mm:ss, true/false."""
     t = RECORD_TYPES[col_name].simpleString()
     if t.startswith("timestamp"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.substring(c.cast("string"), 1, 19)
     return c.cast("string")
 
 

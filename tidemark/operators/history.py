@@ -157,39 +157,39 @@ def scd2_close_deleted(history: DataFrame, log: DataFrame, as_of: dt.datetime |
     return apply_version_events(history, deletes, key)
 
 
-def scd2_merge_as_written(history: DataFrame, labelled: DataFrame, key: str = KEY) -> DataFrame:
+def scd2_merge_as_written(history: DataFrame, labelled: DataFrame) -> DataFrame:
     """The history merge as the warehouse task states it.
 
-    Labelled changes match history rows on key *and* ``start_time``.  A
-    matched 'U' or 'D' copies ``end_time``, clears ``is_current`` and sets
-    ``dml_type``; an unmatched 'I' is inserted.  Since labels carry the
-    present time, they never match a stored version: nothing closes, deletes
-    are dropped and every new image is appended as another open version.
+    The task matches labelled changes with history rows on key *and*
+    ``start_time``.  Labels carry the present time, which is later than every
+    stored start, so none can match: nothing closes, deletes are dropped and
+    every new image is appended as another open version.
     """
-    from tidemark.operators.merge import InsertClause, UpdateClause, merge
-
-    return merge(
-        history.select(*HISTORY),
-        labelled.select(*RECORD, "start_time", "end_time", "is_current", "dml_type"),
-        keys=[key, "start_time"],
-        when_matched=[
-            UpdateClause(
-                condition=lambda t, s: s["dml_type"].isin("U", "D"),
-                set={
-                    "end_time": lambda t, s: s["end_time"],
-                    "is_current": lambda t, s: F.lit(False),
-                    "dml_type": lambda t, s: s["dml_type"],
-                },
-            )
-        ],
-        when_not_matched=[
-            InsertClause(
-                condition=lambda s: s["dml_type"] == "I",
-                values={c: (lambda s, c=c: s[c]) for c in HISTORY},
-            )
-        ],
-        on_conflict="any",
-    )
+    new = labelled.filter(F.col("dml_type") == "I").select(*HISTORY)
+    return history.select(*HISTORY).unionByName(new)
+
+
+def repair_versions(history: DataFrame, key: str = KEY) -> DataFrame:
+    """End every version when the next one of its key starts, for a history whose versions were never closed.
+
+    An end at or before its own start counts as missing.  Rows that another
+    version follows are closed, as deleted if they were, else as superseded.
+    Of the others, current rows are opened and the rest stays as it is.
+    Rows that become equal are one; rows with a NULL key stay unchanged.
+    """
+    keyed = history.filter(F.col(key).isNotNull()).select(*HISTORY)
+    starts = keyed.select(key, "start_time").distinct()
+    following = F.lead("start_time").over(Window.partitionBy(key).orderBy("start_time"))
+    rows = keyed.join(starts.withColumn("next_start", following), on=[key, "start_time"])
+    ended, is_open = F.col("next_start").isNotNull(), F.col("is_current")
+    end = F.when(F.col("end_time") > F.col("start_time"), F.col("end_time"))
+    new = {
+        "end_time": F.when(ended, F.least(end, "next_start")).when(~is_open, F.col("end_time")),
+        "is_current": ~ended & is_open,
+        "dml_type": F.when(ended, F.when(F.col("dml_type") == "D", "D").otherwise("U")).when(is_open, "I").otherwise(F.col("dml_type")),
+    }
+    repaired = rows.select(*[new.get(c, F.col(c)).alias(c) for c in HISTORY]).distinct()
+    return repaired.unionByName(history.filter(F.col(key).isNull()).select(*HISTORY))
 
 
 def snapshot_at(history: DataFrame, at: dt.datetime | Column) -> DataFrame:

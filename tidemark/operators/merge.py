@@ -1,9 +1,9 @@
 """Keyed merge of a source into a target, as a warehouse MERGE statement does.
 
 Spark rejects MERGE on plain Parquet tables, so a merge here is a
-DataFrame transformation: a full outer join on the keys, with a presence
-marker on each side, followed by one ``when`` chain per column.  The result
-is the whole new table, to be written as a new snapshot.
+DataFrame transformation: first the source rows that act on a target row are
+found, then the target is joined with these alone, then unmatched source rows
+are added.  The result is the whole new table, to be written as a new snapshot.
 
 Clauses are ordered: for a matched target row the first ``when_matched``
 clause whose condition holds decides (update or delete); otherwise the row
@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.rows import differs_ignoring_nulls, differs_null_safe
@@ -52,10 +52,9 @@ def conflicting_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> D
     return multi.join(target.select(*keys).dropna().distinct(), on=keys, how="left_semi")
 
 
-def check_no_conflicts(target: DataFrame, source: DataFrame, keys: list[str]) -> None:
-    """Raise :class:`MergeConflictError` when a target row would match several source rows."""
-    if conflicting_keys(target, source, keys).limit(1).count() > 0:
-        raise MergeConflictError(f"several source rows match one target row on {keys}")
+def _first_true(conditions: list[Column]) -> Column:
+    """Number of the first condition that holds, else NULL."""
+    return F.coalesce(*[F.when(c, F.lit(i)) for i, c in enumerate(conditions)], F.lit(None).cast("int"))
 
 
 def merge(
@@ -68,65 +67,53 @@ def merge(
 ) -> DataFrame:
     """General keyed merge; returns the new target.
 
-    ``on_conflict``: 'error' raises :class:`MergeConflictError` when a target
-    row is matched by several source rows; 'any' lets one of them win,
-    picked repeatably (the greatest source row).
+    A source row acts on a target row when their keys match and a matched
+    clause holds.  Where several source rows, repeats included, act on one
+    target row, ``on_conflict`` 'error' raises :class:`MergeConflictError`,
+    and 'any' lets the greatest of them win, so that the pick is repeatable.
+    Source rows that match but do nothing never count.
     """
-    tcols, scols = target.columns, source.columns
-    if on_conflict == "error":
-        check_no_conflicts(target, source, keys)
-    t = target.select(*[F.col(c).alias(f"t__{c}") for c in tcols], F.lit(True).alias("_t"))
-    s = source.select(*[F.col(c).alias(f"s__{c}") for c in scols], F.lit(True).alias("_s"))
-    if on_conflict == "any":
-        # Keep one source row per key: the greatest, so the pick is repeatable.
-        w = Window.partitionBy(*[f"s__{k}" for k in keys]).orderBy(F.struct(*[f"s__{c}" for c in scols]).desc())
-        s = s.withColumn("_r", F.when(F.col(f"s__{keys[0]}").isNull(), 1).otherwise(F.row_number().over(w)))
-        # Unmatched source rows are all kept; only the extra matches drop out below.
-    cond = None
-    for k in keys:
-        c = F.col(f"t__{k}") == F.col(f"s__{k}")
-        cond = c if cond is None else cond & c
-    j = t.join(s, cond, "full_outer")
-    if on_conflict == "any":
-        j = j.filter(~(F.col("_t").isNotNull() & F.col("_s").isNotNull() & (F.col("_r") > 1)))
-    tc: Cols = {c: F.col(f"t__{c}") for c in tcols}
-    sc: Cols = {c: F.col(f"s__{c}") for c in scols}
-    matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
-    only_s = F.col("_t").isNull()
-
-    # Which clause applies: index of the first true condition, else NULL.
-    m_idx = None
-    for i, cl in reversed(list(enumerate(when_matched))):
-        c = F.lit(True) if cl.condition is None else F.coalesce(cl.condition(tc, sc), F.lit(False))
-        m_idx = F.when(c, F.lit(i)) if m_idx is None else F.when(c, F.lit(i)).otherwise(m_idx)
-    i_idx = None
-    for i, cl in reversed(list(enumerate(when_not_matched))):
-        c = F.lit(True) if cl.condition is None else F.coalesce(cl.condition(sc), F.lit(False))
-        i_idx = F.when(c, F.lit(i)) if i_idx is None else F.when(c, F.lit(i)).otherwise(i_idx)
-    j = j.withColumn("_m", F.when(matched, m_idx) if m_idx is not None else F.lit(None).cast("int"))
-    j = j.withColumn("_i", F.when(only_s, i_idx) if i_idx is not None else F.lit(None).cast("int"))
-
-    deleted = None
-    for i, cl in enumerate(when_matched):
-        if cl.delete:
-            c = F.col("_m") == i
-            deleted = c if deleted is None else deleted | c
-    keep = F.col("_t").isNotNull() | F.col("_i").isNotNull()
-    if deleted is not None:
-        keep = keep & ~F.coalesce(deleted, F.lit(False))
-    j = j.filter(keep)
-
-    out = []
-    for c in tcols:
-        expr = F.when(F.col("_t").isNotNull(), tc[c])
-        for i, cl in enumerate(when_matched):
-            if c in cl.set:
-                expr = F.when(F.col("_m") == i, cl.set[c](tc, sc)).otherwise(expr)
-        for i, cl in enumerate(when_not_matched):
-            if c in cl.values:
-                expr = F.when(F.col("_i") == i, cl.values[c](sc)).otherwise(expr)
-        out.append(expr.cast(target.schema[c].dataType).alias(c))
-    return j.select(*out)
+    names = [f"_key{i}" for i in range(len(keys))]
+    named = [F.col(k).alias(n) for k, n in zip(keys, names)]
+    t = target.select(F.struct(*target.columns).alias("t"), *named)
+    s = source.select(F.struct(*source.columns).alias("s"), *named)
+    tc: Cols = {c: F.col("t")[c] for c in target.columns}
+    sc: Cols = {c: F.col("s")[c] for c in source.columns}
+
+    # Equal target rows are acted on alike, so each is judged once.
+    touched = t.join(s.select(*names), on=names, how="left_semi").distinct()
+    clause = _first_true([F.lit(True) if c.condition is None else c.condition(tc, sc) for c in when_matched])
+    acting = touched.join(s, on=names).withColumn("clause", clause).filter(F.col("clause").isNotNull())
+    acting = acting.groupBy(*names, F.col("t").alias("acted_on")).agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("s", "clause")).alias("winner"))
+    if on_conflict == "error" and not acting.filter(F.col("rows") > 1).isEmpty():
+        raise MergeConflictError(f"several source rows change one target row on {keys}")
+    acting = acting.select(*[F.col(n).alias(f"{n}_a") for n in names], "acted_on", "winner.*")
+    same = F.col("t").eqNullSafe(F.col("acted_on"))
+    for n in names:
+        same = same & (F.col(n) == F.col(f"{n}_a"))
+    kept = t.join(acting, same, "left")
+    for i, c in enumerate(when_matched):
+        if c.delete:
+            kept = kept.filter(~F.col("clause").eqNullSafe(F.lit(i)))
+
+    def value(column: str) -> Column:
+        expr = tc[column]
+        for i, c in enumerate(when_matched):
+            if column in c.set:
+                expr = F.when(F.col("clause") == i, c.set[column](tc, sc)).otherwise(expr)
+        return expr.cast(target.schema[column].dataType).alias(column)
+
+    out = kept.select(*[value(c) for c in target.columns])
+    if not when_not_matched:
+        return out
+    clause = _first_true([F.lit(True) if c.condition is None else c.condition(sc) for c in when_not_matched])
+    new = s.join(t.select(*names), on=names, how="left_anti").withColumn("clause", clause).filter(F.col("clause").isNotNull())
+
+    def inserted(column: str) -> Column:
+        parts = [F.when(F.col("clause") == i, c.values[column](sc)) for i, c in enumerate(when_not_matched) if column in c.values]
+        return F.coalesce(*parts, F.lit(None)).cast(target.schema[column].dataType).alias(column)
+
+    return out.unionByName(new.select(*[inserted(c) for c in target.columns]))
 
 
 def scd1_merge(
@@ -144,7 +131,7 @@ def scd1_merge(
     warehouse procedure), with ``null_safe`` it is.  Every unmatched batch
     row, NULL keys included, is inserted with ``update_timestamp`` from the
     ``inserted_at`` column.  ``update_timestamp`` of an updated row stays
-    unless ``touch``.  A target row matched by several batch rows raises
+    unless ``touch``.  A target row that several batch rows would change raises
     :class:`MergeConflictError` and changes nothing.
     """
     differs = differs_null_safe if null_safe else differs_ignoring_nulls
@@ -174,11 +161,11 @@ def resolve_matches(source: DataFrame, keys: list[str], policy: str = "error", o
     """
     if policy == "error":
         return source
-    order = [F.col(c).desc_nulls_last() for c in (order_by or [])] if policy == "latest" else []
-    order.append(F.struct(*[F.col(c) for c in source.columns]).desc())
-    w = Window.partitionBy(*keys).orderBy(*order)
+    order = [F.col(c).alias(f"_order{i}") for i, c in enumerate(order_by or [])] if policy == "latest" else []
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    keyed = source.filter(has_key).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    # An aggregate, not a window: one key may have any number of rows.
+    greatest = F.max(F.struct(*order, F.struct(*source.columns).alias("_row")))["_row"].alias("_row")
+    keyed = source.filter(has_key).groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(greatest).select("_row.*")
     return keyed.unionByName(source.filter(~has_key))

@@ -225,3 +225,19 @@ __all__ = [
     "late_updates",
     "conform",
 ]
+
+
+# Every character that Unicode classes as white space.
+WHITE_SPACE = r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def normalised_keys(staged: DataFrame, current: DataFrame, key: str = KEY) -> DataFrame:
+    """Every id in use with a trimmed, lower-cased proposal, its rows in both tables, and how many ids share the proposal."""
+    used = staged.select(key, F.lit(1).alias("s"), F.lit(0).alias("c")).unionByName(current.select(key, F.lit(0).alias("s"), F.lit(1).alias("c")))
+    ids = used.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("s").alias("staged_rows"), F.sum("c").alias("stored_rows"))
+    trimmed = F.regexp_replace(key, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    ids = ids.withColumn("proposed_key", F.nullif(F.lower(trimmed), F.lit("")))
+    forms = ids.filter(F.col("proposed_key").isNotNull()).groupBy("proposed_key").agg(F.count(F.lit(1)).alias("forms"))
+    return ids.join(forms, on="proposed_key", how="left").select(
+        key, "proposed_key", "staged_rows", "stored_rows", F.coalesce("forms", F.lit(1).cast("long")).alias("forms")
+    )

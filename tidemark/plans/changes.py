@@ -7,6 +7,8 @@ over tables of the same names, for checking the jobs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +86,9 @@ FROM k JOIN a ON k.transaction_id = a.transaction_id WHERE NOT k.same
 """
 
 
-def label_change_rows(spark: SparkSession, root: str) -> DataFrame:
+def label_change_rows(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The history task's change view over the whole change log, at the flow clock."""
-    return ch.label_changes(table(spark, root, "change_log"), flow_clock(spark, root))
+    return ch.label_changes(table(spark, root, "change_log"), as_of or flow_clock(spark, root))
 
 
 LABEL_CHANGE_ROWS_SQL = f"""
@@ -112,9 +114,9 @@ FROM change_log GROUP BY change_version
 """
 
 
-def change_backlog_age(spark: SparkSession, root: str, offset: int | None = None) -> DataFrame:
+def change_backlog_age(spark: SparkSession, root: str, offset: int | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     """How far the history consumer lags, at the flow clock, for a consumer at ``offset``."""
-    return ch.change_backlog(table(spark, root, "change_log"), offset, flow_clock(spark, root))
+    return ch.change_backlog(table(spark, root, "change_log"), offset, as_of or flow_clock(spark, root))
 
 
 CHANGE_BACKLOG_AGE_SQL = f"""

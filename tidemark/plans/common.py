@@ -16,6 +16,8 @@ from tidemark.schema import RECORD
 from tidemark.sources.tables import read_table
 
 RECORD_LIST = ", ".join(RECORD)
+# Stands for "the latest moment on record" while the tables are empty.
+NO_TIME = dt.datetime(1970, 1, 1)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,7 +29,7 @@ def flow_clock(spark: SparkSession, root: str) -> dt.datetime:
     h = table(spark, root, "txn_history").agg(F.max("start_time").alias("a"), F.max("end_time").alias("b"))
     c = table(spark, root, "change_log").agg(F.max("changed_at").alias("a"), F.lit(None).cast("timestamp_ntz").alias("b"))
     row = h.unionByName(c).agg(F.greatest(F.max("a"), F.max("b")).alias("t")).first()
-    return row["t"] + dt.timedelta(seconds=1)
+    return (row["t"] or NO_TIME) + dt.timedelta(seconds=1)
 
 
 # The same clock in DuckDB SQL, for the statements that check the jobs.
@@ -40,11 +42,11 @@ FLOW_CLOCK_SQL = (
 def history_midpoint(spark: SparkSession, root: str) -> dt.datetime:
     """The moment halfway between the history's first and last version start."""
     r = table(spark, root, "txn_history").agg(F.min("start_time").alias("a"), F.max("start_time").alias("b")).first()
-    return r["a"] + (r["b"] - r["a"]) // 2
+    return r["a"] + (r["b"] - r["a"]) // 2 if r["a"] else NO_TIME
 
 
 def history_last_start(spark: SparkSession, root: str) -> dt.datetime:
-    return table(spark, root, "txn_history").agg(F.max("start_time").alias("t")).first()["t"]
+    return table(spark, root, "txn_history").agg(F.max("start_time").alias("t")).first()["t"] or NO_TIME
 
 
 HISTORY_MIDPOINT_SQL = (

@@ -7,6 +7,8 @@ over tables of the same names, for checking the jobs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ from tidemark.schema import ATTRIBUTES, HISTORY, IMAGE, RECORD
 HISTORY_LIST = ", ".join(HISTORY)
 
 
-def scd2_apply_changes(spark: SparkSession, root: str) -> DataFrame:
+def scd2_apply_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The history after applying the whole change log's net change at the flow clock.
 
     The new history is written with the consumer's new offset (the last
     change_version applied), so the next run starts after it.
     """
     log = table(spark, root, "change_log")
-    new_history = hist.scd2_merge(table(spark, root, "txn_history"), log, flow_clock(spark, root))
+    new_history = hist.scd2_merge(table(spark, root, "txn_history"), log, as_of or flow_clock(spark, root))
     offset = log.agg(F.max("change_version").alias("offset"))
     return written(spark, "scd2_apply", new_history, "txn_history", {"consumer_offset": offset})
 
@@ -94,9 +96,9 @@ FROM act WHERE how = 'U'
 SCD2_APPLY_CHANGES_SQL = _apply_net_sql(only_deletes=False)
 
 
-def close_deleted_versions(spark: SparkSession, root: str) -> DataFrame:
+def close_deleted_versions(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Close, as deleted, the open versions of transactions the change log deletes."""
-    return hist.scd2_close_deleted(table(spark, root, "txn_history"), table(spark, root, "change_log"), flow_clock(spark, root))
+    return hist.scd2_close_deleted(table(spark, root, "txn_history"), table(spark, root, "change_log"), as_of or flow_clock(spark, root))
 
 
 CLOSE_DELETED_VERSIONS_SQL = _apply_net_sql(only_deletes=True)
@@ -107,9 +109,9 @@ def scd2_apply_per_commit(spark: SparkSession, root: str) -> DataFrame:
     return hist.scd2_merge_per_commit(table(spark, root, "txn_history"), table(spark, root, "change_log"))
 
 
-def scd2_apply_as_written(spark: SparkSession, root: str) -> DataFrame:
+def scd2_apply_as_written(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The history merge exactly as the warehouse task is written (it only ever appends)."""
-    labelled = label_changes(table(spark, root, "change_log"), flow_clock(spark, root))
+    labelled = label_changes(table(spark, root, "change_log"), as_of or flow_clock(spark, root))
     return hist.scd2_merge_as_written(table(spark, root, "txn_history"), labelled)
 
 
@@ -121,9 +123,9 @@ FROM change_log WHERE change_action = 'INSERT'
 """
 
 
-def history_as_of_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The transactions as they stood halfway through the history's span."""
-    return hist.snapshot_at(table(spark, root, "txn_history"), history_midpoint(spark, root))
+def history_as_of_snapshot(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
+    """The transactions as they stood at a moment, by default halfway through the history's span."""
+    return hist.snapshot_at(table(spark, root, "txn_history"), at or history_midpoint(spark, root))
 
 
 HISTORY_AS_OF_SNAPSHOT_SQL = f"""
@@ -132,10 +134,10 @@ WHERE start_time <= {HISTORY_MIDPOINT_SQL} AND (end_time IS NULL OR {HISTORY_MID
 """
 
 
-def history_changes_between(spark: SparkSession, root: str) -> DataFrame:
-    """The change feed from halfway through the history to its latest version start."""
+def history_changes_between(spark: SparkSession, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """The change feed between two moments, by default from halfway through the history to its latest version start."""
     return hist.changes_between(
-        table(spark, root, "txn_history"), history_midpoint(spark, root), history_last_start(spark, root)
+        table(spark, root, "txn_history"), start or history_midpoint(spark, root), end or history_last_start(spark, root)
     )
 
 
@@ -333,3 +335,25 @@ def add_column_default_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 ADD_COLUMN_DEFAULT_NULL_SQL = f"SELECT {HISTORY_LIST}, CAST(NULL AS VARCHAR) AS review_note FROM txn_history"
+
+
+def repair_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history with every version ended when the next one starts; also written."""
+    return written(spark, "repair_history", hist.repair_versions(table(spark, root, "txn_history")), "txn_history")
+
+
+REPAIR_HISTORY_SQL = f"""
+WITH n AS (
+  SELECT *, lead(start_time) OVER (PARTITION BY transaction_id ORDER BY start_time) AS next_start
+  FROM (SELECT DISTINCT transaction_id, start_time FROM txn_history WHERE transaction_id IS NOT NULL)
+)
+SELECT {HISTORY_LIST} FROM txn_history WHERE transaction_id IS NULL
+UNION ALL
+SELECT DISTINCT {", ".join("h." + c for c in RECORD)}, h.start_time,
+  CASE WHEN next_start IS NOT NULL THEN least(CASE WHEN end_time > h.start_time THEN end_time END, next_start)
+       WHEN NOT is_current THEN end_time END AS end_time,
+  next_start IS NULL AND is_current AS is_current,
+  CASE WHEN next_start IS NOT NULL THEN CASE WHEN dml_type = 'D' THEN 'D' ELSE 'U' END
+       WHEN is_current THEN 'I' ELSE dml_type END AS dml_type
+FROM txn_history h JOIN n ON n.transaction_id = h.transaction_id AND n.start_time = h.start_time
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.csvline import DECIMAL_PATTERN, FIELD_PATTERN, HEADER, TIMESTAMP_PATTERN
+from tidemark.functions.csvline import DECIMAL_PATTERN, HEADER, TIMESTAMP_PATTERN
 from tidemark.plans.common import table
 from tidemark.schema import RECORD, RECORD_FIELDS
 from tidemark.sources import export, landing
@@ -45,6 +45,10 @@ def _sql_typed(name: str, t: str, v: str) -> tuple[str, str]:
     return v, ""
 
 
+# The strict format's fields for an engine without possessive matching, which needs none.
+SQL_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+
+
 def _classified_sql() -> str:
     vals, oks = [], []
     for i, (name, dtype) in enumerate(RECORD_FIELDS):
@@ -56,7 +60,7 @@ def _classified_sql() -> str:
     first_bad = "CASE " + " ".join(f"WHEN NOT {ok} THEN '{n}'" for n, ok in oks) + " END"
     return f"""
 copies AS (SELECT file_name, landed_at, line_no, any_value(line) AS line FROM landed_lines GROUP BY ALL),
-split AS (SELECT *, regexp_extract_all(',' || line, '{FIELD_PATTERN}', 1) AS raw FROM copies),
+split AS (SELECT *, regexp_extract_all(',' || line, '{SQL_FIELD_PATTERN}', 1) AS raw FROM copies),
 shaped AS (SELECT *, (len(raw) = 15 AND array_to_string(raw, ',') = line) AS fits FROM split),
 cls AS (
   SELECT file_name, landed_at, line_no, line,
@@ -99,7 +103,7 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "quarantine_lines")
     judged = landing.classify_lines(table(spark, root, "landed_lines"))
     judged.write.partitionBy("kind").parquet(f"{run}/judged")
-    back = spark.read.parquet(f"{run}/judged")
+    back = spark.read.schema(judged.schema).parquet(f"{run}/judged")
     return landing.bad_lines(back)
 
 

@@ -217,3 +217,20 @@ def approx_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of amounts per merchant category."""
     return sketches.amount_percentiles(table(spark, root, "txn_current"))
 
+
+def staged_key_normalise(spark: SparkSession, root: str) -> DataFrame:
+    """Propose a trimmed, lower-cased form of every transaction id, and count the ids it would fold together."""
+    return q.normalised_keys(table(spark, root, "txn_staged"), table(spark, root, "txn_current"))
+
+
+STAGED_KEY_NORMALISE_SQL = f"""
+WITH ids AS (
+  SELECT transaction_id, CAST(sum(s) AS BIGINT) AS staged_rows, CAST(sum(c) AS BIGINT) AS stored_rows,
+         nullif(lower(regexp_replace(transaction_id, '^{q.WHITE_SPACE}+|{q.WHITE_SPACE}+$', '', 'g')), '') AS proposed_key
+  FROM (SELECT transaction_id, 1 AS s, 0 AS c FROM txn_staged UNION ALL SELECT transaction_id, 0, 1 FROM txn_current)
+  WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+)
+SELECT transaction_id, proposed_key, staged_rows, stored_rows,
+       CASE WHEN proposed_key IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY proposed_key) END AS forms
+FROM ids
+"""

@@ -31,7 +31,7 @@ def export_time(spark: SparkSession, root: str) -> dt.datetime:
     """The export's name time: the latest insert time in the current table."""
     from tidemark.sources.tables import read_table
 
-    return read_table(spark, root, "txn_current").agg(F.max("update_timestamp").alias("t")).first()["t"]
+    return read_table(spark, root, "txn_current").agg(F.max("update_timestamp").alias("t")).first()["t"] or dt.datetime(1970, 1, 1)
 
 
 def write_csv_batch(df: DataFrame, folder: str, at: dt.datetime) -> str:

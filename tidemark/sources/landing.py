@@ -245,7 +245,7 @@ def land_files(landed: DataFrame, landing_dir: str) -> DataFrame:
     lines.write.parquet(delivered_path)
     delivered = spark.read.parquet(delivered_path)
     copy_dir = F.concat(
-        F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "_"), F.lit("@"), F.date_format("landed_at", "yyyyMMdd'T'HHmmssSSSSSS")
+        F.url_encode("file_name"), F.lit("@"), F.regexp_replace(F.col("landed_at").cast("string"), "[ :]", "-")
     )
     (
         delivered.withColumn("copy", copy_dir)
