@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import _norm, scale_dir
+from tidemark.functions.csvline import HEADER
 from tidemark.operators import history as hist
 from tidemark.operators import scd1
 from tidemark.schema import CURRENT, HISTORY, change_log_schema, staged_schema
@@ -119,3 +120,49 @@ def test_end_to_end_stream_equals_stepwise_flow(spark):
     expected = brute.replay(rows("txn_history"), rows("change_log"), rows("txn_current"), staged)
     got = streams.ingest_to_history_end_to_end(spark, root)
     assert _counter(got, HISTORY) == Counter(tuple(_norm(r[c]) for c in HISTORY) for r in expected)
+
+
+def _landed(spark, copies: list[tuple[str, str, str]]) -> str:
+    """A landing table with one file for each made-up copy: file name, arrival time and transaction status."""
+    root = tempfile.mkdtemp(prefix="tidemark-landed-")
+    for name, at, status in copies:
+        line = f"id-1,2026-11-01 10:00:00,c,a,debit,10.00,AUD,m,retail,{status},False,wire_transfer,\"x, y\",False,1.00"
+        rows = [(name, 1, HEADER, at), (name, 2, line, at)]
+        table = spark.createDataFrame(rows, "file_name string, line_no long, line string, landed_at string")
+        table = table.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")).coalesce(1)
+        table.write.mode("append").parquet(os.path.join(root, "landed_lines.parquet"))
+    return root
+
+
+def _landed_stream(spark, root: str):
+    schema = spark.read.parquet(os.path.join(root, "landed_lines.parquet")).schema
+    return jobs.stream_table(spark, root, "landed_lines", schema, max_files_per_trigger=1)
+
+
+def test_ingest_redoes_an_epoch_that_failed_after_it_recorded_its_loads(spark, monkeypatch):
+    root = _landed(spark, [("a.csv", "2026-12-01 08:00:00", "pending")])
+    loads = spark.read.parquet(os.path.join(scale_dir(), "load_history.parquet"))
+    state = tempfile.mkdtemp(prefix="tidemark-state-")
+    fail = FailOnce(SnapshotTable, epoch=0)
+    monkeypatch.setattr(SnapshotTable, "commit", lambda self, rows, epoch: fail(self, rows, epoch))
+    with pytest.raises(Exception):
+        jobs.ingest_stream(_landed_stream(spark, root), loads, state, DRAIN).awaitTermination()
+    assert fail.fired
+    jobs.ingest_stream(_landed_stream(spark, root), loads, state, DRAIN).awaitTermination()
+    assert spark.read.parquet(f"{state}/staging").count() == 1
+
+
+def test_a_repeated_delivery_does_not_restore_old_values(spark):
+    first, newer = ("a.csv", "2026-12-01 08:00:00", "pending"), ("a.csv", "2026-12-02 08:00:00", "completed")
+    root = _landed(spark, [first, newer])
+    table = lambda name: spark.read.parquet(os.path.join(scale_dir(), f"{name}.parquet")).limit(0)
+    state = tempfile.mkdtemp(prefix="tidemark-state-")
+
+    def drain():
+        jobs.end_to_end_stream(_landed_stream(spark, root), table("load_history"), table("txn_current"), table("txn_history"), state, DRAIN).awaitTermination()
+        return [r["transaction_status"] for r in SnapshotTable(spark, f"{state}/current").read().collect()]
+
+    assert drain() == ["completed"]
+    again = spark.read.parquet(os.path.join(root, "landed_lines.parquet")).filter(F.col("landed_at") < F.lit("2026-12-02").cast("timestamp_ntz"))
+    again.coalesce(1).write.mode("append").parquet(os.path.join(root, "landed_lines.parquet"))
+    assert drain() == ["completed"]

@@ -25,6 +25,7 @@ from tidemark.sources import landing
 from tidemark.streaming.store import HistoryStore, SnapshotTable
 
 SEED = -1
+OWN_LOADS = "file_name string, loaded_at timestamp_ntz, status string, rows_loaded long"
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -101,13 +102,26 @@ def scd1_stream(staged: DataFrame, initial_current: DataFrame, state_dir: str, t
     return _start(staged, apply, f"{state_dir}/_checkpoint", trigger)
 
 
-def _own_loads(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/loads")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _known_loads(load_history: DataFrame, state_dir: str, epoch: int) -> DataFrame:
+    """Loads on record: the given history's and this stream's own from the epochs before ``epoch``.
+
+    What the same epoch wrote before it failed does not count, so that its
+    copies are loaded when it is redone.
+    """
+    columns = ["file_name", "loaded_at", "status"]
+    loads, spark = load_history.select(*columns), load_history.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{state_dir}/loads")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return loads
+    own = spark.read.schema(f"{OWN_LOADS}, epoch long").parquet(f"{state_dir}/loads")
+    return loads.unionByName(own.filter(F.col("epoch") < epoch).select(*columns))
+
+
+def _record_loads(copies: DataFrame, state_dir: str, epoch: int) -> None:
+    """Record the copies (file_name, landed_at; one row for each line loaded) as loaded by ``epoch``."""
+    loaded = copies.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    loaded = loaded.select("file_name", F.col("landed_at").alias("loaded_at"), F.lit("LOADED").alias("status"), "rows_loaded")
+    loaded.write.mode("overwrite").parquet(f"{state_dir}/loads/epoch={epoch}")
 
 
 def ingest_stream(landed: DataFrame, load_history: DataFrame, state_dir: str, trigger: dict) -> StreamingQuery:
@@ -120,24 +134,14 @@ def ingest_stream(landed: DataFrame, load_history: DataFrame, state_dir: str, tr
     spark = landed.sparkSession
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        marker = f"{state_dir}/loads/epoch={epoch}"
         if SnapshotTable(spark, f"{state_dir}/_epochs").has(epoch):
             return
-        loads = load_history.select("file_name", "loaded_at", "status")
-        own = _own_loads(spark, state_dir)
-        if own is not None:
-            loads = loads.unionByName(own.select("file_name", "loaded_at", "status"))
         classified = landing.classify_lines(batch).persist()
-        rows, skipped = landing.ingestible_rows(batch, loads, classified)
+        rows, skipped = landing.ingestible_rows(batch, _known_loads(load_history, state_dir, epoch), classified)
         rows.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={epoch}")
         skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={epoch}")
         classified.unpersist()
-        loaded = spark.read.parquet(f"{state_dir}/staging/epoch={epoch}").groupBy("file_name", "landed_at").agg(
-            F.count(F.lit(1)).alias("rows_loaded")
-        )
-        loaded.select("file_name", F.col("landed_at").alias("loaded_at"), F.lit("LOADED").alias("status"), "rows_loaded").write.mode(
-            "overwrite"
-        ).parquet(marker)
+        _record_loads(spark.read.parquet(f"{state_dir}/staging/epoch={epoch}"), state_dir, epoch)
         SnapshotTable(spark, f"{state_dir}/_epochs").commit(spark.range(0), epoch)
 
     return _start(landed, apply, f"{state_dir}/_checkpoint", trigger)
@@ -168,18 +172,18 @@ def end_to_end_stream(
     def apply(batch: DataFrame, epoch: int) -> None:
         if current_store.has(epoch):
             return
-        loads = load_history.select("file_name", "loaded_at", "status")
         classified = landing.classify_lines(batch).persist()
-        rows, skipped = landing.ingestible_rows(batch, loads, classified)
+        rows, skipped = landing.ingestible_rows(batch, _known_loads(load_history, state_dir, epoch), classified)
         staged = rows.select(
             *[c for c in rows.columns if c not in ("landed_at", "line_no")],
-            F.unix_micros(F.to_timestamp("landed_at")).alias("batch_id"),
+            F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("landed_at")).alias("batch_id"),
             F.col("landed_at").alias("loaded_at"),
         ).select(*STAGED)
         staged.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={epoch}")
         skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={epoch}")
         classified.unpersist()
         staged = spark.read.parquet(f"{state_dir}/staging/epoch={epoch}")
+        _record_loads(staged.withColumnRenamed("loaded_at", "landed_at"), state_dir, epoch)
         survivors, quarantined = scd1.split_batches(staged)
         survivors = survivors.persist()
         quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}")
