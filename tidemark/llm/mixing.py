@@ -36,7 +36,7 @@ def fill_targets(sources: DataFrame, max_epochs: int = 3) -> DataFrame:
     there, and what they leave raises the level of the others, until no more
     rise above their caps.  Only the level moves between the rounds.
     """
-    cap, total = F.col("source_size") * float(max_epochs), None
+    cap = F.col("source_size") * float(max_epochs)
     total, weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     level, before = (total or 0) / weight if weight else 0.0, None
     while level != before:
