@@ -53,8 +53,11 @@ def _pipeline() -> Pipeline:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """Fit on rows with a known ``fraud_flag``."""
-    rows = _features(labelled.filter(F.col("fraud_flag").isNotNull())).withColumn("_label", F.col("fraud_flag").cast("double"))
+    """Fit on rows with a known ``fraud_flag``; without any there is nothing to learn from, which is an error."""
+    known = labelled.filter(F.col("fraud_flag").isNotNull())
+    if known.isEmpty():
+        raise ValueError("no row has a fraud_flag to learn from")
+    rows = _features(known).withColumn("_label", F.col("fraud_flag").cast("double"))
     return _pipeline().fit(rows)
 
 
