@@ -80,7 +80,8 @@ def apply_version_events(history: DataFrame, events: DataFrame, key: str = KEY)
     effective = ev.withColumn("_noop", noop).filter(~F.col("_noop")).drop("_noop", "_n_open", "_one_open")
 
     closer = F.when(closes, F.struct(F.col("seq").alias("seq"), F.col("as_of").alias("at"), F.when(kind == DELETE, F.lit("D")).otherwise(F.lit("U")).alias("how")))
-    later = Window.partitionBy(key).orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
+    # From the last event back, so that each row adds one value to a running minimum.
+    later = Window.partitionBy(key).orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
     marked = effective.withColumn("_next", F.min(closer).over(later)).withColumn(
         "_first", F.min(closer).over(Window.partitionBy(key))
     )

@@ -25,7 +25,7 @@ LINE = COPY + ["line_no"]
 
 def file_copies(landed: DataFrame) -> DataFrame:
     """The landed lines with repeated identical rows collapsed."""
-    return landed.select(*LINE, "line").dropDuplicates(LINE)
+    return landed.select(*LINE, "line").distinct()
 
 
 def list_files(landed: DataFrame) -> DataFrame:
