@@ -11,6 +11,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,20 @@ def _split(spark, name: str, column: str, parts: int) -> str:
     return root
 
 
+def _cut(name: str, order: str, parts: int) -> str:
+    """A copy of one table in the order of ``order``, as files that end in the middle of a group."""
+    rows = pq.read_table(os.path.join(scale_dir(), f"{name}.parquet")).sort_by(order)
+    root = tempfile.mkdtemp(prefix="tidemark-cut-")
+    os.mkdir(os.path.join(root, f"{name}.parquet"))
+    groups = rows[order].to_pylist()
+    ends = [next(i for i in range(len(groups) * k // parts, len(groups)) if groups[i - 1] == groups[i]) for k in range(1, parts)]
+    for i, (start, end) in enumerate(zip([0, *ends], [*ends, len(groups)])):
+        path = os.path.join(root, f"{name}.parquet", f"{i}.parquet")
+        pq.write_table(rows.slice(start, end - start), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return root
+
+
 class FailOnce:
     """Makes one commit fail after its data is written, as a lost driver would."""
 
@@ -52,12 +67,12 @@ class FailOnce:
         self.cls, self.epoch, self.fired = cls, epoch, False
         self.original = cls.commit
 
-    def __call__(self, store, rows, epoch):
+    def __call__(self, store, rows, epoch, *progress):
         if epoch == self.epoch and not self.fired:
             self.fired = True
             rows.write.mode("overwrite").parquet(os.path.join(store.path, f"_partial_{epoch}"))
             raise RuntimeError("made-up failure for the restart test")
-        return self.original(store, rows, epoch)
+        return self.original(store, rows, epoch, *progress)
 
 
 def test_history_stream_survives_a_failed_epoch(spark, monkeypatch):
@@ -68,7 +83,7 @@ def test_history_stream_survives_a_failed_epoch(spark, monkeypatch):
 
     state = tempfile.mkdtemp(prefix="tidemark-state-")
     fail = FailOnce(HistoryStore, epoch=1)
-    monkeypatch.setattr(HistoryStore, "commit", lambda self, rows, epoch: fail(self, rows, epoch))
+    monkeypatch.setattr(HistoryStore, "commit", lambda *given: fail(*given))
     stream = jobs.stream_table(spark, root, "change_log", change_log_schema(), max_files_per_trigger=1)
     with pytest.raises(Exception):
         jobs.scd2_stream(stream, initial, state, DRAIN).awaitTermination()
@@ -76,7 +91,7 @@ def test_history_stream_survives_a_failed_epoch(spark, monkeypatch):
     stream = jobs.stream_table(spark, root, "change_log", change_log_schema(), max_files_per_trigger=1)
     jobs.scd2_stream(stream, initial, state, DRAIN).awaitTermination()
     store = HistoryStore(spark, f"{state}/history")
-    assert store.markers.committed() == [-1, 0, 1, 2]
+    assert store.markers.committed() == [-1, 0, 1, 2, 3]
     assert _counter(store.read(initial), HISTORY) == expected
 
 
@@ -88,17 +103,72 @@ def test_current_table_stream_survives_a_failed_epoch(spark, monkeypatch):
 
     state = tempfile.mkdtemp(prefix="tidemark-state-")
     fail = FailOnce(SnapshotTable, epoch=1)
-    monkeypatch.setattr(SnapshotTable, "commit", lambda self, rows, epoch: fail(self, rows, epoch))
+    monkeypatch.setattr(SnapshotTable, "commit", lambda *given: fail(*given))
     stream = jobs.stream_table(spark, root, "txn_staged", staged_schema(), max_files_per_trigger=1)
     with pytest.raises(Exception):
         jobs.scd1_stream(stream, current, state, DRAIN).awaitTermination()
     stream = jobs.stream_table(spark, root, "txn_staged", staged_schema(), max_files_per_trigger=1)
     jobs.scd1_stream(stream, current, state, DRAIN).awaitTermination()
     store = SnapshotTable(spark, f"{state}/current")
-    assert store.committed() == [-1, 0, 1]
+    assert store.committed() == [-1, 0, 1, 2]
     assert _counter(store.read(), CURRENT) == expected
 
 
+def test_commits_cut_in_the_middle_apply_whole(spark):
+    root = _cut("change_log", "change_version", 4)
+    initial = spark.read.parquet(os.path.join(scale_dir(), "txn_history.parquet"))
+    expected = _counter(hist.scd2_merge_per_commit(initial, spark.read.parquet(f"{root}/change_log.parquet")), HISTORY)
+    state = tempfile.mkdtemp(prefix="tidemark-state-")
+    stream = jobs.stream_table(spark, root, "change_log", change_log_schema(), max_files_per_trigger=1)
+    jobs.scd2_stream(stream, initial, state, DRAIN).awaitTermination()
+    assert _counter(HistoryStore(spark, f"{state}/history").read(initial), HISTORY) == expected
+
+
+def test_batches_cut_in_the_middle_apply_whole_and_late_rows_are_set_aside(spark):
+    root = _cut("txn_staged", "batch_id", 4)
+    current = spark.read.parquet(os.path.join(scale_dir(), "txn_current.parquet"))
+    staged = spark.read.parquet(f"{root}/txn_staged.parquet")
+    expected = _counter(scd1.upsert_batches(current, staged), CURRENT)
+    state = tempfile.mkdtemp(prefix="tidemark-state-")
+
+    def drain() -> Counter:
+        stream = jobs.stream_table(spark, root, "txn_staged", staged_schema(), max_files_per_trigger=1)
+        jobs.scd1_stream(stream, current, state, DRAIN).awaitTermination()
+        return _counter(SnapshotTable(spark, f"{state}/current").read(), CURRENT)
+
+    assert drain() == expected
+    late = staged.orderBy("batch_id").limit(3).collect()
+    spark.createDataFrame(late, staged.schema).coalesce(1).write.mode("append").parquet(f"{root}/txn_staged.parquet")
+    assert drain() == expected
+    assert [r["reason"] for r in spark.read.parquet(f"{state}/set_aside").collect()] == ["late"] * 3
+
+
+def test_a_copy_in_several_files_is_judged_whole(spark):
+    root = _landed(spark, [("a.csv", "2026-12-01 08:00:00", "pending")])
+    more = [("a.csv", 3, "not a record", "2026-12-01 08:00:00"), ("b.csv", 1, HEADER, "2026-12-02 08:00:00")]
+    for row in more:
+        table = spark.createDataFrame([row], "file_name string, line_no long, line string, landed_at string")
+        table.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(f"{root}/landed_lines.parquet")
+    loads = spark.read.parquet(os.path.join(scale_dir(), "load_history.parquet")).limit(0)
+    state = tempfile.mkdtemp(prefix="tidemark-state-")
+    jobs.ingest_stream(_landed_stream(spark, root), loads, state, DRAIN).awaitTermination()
+    assert jobs.staged_rows(spark, state).count() == 0
+    assert [(r["file_name"], r["good"], r["bad"]) for r in spark.read.parquet(f"{state}/skipped").collect()] == [("a.csv", 1, 1)]
+
+
+def test_a_second_run_takes_in_only_what_is_new(spark):
+    """The split history: the first run appends what it closes, the next one nothing."""
+    from tidemark.plans import history, streams
+
+    root, state = scale_dir(), tempfile.mkdtemp(prefix="tidemark-state-")
+    first = streams.history_open_closed_split(spark, root, state)
+    assert _counter(first, HISTORY) == _counter(history.scd2_apply_per_commit(spark, root), HISTORY)
+    assert first.filter("appended").count() > 0 and first.filter("appended AND part = 'open'").count() == 0
+    second = streams.history_open_closed_split(spark, root, state)
+    assert _counter(second, HISTORY) == _counter(first, HISTORY)
+    assert second.filter("appended").count() == 0
+
+
 def test_end_to_end_stream_equals_stepwise_flow(spark):
     """Landed copies → staging → type 1 → history, against the step-by-step rules.
 
@@ -144,7 +214,7 @@ def test_ingest_redoes_an_epoch_that_failed_after_it_recorded_its_loads(spark, m
     loads = spark.read.parquet(os.path.join(scale_dir(), "load_history.parquet"))
     state = tempfile.mkdtemp(prefix="tidemark-state-")
     fail = FailOnce(SnapshotTable, epoch=0)
-    monkeypatch.setattr(SnapshotTable, "commit", lambda self, rows, epoch: fail(self, rows, epoch))
+    monkeypatch.setattr(SnapshotTable, "commit", lambda *given: fail(*given))
     with pytest.raises(Exception):
         jobs.ingest_stream(_landed_stream(spark, root), loads, state, DRAIN).awaitTermination()
     assert fail.fired

@@ -7,7 +7,7 @@ versions holds only that transaction's changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import version_order
@@ -112,3 +112,27 @@ def lookup_key(sources: dict[str, tuple[DataFrame, str]], key_value: str, key: s
         out = out.unionByName(p)
     return out
 
+
+TOTAL_GROUP = ["day", "merchant_category", "transaction_status"]
+
+
+def daily_totals(rows: DataFrame, sign: Column) -> DataFrame:
+    """Transactions, amounts and fees per day, merchant category and status, each row counted ``sign`` times.
+
+    The day is that of ``timestamp``.  NULL is a group of its own, and a NULL amount adds nothing.
+    """
+    money = {"amount": "transaction_amount", "fees": "transaction_fee"}
+    signed = rows.select(
+        F.col("timestamp").cast("date").alias("day"),
+        *TOTAL_GROUP[1:],
+        sign.cast("long").alias("transactions"),
+        *[(F.coalesce(c, F.lit(0)) * sign).cast("decimal(20,2)").alias(name) for name, c in money.items()],
+    )
+    return add_totals(signed)
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """One row per group of several partial totals; groups in which nothing is left go."""
+    money = [F.sum(c).cast("decimal(20,2)").alias(c) for c in ("amount", "fees")]
+    added = totals.groupBy(*TOTAL_GROUP).agg(F.sum("transactions").alias("transactions"), *money)
+    return added.filter("transactions <> 0 OR amount <> 0 OR fees <> 0")

@@ -1,19 +1,24 @@
 """Streaming jobs run to completion over the flow's tables.
 
-Each job starts its stream with an ``availableNow`` trigger in a fresh
-folder under the session's shared work folder, waits until everything
-present has been consumed, and returns the resulting table.  Scheduled
-runs use the same functions with a processing-time trigger.
+Each job starts its stream with an ``availableNow`` trigger, waits until
+everything present has been consumed, and returns the resulting table.
+``state`` names the folder that holds its tables and offsets: with the
+folder of an earlier run, a job takes in only what has arrived since.  By
+default each run starts afresh in a new folder under the session's shared
+work folder.  To run without end, start the functions of
+:mod:`tidemark.streaming.jobs` with a processing-time trigger.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import history as hist
 from tidemark.plans.common import table
 from tidemark.plans.ingest import _GOOD_COLUMNS, _classified_sql
-from tidemark.schema import change_log_schema, staged_schema
+from tidemark.schema import HISTORY, change_log_schema, staged_schema
+from tidemark.sources import landing
 from tidemark.sources.tables import new_run_dir
 from tidemark.streaming import jobs
 from tidemark.streaming.store import HistoryStore, SnapshotTable
@@ -25,29 +30,67 @@ def _landed_schema(spark: SparkSession, root: str):
     return table(spark, root, "landed_lines").schema
 
 
-def scd2_scheduled_stream(spark: SparkSession, root: str, trigger: dict = DRAIN) -> DataFrame:
+def scd2_scheduled_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The history kept up to date by the scheduled type 2 task reading the change log as a stream."""
-    run = new_run_dir(spark, "scd2_stream")
+    run = state or new_run_dir(spark, "scd2_stream")
     changes = jobs.stream_table(spark, root, "change_log", change_log_schema())
     initial = table(spark, root, "txn_history")
-    jobs.scd2_stream(changes, initial, run, trigger).awaitTermination()
+    jobs.scd2_stream(changes, initial, run, DRAIN).awaitTermination()
     return HistoryStore(spark, f"{run}/history").read(initial)
 
 
-def scd1_scheduled_stream(spark: SparkSession, root: str, trigger: dict = DRAIN) -> DataFrame:
+def history_open_closed_split(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The history as closed versions, which are only ever added to, and one snapshot of the open ones.
+
+    The versions that ``txn_history`` holds as closed stay where they are;
+    the state folder takes the open ones and those that this job closes.
+    ``appended`` marks the versions closed by this run.
+    """
+    run = state or new_run_dir(spark, "history_split")
+    changes = jobs.stream_table(spark, root, "change_log", change_log_schema())
+    given = table(spark, root, "txn_history")
+    store = HistoryStore(spark, f"{run}/history")
+    before = store.markers.committed()
+    jobs.scd2_stream(changes, given.filter("is_current"), run, DRAIN).awaitTermination()
+    new = [v for v in store.markers.committed() if v not in before]
+    part = lambda rows, name, appended: rows.withColumns({"part": F.lit(name), "appended": F.lit(appended)})
+    closed = given.filter("NOT is_current").select(*HISTORY).unionByName(store.closed_rows(given, before))
+    return part(closed, "closed", False).unionByName(part(store.closed_rows(given, new), "closed", True)).unionByName(part(store.open_rows(given), "open", False))
+
+
+def daily_totals_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Daily reporting totals of the current transactions, kept up to date from the change log."""
+    run = state or new_run_dir(spark, "daily_totals")
+    changes = jobs.stream_table(spark, root, "change_log", change_log_schema())
+    jobs.totals_stream(changes, table(spark, root, "txn_history").filter("is_current"), run, DRAIN).awaitTermination()
+    return SnapshotTable(spark, f"{run}/totals").read()
+
+
+DAILY_TOTALS_STREAM_SQL = """
+WITH images AS (
+  SELECT timestamp, merchant_category, transaction_status, transaction_amount, transaction_fee, 1 AS n FROM txn_history WHERE is_current
+  UNION ALL
+  SELECT timestamp, merchant_category, transaction_status, transaction_amount, transaction_fee, CASE change_action WHEN 'INSERT' THEN 1 ELSE -1 END FROM change_log)
+SELECT CAST(timestamp AS DATE) AS day, merchant_category, transaction_status, CAST(sum(n) AS BIGINT) AS transactions,
+       CAST(coalesce(sum(n * transaction_amount), 0) AS DECIMAL(20,2)) AS amount, CAST(coalesce(sum(n * transaction_fee), 0) AS DECIMAL(20,2)) AS fees
+FROM images GROUP BY ALL HAVING sum(n) <> 0 OR coalesce(sum(n * transaction_amount), 0) <> 0 OR coalesce(sum(n * transaction_fee), 0) <> 0"""
+
+
+def scd1_scheduled_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The current table kept up to date by the scheduled type 1 task reading staging as a stream."""
-    run = new_run_dir(spark, "scd1_stream")
+    run = state or new_run_dir(spark, "scd1_stream")
     staged = jobs.stream_table(spark, root, "txn_staged", staged_schema())
-    jobs.scd1_stream(staged, table(spark, root, "txn_current"), run, trigger).awaitTermination()
+    jobs.scd1_stream(staged, table(spark, root, "txn_current"), run, DRAIN).awaitTermination()
     return SnapshotTable(spark, f"{run}/current").read()
 
 
-def auto_ingest_stream(spark: SparkSession, root: str, trigger: dict = DRAIN) -> DataFrame:
+def auto_ingest_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Staging as continuous ingest fills it from the landing area."""
-    run = new_run_dir(spark, "auto_ingest")
+    run = state or new_run_dir(spark, "auto_ingest")
     landed = jobs.stream_table(spark, root, "landed_lines", _landed_schema(spark, root))
-    jobs.ingest_stream(landed, table(spark, root, "load_history"), run, trigger).awaitTermination()
-    return spark.read.parquet(f"{run}/staging").drop("epoch")
+    jobs.ingest_stream(landed, table(spark, root, "load_history"), run, DRAIN).awaitTermination()
+    staged = jobs.staged_rows(spark, run)
+    return landing.parse_strict(table(spark, root, "landed_lines")).limit(0) if staged is None else staged
 
 
 AUTO_INGEST_STREAM_SQL = f"""WITH {_classified_sql()}
@@ -57,17 +100,17 @@ WHERE kind = 'good'
   AND NOT EXISTS (SELECT 1 FROM counts n WHERE n.file_name = c.file_name AND n.landed_at = c.landed_at AND n.bad > 0)"""
 
 
-def ingest_to_history_end_to_end(spark: SparkSession, root: str, trigger: dict = DRAIN) -> DataFrame:
+def ingest_to_history_end_to_end(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The history after the whole flow runs continuously from landed files.
 
     The history first takes in the unconsumed change log, commit by commit;
     then each newly landed good file copy is staged, upserted into the
     current table and recorded as versions.
     """
-    run = new_run_dir(spark, "end_to_end")
+    run = state or new_run_dir(spark, "end_to_end")
     history = hist.scd2_merge_per_commit(table(spark, root, "txn_history"), table(spark, root, "change_log"))
     landed = jobs.stream_table(spark, root, "landed_lines", _landed_schema(spark, root))
     jobs.end_to_end_stream(
-        landed, table(spark, root, "load_history"), table(spark, root, "txn_current"), history, run, trigger
+        landed, table(spark, root, "load_history"), table(spark, root, "txn_current"), history, run, DRAIN
     ).awaitTermination()
     return HistoryStore(spark, f"{run}/history").read(history)

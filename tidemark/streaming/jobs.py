@@ -1,27 +1,34 @@
 """Scheduled and continuous jobs as Structured Streaming queries.
 
-Each job reads a table as a file stream, and a ``foreachBatch`` function
-applies the same DataFrame operators the batch jobs use to the rows that
-arrived.  State (the current table, the history, staging) lives in
-:class:`~tidemark.streaming.store.SnapshotTable` folders: every
-micro-batch writes a new snapshot and commits it under its epoch number,
-so a micro-batch replayed after a failure is skipped, and the stream's
-checkpoint resumes from the saved offsets.  The trigger decides the
-cadence: ``{"processingTime": "1 minute"}`` runs as a schedule,
-``{"availableNow": True}`` drains what is there and stops.
+Each job reads a table as a file stream and applies the same DataFrame
+operators the batch jobs use to the whole batches, commits or file copies
+that have arrived (:class:`~tidemark.streaming.groups.WholeGroups`).  State
+(the current table, the history, staging) lives in numbered versions
+(:mod:`tidemark.streaming.store`): what a micro-batch did counts once its
+version is committed, a micro-batch replayed after a failure is skipped or
+done again from the version before, and the stream's checkpoint resumes
+from the saved offsets.  The trigger decides the cadence:
+``{"processingTime": "1 minute"}`` runs as a schedule,
+``{"availableNow": True}`` drains what is there and stops.  A job started
+again with the same ``state_dir`` goes on where it stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemark.operators import audit
 from tidemark.operators import history as hist
 from tidemark.operators import scd1
 from tidemark.schema import KEY, STAGED
 from tidemark.sources import landing
+from tidemark.streaming.groups import WholeGroups
 from tidemark.streaming.store import HistoryStore, SnapshotTable
 
 SEED = -1
@@ -42,70 +49,71 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` while several writes need them, and let go of them also if one fails."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def arrival() -> Column:
+    """A copy's arrival time in microseconds; copies that landed at the same moment form one group."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("landed_at"))
+
+
 def _seed(store: SnapshotTable, initial: DataFrame) -> None:
     if store.latest_version() is None:
         store.commit(initial, SEED)
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, trigger: dict) -> StreamingQuery:
-    return stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def _seed_history(store: HistoryStore, initial: DataFrame) -> None:
     if store.markers.latest_version() is None:
         store.commit(initial, SEED)
 
 
-def scd2_stream(changes: DataFrame, initial_history: DataFrame, state_dir: str, trigger: dict) -> StreamingQuery:
+def scd2_stream(changes: DataFrame, initial_history: DataFrame, state_dir: str, trigger: dict) -> WholeGroups:
     """Keep a history up to date from a change-log stream, commit by commit at each commit's time.
 
-    Only the open versions are state: each micro-batch applies its commits
-    to them and writes the still-open and newly closed versions as a new
-    epoch of the :class:`HistoryStore`.
+    Only the open versions are state: each step applies its commits to them
+    and writes the still-open and newly closed versions as a new epoch of
+    the :class:`HistoryStore`.
     """
-    spark = changes.sparkSession
-    store = HistoryStore(spark, f"{state_dir}/history")
+    store = HistoryStore(changes.sparkSession, f"{state_dir}/history")
     _seed_history(store, initial_history)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if store.has(epoch):
-            return
-        store.commit(hist.scd2_merge_per_commit(store.open_rows(initial_history), batch), epoch)
+    def apply(commits: DataFrame, version: int, progress: str) -> None:
+        store.commit(hist.scd2_merge_per_commit(store.open_rows(initial_history), commits), version, progress)
 
-    return _start(changes, apply, f"{state_dir}/_checkpoint", trigger)
+    return WholeGroups(changes, F.col("change_version"), store.markers, state_dir, apply).start(trigger)
 
 
-def scd1_stream(staged: DataFrame, initial_current: DataFrame, state_dir: str, trigger: dict, event_time: bool = False) -> StreamingQuery:
+def scd1_stream(staged: DataFrame, initial_current: DataFrame, state_dir: str, trigger: dict, event_time: bool = False) -> WholeGroups:
     """Apply staged batches to the current table in ``batch_id`` order, quarantining bad rows.
 
-    Per micro-batch it writes the new current table, the quarantined rows
-    and what each batch did to each key, all under the epoch's number.
+    Each step writes the new current table, the quarantined rows and what
+    each batch did to each key, all under one version number.
     """
-    spark = staged.sparkSession
-    store = SnapshotTable(spark, f"{state_dir}/current")
+    store = SnapshotTable(staged.sparkSession, f"{state_dir}/current")
     _seed(store, initial_current)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if store.has(epoch):
-            return
-        # The micro-batch feeds three writes; keep it rather than re-read it for each.
-        batch = batch.select(*STAGED).persist()
-        survivors, quarantined = scd1.split_batches(batch)
-        survivors = survivors.persist()
-        quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}")
-        table, outcomes = scd1.apply_batches(store.read(), survivors, event_time=event_time, work_dir=f"{state_dir}/fold/epoch={epoch}")
-        outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={epoch}")
-        store.commit(table, epoch)
-        survivors.unpersist()
-        batch.unpersist()
-
-    return _start(staged, apply, f"{state_dir}/_checkpoint", trigger)
-
-
-def _known_loads(load_history: DataFrame, state_dir: str, epoch: int) -> DataFrame:
-    """Loads on record: the given history's and this stream's own from the epochs before ``epoch``.
-
-    What the same epoch wrote before it failed does not count, so that its
+    def apply(batches: DataFrame, version: int, progress: str) -> None:
+        with kept(batches.select(*STAGED)) as rows:
+            survivors, quarantined = scd1.split_batches(rows)
+            quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={version}")
+            table, outcomes = scd1.apply_batches(store.read(), survivors, event_time=event_time, work_dir=f"{state_dir}/fold/epoch={version}")
+            outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={version}")
+            store.commit(table, version, progress)
+
+    return WholeGroups(staged, F.col("batch_id"), store, state_dir, apply).start(trigger)
+
+
+def _known_loads(load_history: DataFrame, state_dir: str, version: int) -> DataFrame:
+    """Loads on record: the given history's and this stream's own from the versions before ``version``.
+
+    What the same version wrote before it failed does not count, so that its
     copies are loaded when it is redone.
     """
     columns = ["file_name", "loaded_at", "status"]
@@ -114,37 +122,42 @@ def _known_loads(load_history: DataFrame, state_dir: str, epoch: int) -> DataFra
     if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return loads
     own = spark.read.schema(f"{OWN_LOADS}, epoch long").parquet(f"{state_dir}/loads")
-    return loads.unionByName(own.filter(F.col("epoch") < epoch).select(*columns))
-
-
-def _record_loads(copies: DataFrame, state_dir: str, epoch: int) -> None:
-    """Record the copies (file_name, landed_at; one row for each line loaded) as loaded by ``epoch``."""
-    loaded = copies.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return loads.unionByName(own.filter(F.col("epoch") < version).select(*columns))
+
+
+def _stage_copies(lines: DataFrame, load_history: DataFrame, state_dir: str, version: int) -> DataFrame:
+    """Stage the good rows of whole new copies; record the loaded copies, and the skipped ones with the reason."""
+    spark = lines.sparkSession
+    with kept(landing.classify_lines(lines)) as classified:
+        rows, skipped = landing.ingestible_rows(lines, _known_loads(load_history, state_dir, version), classified)
+        rows.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={version}")
+        skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={version}")
+    staged = spark.read.parquet(f"{state_dir}/staging/epoch={version}")
+    loaded = staged.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows_loaded"))
     loaded = loaded.select("file_name", F.col("landed_at").alias("loaded_at"), F.lit("LOADED").alias("status"), "rows_loaded")
-    loaded.write.mode("overwrite").parquet(f"{state_dir}/loads/epoch={epoch}")
+    loaded.write.mode("overwrite").parquet(f"{state_dir}/loads/epoch={version}")
+    return staged
 
 
-def ingest_stream(landed: DataFrame, load_history: DataFrame, state_dir: str, trigger: dict) -> StreamingQuery:
+def ingest_stream(landed: DataFrame, load_history: DataFrame, state_dir: str, trigger: dict) -> WholeGroups:
     """Load each newly landed file copy once into staging, skipping copies with a bad line.
 
     Copies recorded as loaded, by the given load history or by this stream
-    earlier, are skipped too.  Staged rows, loaded copies and skipped copies
-    (with the reason) are written per epoch.
+    earlier, are skipped too.  Read the result with :func:`staged_rows`.
     """
-    spark = landed.sparkSession
+    store = SnapshotTable(landed.sparkSession, f"{state_dir}/_epochs")
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if SnapshotTable(spark, f"{state_dir}/_epochs").has(epoch):
-            return
-        classified = landing.classify_lines(batch).persist()
-        rows, skipped = landing.ingestible_rows(batch, _known_loads(load_history, state_dir, epoch), classified)
-        rows.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={epoch}")
-        skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={epoch}")
-        classified.unpersist()
-        _record_loads(spark.read.parquet(f"{state_dir}/staging/epoch={epoch}"), state_dir, epoch)
-        SnapshotTable(spark, f"{state_dir}/_epochs").commit(spark.range(0), epoch)
+    def apply(lines: DataFrame, version: int, progress: str) -> None:
+        _stage_copies(lines, load_history, state_dir, version)
+        store.commit(landed.sparkSession.range(0), version, progress)
+
+    return WholeGroups(landed, arrival(), store, state_dir, apply).start(trigger)
 
-    return _start(landed, apply, f"{state_dir}/_checkpoint", trigger)
+
+def staged_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """All rows that :func:`ingest_stream` has staged and committed; None before the first."""
+    done = SnapshotTable(spark, f"{state_dir}/_epochs").committed()
+    return spark.read.parquet(*[f"{state_dir}/staging/epoch={v}" for v in done]) if done else None
 
 
 def end_to_end_stream(
@@ -154,14 +167,15 @@ def end_to_end_stream(
     initial_history: DataFrame,
     state_dir: str,
     trigger: dict,
-) -> StreamingQuery:
-    """Landed files → staging → type 1 upsert → captured changes → type 2 history, per micro-batch.
-
-    Each new good file copy becomes one staged batch (``batch_id`` from its
-    arrival time, ``loaded_at`` = arrival).  Inserted keys open a version and
-    updated keys supersede theirs, at the batch's load time.  The current
-    table is committed last, after the history, so a replay redoes the
-    whole epoch from the previous committed state.
+) -> WholeGroups:
+    """Landed files → staging → type 1 upsert → captured changes → type 2 history.
+
+    The good file copies that landed at one moment become one staged batch
+    (``batch_id`` from that time, which is also ``loaded_at``), as none of
+    them is newer.  Inserted keys open a version and updated keys supersede
+    theirs, at the batch's load time.  The current table is committed last,
+    after the history, so a replay redoes the whole step from the version
+    before.
     """
     spark = landed.sparkSession
     current_store = SnapshotTable(spark, f"{state_dir}/current")
@@ -169,26 +183,13 @@ def end_to_end_stream(
     _seed_history(history_store, initial_history)
     _seed(current_store, initial_current)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if current_store.has(epoch):
-            return
-        classified = landing.classify_lines(batch).persist()
-        rows, skipped = landing.ingestible_rows(batch, _known_loads(load_history, state_dir, epoch), classified)
-        staged = rows.select(
-            *[c for c in rows.columns if c not in ("landed_at", "line_no")],
-            F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("landed_at")).alias("batch_id"),
-            F.col("landed_at").alias("loaded_at"),
-        ).select(*STAGED)
-        staged.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={epoch}")
-        skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={epoch}")
-        classified.unpersist()
-        staged = spark.read.parquet(f"{state_dir}/staging/epoch={epoch}")
-        _record_loads(staged.withColumnRenamed("loaded_at", "landed_at"), state_dir, epoch)
+    def apply(lines: DataFrame, version: int, progress: str) -> None:
+        staged = _stage_copies(lines, load_history, state_dir, version)
+        staged = staged.withColumns({"batch_id": arrival(), "loaded_at": F.col("landed_at")}).select(*STAGED)
         survivors, quarantined = scd1.split_batches(staged)
-        survivors = survivors.persist()
-        quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={epoch}")
-        table, outcomes = scd1.apply_batches(current_store.read(), survivors, work_dir=f"{state_dir}/fold/epoch={epoch}")
-        outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={epoch}")
+        quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={version}")
+        table, outcomes = scd1.apply_batches(current_store.read(), survivors, work_dir=f"{state_dir}/fold/epoch={version}")
+        outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={version}")
         events = outcomes.filter(F.col("outcome") != scd1.UNCHANGED).select(
             KEY,
             F.col("batch_id").alias("seq"),
@@ -196,9 +197,26 @@ def end_to_end_stream(
             F.when(F.col("outcome") == scd1.INSERTED, F.lit(hist.OPEN)).otherwise(F.lit(hist.FORCED)).alias("kind"),
             "after",
         )
-        if not history_store.has(epoch):
-            history_store.commit(hist.apply_version_events(history_store.open_rows(initial_history), events), epoch)
-        current_store.commit(table, epoch)
-        survivors.unpersist()
+        # A history written before a failure is ahead of the current table; start from the version they share.
+        before = history_store.open_rows(initial_history, at=version - 1)
+        history_store.commit(hist.apply_version_events(before, events), version, progress)
+        current_store.commit(table, version, progress)
+
+    return WholeGroups(landed, arrival(), current_store, state_dir, apply).start(trigger)
+
+
+def totals_stream(changes: DataFrame, initial_current: DataFrame, state_dir: str, trigger: dict) -> StreamingQuery:
+    """Keep daily totals of the current table from its change stream, without counting the table again.
+
+    Row images add to the totals or take away from them, so they may come in
+    any order and whole commits need not be waited for.
+    """
+    store = SnapshotTable(changes.sparkSession, f"{state_dir}/totals")
+    _seed(store, audit.daily_totals(initial_current, F.lit(1)))
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        if not store.has(epoch):
+            sign = F.when(F.col("change_action") == "INSERT", 1).when(F.col("change_action") == "DELETE", -1).otherwise(0)
+            store.commit(audit.add_totals(store.read().unionByName(audit.daily_totals(batch, sign))), epoch)
 
-    return _start(landed, apply, f"{state_dir}/_checkpoint", trigger)
+    return changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_dir}/_checkpoint").trigger(**trigger).start()

@@ -1,11 +1,12 @@
 """A table kept as numbered snapshots, for exactly-once micro-batch updates.
 
 ``foreachBatch`` may run a micro-batch again after a failure.  Each batch
-therefore writes a new snapshot under ``v=<epoch>`` and only then drops a
-commit marker; a replayed epoch whose marker exists is skipped, and readers
-take the newest committed snapshot.  A snapshot being read is never
-overwritten.  Paths go through Hadoop's FileSystem, so any shared store
-the cluster can reach works.
+therefore writes a new snapshot under ``v=<version>`` and only then drops a
+commit marker, an empty file whose name also tells how far the stream had
+come; so data and progress are committed in one step.  Readers take the
+newest committed snapshot, and a snapshot being read is never overwritten.
+Paths go through Hadoop's FileSystem, so any shared store the cluster can
+reach works.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.schema import HISTORY
+
 
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -22,17 +25,27 @@ class SnapshotTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _marker(self, version: int) -> str:
-        return f"{self.path}/_committed/{version}"
-
-    def committed(self) -> list[int]:
+    def _markers(self) -> dict[int, str]:
+        """Committed versions, and what each was marked with."""
         d = self._Path(f"{self.path}/_committed")
         if not self._fs.exists(d):
-            return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(d))
+            return {}
+        names = [s.getPath().getName().partition("_") for s in self._fs.listStatus(d)]
+        return {int(version): progress for version, _, progress in names}
+
+    def mark(self, version: int, progress: str = "") -> None:
+        self._fs.create(self._Path(f"{self.path}/_committed/{version}_{progress}"), True).close()
+
+    def committed(self) -> list[int]:
+        return sorted(self._markers())
 
     def has(self, version: int) -> bool:
-        return self._fs.exists(self._Path(self._marker(version)))
+        return version in self._markers()
+
+    def progress(self) -> str:
+        """What the newest committed version was marked with."""
+        markers = self._markers()
+        return markers[max(markers)] if markers else ""
 
     def latest_version(self) -> int | None:
         versions = self.committed()
@@ -44,10 +57,10 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v={v}")
 
-    def commit(self, df: DataFrame, version: int) -> None:
+    def commit(self, df: DataFrame, version: int, progress: str = "") -> None:
         """Write ``df`` as snapshot ``version`` and mark it committed."""
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self._fs.create(self._Path(self._marker(version)), True).close()
+        self.mark(version, progress)
 
 
 class HistoryStore:
@@ -74,26 +87,27 @@ class HistoryStore:
         if not paths:
             return None
         df = self.spark.read.option("basePath", f"{self.path}/epochs").parquet(*paths)
-        from tidemark.schema import HISTORY
-
         # Partition values come back as text; the flag is a boolean again.
         return df.withColumn("is_current", F.col("is_current").cast("boolean")).select(*HISTORY)
 
     def has(self, epoch: int) -> bool:
         return self.markers.has(epoch)
 
-    def open_rows(self, like: DataFrame) -> DataFrame:
-        latest = self.markers.latest_version()
-        df = None if latest is None else self._read([self._part(latest, True)])
-        return df if df is not None else like.limit(0)
+    def open_rows(self, like: DataFrame, at: int | None = None) -> DataFrame:
+        """The versions that are open after epoch ``at``, by default the latest."""
+        epoch = self.markers.latest_version() if at is None else at
+        df = None if epoch is None else self._read([self._part(epoch, True)])
+        return df if df is not None else like.select(*HISTORY).limit(0)
+
+    def closed_rows(self, like: DataFrame, epochs: list[int]) -> DataFrame:
+        """The versions that these epochs closed."""
+        df = self._read([self._part(e, False) for e in epochs])
+        return df if df is not None else like.select(*HISTORY).limit(0)
 
     def read(self, like: DataFrame) -> DataFrame:
-        epochs = self.markers.committed()
-        parts = [self._part(e, False) for e in epochs] + ([self._part(epochs[-1], True)] if epochs else [])
-        df = self._read(parts)
-        return df if df is not None else like.limit(0)
+        return self.closed_rows(like, self.markers.committed()).unionByName(self.open_rows(like))
 
-    def commit(self, rows: DataFrame, epoch: int) -> None:
+    def commit(self, rows: DataFrame, epoch: int, progress: str = "") -> None:
         """Write an epoch's open and newly closed versions, then mark the epoch committed."""
         rows.write.mode("overwrite").partitionBy("is_current").parquet(f"{self.path}/epochs/epoch={epoch}")
-        self._fs.create(self._Path(self.markers._marker(epoch)), True).close()
+        self.markers.mark(epoch, progress)
