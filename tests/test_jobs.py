@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import glob
 import os
+from collections import Counter
+from datetime import timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import history as hist
-from tidemark.plans import upserts
-from tidemark.schema import CHANGE_LOG, FLOW_TABLES, KEY
+from tidemark.operators.changes import table_changes
+from tidemark.plans import ingest, upserts
+from tidemark.schema import CHANGE_LOG, CURRENT, FLOW_TABLES, KEY, RECORD
 from tidemark.sources.tables import work_root
 from test_operators import T0, T1, current_df, rec, staged_df
 
@@ -45,3 +50,45 @@ def test_an_upserted_batch_leaves_staging(spark, tmp_path):
     assert rows["k"] == (Decimal("7.00"), T0) and rows["new"][1] == T1 and len(rows) == 3
     assert [r["batch_id"] for r in _newest(spark, "scd1_upsert", "txn_staged").collect()] == [2]
     assert {r[KEY] for r in _newest(spark, "scd1_upsert", "changes").collect()} == {"k", "new"}
+
+
+def test_logged_images_turn_the_old_table_into_the_new_one(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    images = upserts.upsert_change_log(spark, root)
+    assert images.columns == CHANGE_LOG
+    count = Counter(tuple(r) for r in spark.read.parquet(f"{root}/txn_current.parquet").select(*CURRENT).collect())
+    last = 0
+    for r in sorted(images.collect(), key=lambda r: (r["change_version"], r["change_action"])):
+        row = tuple(r[c] for c in CURRENT)
+        assert r["change_action"] == "INSERT" or count[row] > 0
+        count[row] += 1 if r["change_action"] == "INSERT" else -1
+        last = max(last, r["change_version"])
+    assert +count == Counter(tuple(r) for r in upserts.scd1_upsert_all_batches(spark, root).select(*CURRENT).collect())
+    assert last > 0
+
+
+def test_a_completed_then_deleted_transaction_leaves_two_closed_versions(spark, tmp_path):
+    root = str(tmp_path)
+    log = table_changes(current_df(spark, []), current_df(spark, [rec("k"), rec("other")]), CURRENT)
+    log = log.withColumns({"change_version": F.lit(4).cast("long"), "changed_at": F.lit(T0).cast("timestamp_ntz")})
+    _tables(spark, root, txn_current=current_df(spark, [rec("k"), rec("other")]), change_log=log)
+    rows = upserts.update_delete_to_history(spark, root, "k").orderBy(KEY, "start_time").collect()
+    second = timedelta(seconds=1)
+    assert [(r[KEY], r["transaction_status"], r["start_time"], r["end_time"], r["dml_type"]) for r in rows] == [
+        ("k", "pending", T0, T0 + second, "U"),
+        ("k", "completed", T0 + second, T0 + 2 * second, "D"),
+        ("other", "pending", T0, None, "I"),
+    ]
+
+
+def test_files_with_columns_in_another_order_are_recovered(spark, tmp_path):
+    values = dict(zip(RECORD, ["id-1", "2026-11-01 10:00:00", "c", "a", "debit", "10.00", "AUD", "m", "retail", "pending", "False", "card", '"x, y"', "False", "1.00"]))
+    swapped = [RECORD[1], RECORD[0], *RECORD[2:]]
+    alike = [*RECORD[:2], RECORD[3], RECORD[2], *RECORD[4:]]  # good either way, so position stands
+    lines = []
+    for name, order in [("swapped.csv", swapped), ("alike.csv", alike), ("fixed.csv", RECORD)]:
+        lines += [(name, 1, "\ufeff" + ",".join(order).upper()), (name, 2, ",".join(values[c] for c in order)), (name, 3, "not a record")]
+    landed = spark.createDataFrame(lines * 2, "file_name string, line_no long, line string").withColumn("landed_at", F.lit(T0).cast("timestamp_ntz"))
+    _tables(spark, str(tmp_path), landed_lines=landed)
+    found = ingest.recover_misaligned_files(spark, str(tmp_path)).collect()
+    assert [(r["file_name"], r["line_no"], r[KEY], r["location"]) for r in found] == [("swapped.csv", 2, "id-1", "x, y")]

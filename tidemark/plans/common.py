@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schema import RECORD
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import materialize, new_run_dir, read_table
 
 RECORD_LIST = ", ".join(RECORD)
 # Stands for "the latest moment on record" while the tables are empty.
@@ -56,10 +56,9 @@ HISTORY_LAST_START_SQL = "(SELECT max(start_time) FROM txn_history)"
 
 
 def written(spark: SparkSession, job: str, result: DataFrame, name: str, extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write a job's result (and any side tables) in a new run folder; return the result as written."""
-    from tidemark.sources.tables import materialize, new_run_dir
-
+    """Write a job's result in a new run folder, then any side tables, such as offsets; return the result as written."""
     run = new_run_dir(spark, job)
+    out = materialize(result, f"{run}/{name}")
     for side, df in (extra or {}).items():
         df.write.parquet(f"{run}/{side}")
-    return materialize(result, f"{run}/{name}")
+    return out

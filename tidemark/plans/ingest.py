@@ -149,6 +149,11 @@ SELECT c.file_name, c.landed_at,
 FROM counts c LEFT JOIN done d ON d.file_name = c.file_name AND d.landed_at = c.landed_at"""
 
 
+def recover_misaligned_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of landed files that a load by position rejects only because their columns stand in another order."""
+    return landing.recover_misaligned(table(spark, root, "landed_lines"), new_run_dir(spark, "recover_misaligned"))
+
+
 def load_history_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per landed copy of a loaded file: reported rows against good lines now."""
     return landing.load_reconcile(table(spark, root, "landed_lines"), table(spark, root, "load_history"))

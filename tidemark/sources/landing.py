@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.csvline import HEADER, READERS, field_value, raw_fields, splits_cleanly
 from tidemark.schema import RECORD, RECORD_FIELDS
+from tidemark.sources.tables import materialize
 
 COPY = ["file_name", "landed_at"]
 LINE = COPY + ["line_no"]
@@ -33,9 +34,13 @@ def list_files(landed: DataFrame) -> DataFrame:
     return landed.groupBy(*COPY).agg(F.countDistinct("line_no").alias("lines"))
 
 
-def classify_lines(landed: DataFrame) -> DataFrame:
+def classify_lines(landed: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Every distinct landed line with its verdict under the strict format.
 
+    Fields are bound by position.  With ``bound`` (copy, ``names``), only its
+    copies are read, each field as the column that stands in its place in
+    ``names``, which must hold every column once.
+
     Adds ``kind`` ('header', 'blank', 'good' or 'bad'), ``reason``
     ('field_count' or 'bad_value' on bad lines), ``column`` (the leftmost
     field that fails to read) and ``rec`` (the typed record of a good line).
@@ -45,9 +50,13 @@ def classify_lines(landed: DataFrame) -> DataFrame:
     code stays small.
     """
     lines = file_copies(landed).withColumn("_fields", raw_fields(F.col("line")))
+    place = lambda i: F.lit(i)
+    if bound is not None:
+        lines = lines.join(bound, on=COPY)
+        place = lambda i: F.array_position("names", RECORD[i]).cast("int") - 1
     shaped = (F.size("_fields") == len(RECORD)) & splits_cleanly(F.col("line"), F.col("_fields"))
     texts = lines.select(
-        *LINE, "line", shaped.alias("_shaped"), *[field_value(F.get(F.col("_fields"), i)).alias(f"_t{i}") for i in range(len(RECORD))]
+        *LINE, "line", shaped.alias("_shaped"), *[field_value(F.get(F.col("_fields"), place(i))).alias(f"_t{i}") for i in range(len(RECORD))]
     )
     typed_cols, ok_cols = [], []
     for i, (name, dtype) in enumerate(RECORD_FIELDS):
@@ -131,6 +140,24 @@ def header_mismatches(landed: DataFrame, expected: str = HEADER) -> DataFrame:
     return headers.filter(h != expected).select(*COPY, "header", kind.alias("kind"))
 
 
+def recover_misaligned(landed: DataFrame, work_dir: str) -> DataFrame:
+    """Typed rows of the copies whose columns stand in the order that their header names, not in the fixed one.
+
+    A header counts if it names each column once, in any case and after any
+    byte-order mark.  Its copy is misaligned if more of its lines are good
+    when read by the header than by position; on a tie, position stands.
+    The lines as read by header are written under ``work_dir`` once.
+    """
+    headers = landed.filter(F.col("line_no") == 1).select(*COPY, "line").distinct()
+    names = F.split(F.lower(F.regexp_replace("line", "^\ufeff", "")), ",")
+    fixed = F.array(*[F.lit(c) for c in RECORD])
+    named = headers.select(*COPY, names.alias("names")).filter((F.array_sort("names") == F.array_sort(fixed)) & (F.col("names") != fixed))
+    by_header = materialize(good_rows(classify_lines(landed, named)), f"{work_dir.rstrip('/')}/by_header")
+    by_position = copy_counts(classify_lines(landed.join(named.select(*COPY), on=COPY, how="left_semi"))).select(*COPY, "good")
+    better = by_header.groupBy(*COPY).count().join(by_position, on=COPY).filter(F.col("count") > F.col("good"))
+    return by_header.join(better.select(*COPY), on=COPY, how="left_semi")
+
+
 def already_loaded(copies: DataFrame, load_history: DataFrame) -> DataFrame:
     """The copies that an earlier successful load covered.
 
