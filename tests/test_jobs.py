@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 from collections import Counter
 from datetime import timedelta
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history as hist
 from tidemark.operators.changes import table_changes
-from tidemark.plans import ingest, upserts
+from tidemark.functions.csvline import HEADER
+from tidemark.plans import history, ingest, upserts
+from tidemark.plans.state import FlowTables
 from tidemark.schema import CHANGE_LOG, CURRENT, FLOW_TABLES, KEY, RECORD
-from tidemark.sources.tables import work_root
 from test_operators import T0, T1, current_df, rec, staged_df
 
 
@@ -26,15 +26,11 @@ def _tables(spark, root: str, **given) -> None:
         (rows if rows is not None else spark.read.parquet(source).limit(0)).write.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def _newest(spark, job: str, table: str):
-    found = glob.glob(f"{work_root(spark).removeprefix('file:')}/{job}/*/{table}")
-    return spark.read.parquet(max(found, key=os.path.getmtime))
-
-
 def test_an_update_feeds_the_history(spark, tmp_path):
     _tables(spark, str(tmp_path), txn_current=current_df(spark, [rec("k"), rec("other")]))
-    upserts.update_status_where(spark, str(tmp_path), "k", "completed")
-    changes = _newest(spark, "update_status", "changes")
+    state = str(tmp_path / "state")
+    upserts.update_status_where(spark, str(tmp_path), "k", "completed", state)
+    changes = FlowTables(spark, str(tmp_path), state, "").read("change_log")
     assert changes.columns == CHANGE_LOG
     assert sorted((r[KEY], r["change_action"], r["transaction_status"]) for r in changes.collect()) == [("k", "DELETE", "pending"), ("k", "INSERT", "completed")]
     history = spark.read.parquet(str(tmp_path / "txn_history.parquet"))
@@ -46,10 +42,28 @@ def test_an_upserted_batch_leaves_staging(spark, tmp_path):
     batch = staged_df(spark, [rec("k", amount="7.00"), rec("new"), rec("same"), rec("same")], batch=1)
     later = staged_df(spark, [rec("k", "failed")], batch=2, at=T1)
     _tables(spark, str(tmp_path), txn_current=current_df(spark, [rec("k"), rec("same")]), txn_staged=batch.union(later))
-    rows = {r[KEY]: (r["transaction_amount"], r["update_timestamp"]) for r in upserts.scd1_upsert_batch(spark, str(tmp_path)).collect()}
+    rows = {r[KEY]: (r["transaction_amount"], r["update_timestamp"]) for r in upserts.scd1_upsert_batch(spark, str(tmp_path), state=str(tmp_path / "state")).collect()}
+    flow = FlowTables(spark, str(tmp_path), str(tmp_path / "state"), "")
     assert rows["k"] == (Decimal("7.00"), T0) and rows["new"][1] == T1 and len(rows) == 3
-    assert [r["batch_id"] for r in _newest(spark, "scd1_upsert", "txn_staged").collect()] == [2]
-    assert {r[KEY] for r in _newest(spark, "scd1_upsert", "changes").collect()} == {"k", "new"}
+    assert [r["batch_id"] for r in flow.read("txn_staged").collect()] == [2]
+    assert {r[KEY] for r in flow.read("change_log").collect()} == {"k", "new"}
+
+
+def test_jobs_go_on_from_what_others_wrote(spark, tmp_path):
+    """A file is loaded, its batch upserted, the transaction completed and deleted, and the history brought up to date."""
+    root, state = str(tmp_path), str(tmp_path / "state")
+    line = 'k,2026-11-01 10:00:00,c,a,debit,10.00,AUD,m,retail,pending,False,card,"x, y",False,1.00'
+    landed = spark.createDataFrame([("a.csv", 1, HEADER), ("a.csv", 2, line)], "file_name string, line_no long, line string")
+    _tables(spark, root, landed_lines=landed.withColumn("landed_at", F.lit(T0).cast("timestamp_ntz")))
+    assert ingest.copy_into_staging(spark, root, state).count() == 1
+    assert ingest.copy_into_staging(spark, root, state).count() == 0
+    assert upserts.scd1_upsert_batch(spark, root, state=state).count() == 1
+    upserts.update_status_where(spark, root, state=state)
+    assert upserts.delete_where_key(spark, root, state=state).count() == 0
+    for _ in range(2):  # the second run has nothing to apply
+        rows = history.scd2_apply_per_commit(spark, root, state).orderBy("start_time").collect()
+        assert [(r["transaction_status"], r["is_current"], r["dml_type"]) for r in rows] == [("pending", False, "U"), ("completed", False, "D")]
+    assert FlowTables(spark, root, state, "").read("txn_staged").count() == 0
 
 
 def test_logged_images_turn_the_old_table_into_the_new_one(spark):

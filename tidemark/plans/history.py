@@ -27,6 +27,7 @@ from tidemark.plans.common import (
     table,
     written,
 )
+from tidemark.plans.state import FlowTables
 from tidemark.schema import ATTRIBUTES, HISTORY, IMAGE, RECORD
 
 HISTORY_LIST = ", ".join(HISTORY)
@@ -104,9 +105,18 @@ def close_deleted_versions(spark: SparkSession, root: str, as_of: dt.datetime |
 CLOSE_DELETED_VERSIONS_SQL = _apply_net_sql(only_deletes=True)
 
 
-def scd2_apply_per_commit(spark: SparkSession, root: str) -> DataFrame:
-    """The history after applying each commit of the change log at its own time."""
-    return hist.scd2_merge_per_commit(table(spark, root, "txn_history"), table(spark, root, "change_log"))
+def scd2_apply_per_commit(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The history after applying the change log commit by commit, each at its own time.
+
+    The history and the offset it has reached are written together to the
+    state folder; the next run with that folder starts after the offset.
+    """
+    flow = FlowTables(spark, root, state, "scd2_per_commit")
+    log, offset = flow.read("change_log"), flow.offset()
+    new = log if offset is None else log.filter(F.col("change_version") > offset)
+    history = flow.write("txn_history", hist.scd2_merge_per_commit(flow.read("txn_history"), new))
+    flow.commit(log.agg(F.max("change_version")).first()[0])
+    return history
 
 
 def scd2_apply_as_written(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -8,16 +8,20 @@ over tables of the same names, for checking the jobs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.csvline import DECIMAL_PATTERN, HEADER, TIMESTAMP_PATTERN
 from tidemark.plans.common import table
+from tidemark.plans.state import FlowTables
 from tidemark.schema import RECORD, RECORD_FIELDS
 from tidemark.sources import export, landing
 from tidemark.sources.tables import new_run_dir
 
+logger = logging.getLogger(__name__)
+
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file copy in the landing area with its arrival time and line count."""
@@ -165,24 +169,23 @@ SELECT c.file_name, c.landed_at, r.reported, c.good, r.reported <> c.good AS dif
 FROM counts c JOIN rep r ON r.file_name = c.file_name"""
 
 
-def copy_into_staging(spark: SparkSession, root: str) -> DataFrame:
+def copy_into_staging(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Bulk load of the copies not loaded before; nothing at all when one of them has a bad line.
 
-    On success the rows are appended to a staging folder of the run and the
-    loaded copies are recorded in a load-history folder beside it.
+    On success the rows are appended to staging and the loaded copies to the
+    load history, both in the state folder, where the next load finds them.
     """
-    landed, loads = table(spark, root, "landed_lines"), table(spark, root, "load_history")
-    run = new_run_dir(spark, "copy_into")
+    flow = FlowTables(spark, root, state, "copy_into")
+    run = new_run_dir(spark, "copy_into_lines")
     try:
-        rows = landing.copy_into(landed, loads, run)
-    except landing.LoadError:
+        rows = landing.copy_into(flow.read("landed_lines"), flow.read("load_history"), run)
+    except landing.LoadError as error:
+        logger.error("bulk load: %s", error)
         return landing.good_rows(spark.read.parquet(f"{run}/_selected")).limit(0)
-    rows.write.parquet(f"{run}/staging")
-    written = spark.read.parquet(f"{run}/staging")
-    written.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn(
-        "status", F.lit("LOADED")
-    ).write.parquet(f"{run}/load_history")
-    return written
+    flow.append("txn_staged", landing.as_staged(rows))
+    flow.append("load_history", landing.load_record(rows))
+    flow.commit()
+    return rows
 
 
 COPY_INTO_STAGING_SQL = f"""WITH {_classified_sql()},

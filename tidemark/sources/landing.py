@@ -13,11 +13,11 @@ copy or a line repeated very many times costs one partial count per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.csvline import HEADER, READERS, field_value, raw_fields, splits_cleanly
-from tidemark.schema import RECORD, RECORD_FIELDS
+from tidemark.schema import RECORD, RECORD_FIELDS, STAGED
 from tidemark.sources.tables import materialize
 
 COPY = ["file_name", "landed_at"]
@@ -227,6 +227,22 @@ def copy_into(landed: DataFrame, load_history: DataFrame, work_dir: str) -> Data
     return good_rows(selected)
 
 
+def arrival() -> Column:
+    """A copy's arrival time in microseconds; copies that landed at the same moment form one group."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("landed_at"))
+
+
+def as_staged(rows: DataFrame) -> DataFrame:
+    """Loaded rows as staged batches: the copies that landed at one moment are one, as none of them is newer."""
+    return rows.withColumns({"batch_id": arrival(), "loaded_at": F.col("landed_at")}).select(*STAGED)
+
+
+def load_record(rows: DataFrame) -> DataFrame:
+    """The load history's rows for copies whose good lines ``rows`` are."""
+    loaded = rows.groupBy(*COPY).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return loaded.select("file_name", F.col("landed_at").alias("loaded_at"), F.lit("LOADED").alias("status"), "rows_loaded")
+
+
 def ingestible_rows(landed: DataFrame, load_history: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """What continuous ingest takes from a set of copies: (good rows, skipped copies).
 

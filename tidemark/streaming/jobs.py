@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -59,11 +59,6 @@ def kept(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def arrival() -> Column:
-    """A copy's arrival time in microseconds; copies that landed at the same moment form one group."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("landed_at"))
-
-
 def _seed(store: SnapshotTable, initial: DataFrame) -> None:
     if store.latest_version() is None:
         store.commit(initial, SEED)
@@ -133,9 +128,7 @@ def _stage_copies(lines: DataFrame, load_history: DataFrame, state_dir: str, ver
         rows.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={version}")
         skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={version}")
     staged = spark.read.parquet(f"{state_dir}/staging/epoch={version}")
-    loaded = staged.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    loaded = loaded.select("file_name", F.col("landed_at").alias("loaded_at"), F.lit("LOADED").alias("status"), "rows_loaded")
-    loaded.write.mode("overwrite").parquet(f"{state_dir}/loads/epoch={version}")
+    landing.load_record(staged).write.mode("overwrite").parquet(f"{state_dir}/loads/epoch={version}")
     return staged
 
 
@@ -151,7 +144,7 @@ def ingest_stream(landed: DataFrame, load_history: DataFrame, state_dir: str, tr
         _stage_copies(lines, load_history, state_dir, version)
         store.commit(landed.sparkSession.range(0), version, progress)
 
-    return WholeGroups(landed, arrival(), store, state_dir, apply).start(trigger)
+    return WholeGroups(landed, landing.arrival(), store, state_dir, apply).start(trigger)
 
 
 def staged_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -184,8 +177,7 @@ def end_to_end_stream(
     _seed(current_store, initial_current)
 
     def apply(lines: DataFrame, version: int, progress: str) -> None:
-        staged = _stage_copies(lines, load_history, state_dir, version)
-        staged = staged.withColumns({"batch_id": arrival(), "loaded_at": F.col("landed_at")}).select(*STAGED)
+        staged = landing.as_staged(_stage_copies(lines, load_history, state_dir, version))
         survivors, quarantined = scd1.split_batches(staged)
         quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={version}")
         table, outcomes = scd1.apply_batches(current_store.read(), survivors, work_dir=f"{state_dir}/fold/epoch={version}")
@@ -202,7 +194,7 @@ def end_to_end_stream(
         history_store.commit(hist.apply_version_events(before, events), version, progress)
         current_store.commit(table, version, progress)
 
-    return WholeGroups(landed, arrival(), current_store, state_dir, apply).start(trigger)
+    return WholeGroups(landed, landing.arrival(), current_store, state_dir, apply).start(trigger)
 
 
 def totals_stream(changes: DataFrame, initial_current: DataFrame, state_dir: str, trigger: dict) -> StreamingQuery:

@@ -25,7 +25,10 @@ class SnapshotTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _markers(self) -> dict[int, str]:
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._Path(path))
+
+    def markers(self) -> dict[int, str]:
         """Committed versions, and what each was marked with."""
         d = self._Path(f"{self.path}/_committed")
         if not self._fs.exists(d):
@@ -37,14 +40,14 @@ class SnapshotTable:
         self._fs.create(self._Path(f"{self.path}/_committed/{version}_{progress}"), True).close()
 
     def committed(self) -> list[int]:
-        return sorted(self._markers())
+        return sorted(self.markers())
 
     def has(self, version: int) -> bool:
-        return version in self._markers()
+        return version in self.markers()
 
     def progress(self) -> str:
         """What the newest committed version was marked with."""
-        markers = self._markers()
+        markers = self.markers()
         return markers[max(markers)] if markers else ""
 
     def latest_version(self) -> int | None:
