@@ -12,6 +12,8 @@ BETWEEN = r"[\s\p{Punct}]+"
 #: Randomised subsets of the lexicon at one density, and the densities: one in so many terms is in a given subset.
 SUBSETS = 16
 DENSITIES = (16, 64, 256, 1024)
+#: A larger lexicon is joined by shuffling instead of sent to every executor.
+SENT_TERMS = 5_000_000
 
 
 def terms(text: str) -> Column:
@@ -39,7 +41,8 @@ def fingerprints(texts: DataFrame, band: DataFrame, keys: list[str]) -> DataFram
     the number of a subset and a 16-bit hash of the text's sorted distinct
     terms in it.  Subsets of which the text has no term leave no mark.
     """
-    found = texts.select(*keys, F.explode(terms("text")).alias("term")).join(F.broadcast(band), "term")
+    sent = F.broadcast(band) if band.count() <= SENT_TERMS else band
+    found = texts.select(*keys, F.explode(terms("text")).alias("term")).join(sent, "term")
     subset = [F.pmod(F.xxhash64(F.lit(i), "term"), F.lit(d)) + i * SUBSETS for i, d in enumerate(DENSITIES)]
     subsets = F.filter(F.array(*[F.when(s < (i + 1) * SUBSETS, s) for i, s in enumerate(subset)]), lambda s: s.isNotNull())
     in_subsets = found.select(*keys, "term", F.explode(subsets).alias("subset"))
