@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import audit
 from tidemark.operators import history as hist
 from tidemark.operators.changes import label_changes
+from tidemark.operators.dml import add_column
 from tidemark.plans.changes import _multiset_diff_sql
 from tidemark.plans.common import (
     FLOW_CLOCK_SQL,
@@ -33,16 +34,24 @@ from tidemark.schema import ATTRIBUTES, HISTORY, IMAGE, RECORD
 HISTORY_LIST = ", ".join(HISTORY)
 
 
-def scd2_apply_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """The history after applying the whole change log's net change at the flow clock.
+def _unconsumed(flow: FlowTables) -> tuple[DataFrame, int | None]:
+    """The change rows after the offset that the history has reached, and the last commit there is."""
+    log, offset = flow.read("change_log"), flow.offset()
+    last = log.agg(F.max("change_version")).first()[0]
+    return log if offset is None else log.filter(F.col("change_version") > offset), last
+
+
+def scd2_apply_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = None, state: str | None = None) -> DataFrame:
+    """The history after applying the net unconsumed change of the log at one time, by default the flow clock.
 
-    The new history is written with the consumer's new offset (the last
-    change_version applied), so the next run starts after it.
+    The history and the offset it has reached are committed together to the
+    state folder; the next run with that folder starts after the offset.
     """
-    log = table(spark, root, "change_log")
-    new_history = hist.scd2_merge(table(spark, root, "txn_history"), log, as_of or flow_clock(spark, root))
-    offset = log.agg(F.max("change_version").alias("offset"))
-    return written(spark, "scd2_apply", new_history, "txn_history", {"consumer_offset": offset})
+    flow = FlowTables(spark, root, state, "scd2_apply")
+    new, last = _unconsumed(flow)
+    history = flow.write("txn_history", hist.scd2_merge(flow.read("txn_history"), new, as_of or flow_clock(spark, root)))
+    flow.commit(last)
+    return history
 
 
 # Ties within a commit go to the smallest old and the largest new image (NULL lowest).
@@ -106,16 +115,11 @@ CLOSE_DELETED_VERSIONS_SQL = _apply_net_sql(only_deletes=True)
 
 
 def scd2_apply_per_commit(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """The history after applying the change log commit by commit, each at its own time.
-
-    The history and the offset it has reached are written together to the
-    state folder; the next run with that folder starts after the offset.
-    """
+    """The history after applying the unconsumed change log commit by commit, each at its own time; committed with its offset."""
     flow = FlowTables(spark, root, state, "scd2_per_commit")
-    log, offset = flow.read("change_log"), flow.offset()
-    new = log if offset is None else log.filter(F.col("change_version") > offset)
+    new, last = _unconsumed(flow)
     history = flow.write("txn_history", hist.scd2_merge_per_commit(flow.read("txn_history"), new))
-    flow.commit(log.agg(F.max("change_version")).first()[0])
+    flow.commit(last)
     return history
 
 
@@ -337,11 +341,16 @@ def collapse_repeated_versions(spark: SparkSession, root: str) -> DataFrame:
     return written(spark, "collapse", hist.collapse_repeats(table(spark, root, "txn_history")), "txn_history")
 
 
-def add_column_default_null(spark: SparkSession, root: str) -> DataFrame:
-    """The history widened by a nullable ``review_note`` column, NULL in every existing row."""
-    from tidemark.operators.dml import add_column
+def add_column_default_null(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The history widened by a nullable ``review_note`` column, NULL in every existing row.
 
-    return written(spark, "add_column", add_column(table(spark, root, "txn_history"), "review_note", "string"), "txn_history")
+    No row is rewritten: an empty part with the wider schema joins the table,
+    and older parts are read with it.
+    """
+    flow = FlowTables(spark, root, state, "add_column")
+    flow.append("txn_history", add_column(flow.read("txn_history").limit(0), "review_note", "string"))
+    flow.commit()
+    return flow.read("txn_history")
 
 
 ADD_COLUMN_DEFAULT_NULL_SQL = f"SELECT {HISTORY_LIST}, CAST(NULL AS VARCHAR) AS review_note FROM txn_history"
