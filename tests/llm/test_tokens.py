@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tidemark.llm import tokens
 from tidemark.llm.packing import first_fit_decreasing, pack
-from tidemark.llm.tokens import ByteLevelIds, PieceCounts, count_tokens, tokenizer_file
+from tidemark.llm.tokens import ByteLevelIds, count_tokens, piece_model, tokenizer_file
 
 TEXTS = st.text(st.sampled_from("ab é\n\t .,'s▁1 <|>") | st.characters(exclude_categories=["Cs"]), max_size=60)
 
@@ -22,10 +23,7 @@ def byte_level():
 
 @pytest.fixture(scope="module")
 def pieces():
-    from sentencepiece import SentencePieceProcessor
-
-    path = tokenizer_file("piece_bpe_32k.model")
-    return PieceCounts(path), SentencePieceProcessor(model_file=path)
+    return piece_model(tokenizer_file("piece_bpe_32k.model"))
 
 
 @settings(max_examples=400, deadline=None)
@@ -35,17 +33,22 @@ def test_ids_are_those_of_the_tokenizer(byte_level, text):
     assert np.frombuffer(ids, "<u4").tolist() == byte_level.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@settings(max_examples=400, deadline=None)
-@given(TEXTS)
-def test_counts_are_those_of_the_model(pieces, text):
-    counts, model = pieces
-    assert list(counts([text])) == [len(model.encode(text))]
+@settings(max_examples=6, deadline=None)
+@given(st.lists(TEXTS, min_size=200, max_size=400))
+def test_counts_are_those_of_the_model(spark, pieces, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs, tokenizer_file("piece_bpe_32k.model")).collect()}
+    assert got == {i: len(pieces.encode(t)) for i, t in enumerate(texts)}
 
 
-def test_count_tokens_counts_every_row(odd_docs, odd_rows, no_docs, pieces):
+@pytest.mark.parametrize("share", [1e-6, 0.01, 1.0])
+def test_count_tokens_counts_every_row(odd_docs, odd_rows, no_docs, pieces, monkeypatch, share):
+    """Also where only some or none of the pre-tokens are frequent."""
+    monkeypatch.setattr(tokens, "SENT_SHARE", share)
     path = tokenizer_file("piece_bpe_32k.model")
-    got = sorted(tuple(r) for r in count_tokens(odd_docs, path).collect())
-    assert got == sorted((r[0], len((r[1] or "").encode()), len(pieces[1].encode(r[1] or ""))) for r in odd_rows)
+    order = lambda rows: sorted(rows, key=str)
+    got = order(tuple(r) for r in count_tokens(odd_docs, path).collect())
+    assert got == order((r[0], len((r[1] or "").encode()), len(pieces.encode(r[1] or ""))) for r in odd_rows)
     assert count_tokens(no_docs, path).count() == 0
 
 

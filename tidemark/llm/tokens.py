@@ -2,8 +2,11 @@
 
 Both vocabularies used here never merge symbols across a word's leading space,
 so a text may be cut before each single space and its parts encoded alone.
-A task keeps the words it has met; the store is emptied when it grows past a
-set number of characters, so its memory does not follow the input.
+
+Where ids are wanted, a task keeps those of the words it has met; the store is
+emptied when it grows past a set number of characters, so its memory does not
+follow the input.  Where only counts are wanted, all texts share one table of
+distinct words, which is joined to the words of each text.
 """
 
 from __future__ import annotations
@@ -12,13 +15,16 @@ import functools
 import os
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import materialize, new_run_dir
+
 KEPT_CHARS = 6_000_000
 
 
@@ -61,11 +67,6 @@ def byte_level_ids(path: str) -> ByteLevelIds:
     return ByteLevelIds(path)
 
 
-@functools.cache
-def piece_counts(path: str) -> PieceCounts:
-    return PieceCounts(path)
-
-
 #: How byte-level BPE parts a text before it merges bytes.
 BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -119,50 +120,100 @@ class ByteLevelIds:
                 yield self.first[head] + b"".join(map(look_up, rest))
 
 
-class PieceCounts:
-    """Token counts of whole texts by a sentence-piece model whose pieces hold spaces only at their start.
+#: Pre-tokens that make up this share of all or more are sent to every executor; there are at most a million of them.
+SENT_SHARE = 1e-6
+#: Longer ones must be more frequent in proportion, so that all of them together have at most a million times so many bytes.
+SENT_BYTES = 64
+BETWEEN_PRE_TOKENS = re.compile("(?<=[^ ]) (?=.)", re.DOTALL)
+
+
+@functools.cache
+def piece_model(path: str):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
 
-    The pre-tokens of a text are its runs of spaces with the characters that
-    follow.  The model itself puts one space before what it encodes, which
-    stands for the space that a pre-token starts with.
+def pre_token_frequencies(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """How often each text has each of its pre-tokens: the text's place, the pre-token's place in the last result, the frequency.
+
+    Pre-tokens are what a sentence-piece model whose pieces hold spaces only
+    at their start encodes on its own: runs of spaces with the characters that
+    follow.  A text is cut at single spaces, which are left out, since the
+    model puts one before whatever it encodes.
     """
+    # U+2581 is the model's own sign for a space.
+    text = pc.replace_substring(text, "▁", " ")
+    runs = pc.or_(pc.match_substring(text, "  "), pc.or_(pc.starts_with(text, " "), pc.ends_with(text, " ")))
+    plain = pc.split_pattern(text.filter(pc.invert(runs)), " ")
+    others = pa.array([BETWEEN_PRE_TOKENS.split(t) for t in text.filter(runs).to_pylist()], pa.list_(pa.string()))
+    is_run = runs.to_numpy(zero_copy_only=False)
+    row = np.concatenate([np.repeat(np.flatnonzero(at), pc.list_value_length(x).to_numpy()) for at, x in ((~is_run, plain), (is_run, others))])
+    words = pa.concat_arrays([plain.flatten(), others.flatten()]).dictionary_encode()
+    pairs, n = np.unique(row * len(words.dictionary) + words.indices.to_numpy(), return_counts=True)
+    return *np.divmod(pairs, max(1, len(words.dictionary))), n, words.dictionary
 
-    SPACES = re.compile(r"^ |  | \Z")
-    GAP = re.compile("(?<=[^ ]) (?=.)", re.DOTALL)
 
-    def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, rows) for b in batches for at in range(0, len(b), rows))
 
-        model = SentencePieceProcessor(model_file=path)
-        self.counts = WordStore(lambda words: map(len, model.encode(words, num_threads=1)) if words else ())
 
-    def __call__(self, texts: list[str]) -> Iterator[int]:
-        for block in blocks(texts):
-            # U+2581 is the model's own sign for a space.
-            block = [t.replace("▁", " ") for t in block]
-            parts = [Counter(self.GAP.split(t) if self.SPACES.search(t) else t.split(" ")) if t else Counter() for t in block]
-            self.counts.fill(set().union(*parts))
-            for frequencies in parts:
-                yield sum(n * self.counts[w] for w, n in frequencies.items())
+def piece_vocabulary(texts: DataFrame, model_path: str) -> DataFrame:
+    """Every distinct pre-token of all ``texts`` (text): token, total (how often it occurs) and n_pieces by the model."""
+
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _slices(batches):
+            _, word, n, words = pre_token_frequencies(b["text"])
+            yield pa.record_batch([words, pa.array(np.bincount(word, n, len(words)).astype(np.int64))], ["token", "total"])
+
+    def with_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            pieces = piece_model(model_path).encode(b["token"].to_pylist(), num_threads=1) if len(b) else []
+            yield b.append_column("n_pieces", pa.array(map(len, pieces), pa.int64()))
+
+    totals = texts.select("text").mapInArrow(local, "token string, total long").groupBy("token").agg(F.sum("total").alias("total"))
+    return totals.mapInArrow(with_pieces, "token string, total long, n_pieces long")
 
 
 def count_tokens(docs: DataFrame, model_path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Tokens in every whole text, without making their ids.
 
-    Each task counts the pieces of a distinct pre-token once, joins the
-    counts to the pre-token frequencies of each document, and adds them up.
+    The model sees each distinct pre-token of all texts once.  Its piece
+    counts are joined to the pre-token frequencies of each document and added
+    up.  Frequent pre-tokens are joined where the documents are, so that only
+    rare ones move and none of them is a hot key.
+
     Returns ``key``, n_bytes (UTF-8) and n_tokens for every row; a null text
     counts as empty and has none of either.  Repeated rows stay repeated, and
     other columns of ``docs`` are ignored.
     """
+    spark = docs.sparkSession
+    run = new_run_dir(spark, "token-counts")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = piece_counts(model_path)
-        for b in batches:
-            n = pa.array(counts(b["text"].to_pylist()), pa.int64())
-            yield pa.record_batch([b["key"], b["n_bytes"], n], ["key", "n_bytes", "n_tokens"])
+    vocabulary = materialize(piece_vocabulary(rows, model_path), f"{run}/vocabulary")
+    least = SENT_SHARE * (vocabulary.agg(F.sum("total")).first()[0] or 0)
+    frequent = F.col("total") >= least * F.greatest(F.lit(1.0), F.octet_length("token") / SENT_BYTES)
+    sent = spark.sparkContext.broadcast(vocabulary.filter(frequent).select("token", "n_pieces").toArrow().combine_chunks())
+
+    def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sent.value["token"].combine_chunks()
+        # The last place, -1, is for pre-tokens that were not sent.
+        pieces = np.append(sent.value["n_pieces"].to_numpy(), 0)
+        for b in _slices(batches):
+            row, word, n, words = pre_token_frequencies(b["text"])
+            at = pc.index_in(words, value_set=known).fill_null(-1).to_numpy()[word]
+            sums = np.bincount(row, n * pieces[at], len(b)).astype(np.int64)
+            rare = at < 0
+            ends = np.searchsorted(row[rare], np.arange(len(b) + 1)).astype(np.int32)
+            others = pa.StructArray.from_arrays([words.take(pa.array(word[rare])), pa.array(n[rare], pa.int64())], ["token", "n"])
+            yield pa.record_batch([b["key"], b["n_bytes"], pa.array(sums), pa.ListArray.from_arrays(pa.array(ends), others)], ["key", "n_bytes", "n_frequent", "rare"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    counted = rows.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInArrow(count, f"key {kind}, n_bytes long, n_tokens long")
-    return counted.withColumnRenamed("key", key)
+    sized = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    found = sized.mapInArrow(add_frequent, f"key {kind}, n_bytes long, n_frequent long, rare array<struct<token string, n long>>")
+    # Written once, so that each row keeps the number it gets here.
+    found = materialize(found.withColumn("row", F.monotonically_increasing_id()), f"{run}/documents")
+    rare = found.select("row", F.inline("rare")).join(vocabulary.filter(~frequent).select("token", "n_pieces"), "token")
+    rare = rare.groupBy("row").agg(F.sum(F.col("n") * F.col("n_pieces")).alias("n_rare"))
+    counted = found.select("row", "key", "n_bytes", "n_frequent").join(rare, "row", "left")
+    return counted.select(F.col("key").alias(key), "n_bytes", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_tokens"))
