@@ -134,8 +134,8 @@ def piece_model(path: str):
     return SentencePieceProcessor(model_file=path)
 
 
-def pre_token_frequencies(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """How often each text has each of its pre-tokens: the text's place, the pre-token's place in the last result, the frequency.
+def pre_tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All pre-tokens of some texts: for each its text's place and its own place in the last result, the distinct ones.
 
     Pre-tokens are what a sentence-piece model whose pieces hold spaces only
     at their start encodes on its own: runs of spaces with the characters that
@@ -150,8 +150,7 @@ def pre_token_frequencies(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
     is_run = runs.to_numpy(zero_copy_only=False)
     row = np.concatenate([np.repeat(np.flatnonzero(at), pc.list_value_length(x).to_numpy()) for at, x in ((~is_run, plain), (is_run, others))])
     words = pa.concat_arrays([plain.flatten(), others.flatten()]).dictionary_encode()
-    pairs, n = np.unique(row * len(words.dictionary) + words.indices.to_numpy(), return_counts=True)
-    return *np.divmod(pairs, max(1, len(words.dictionary))), n, words.dictionary
+    return row, words.indices.to_numpy(), words.dictionary
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 4096) -> Iterator[pa.RecordBatch]:
@@ -163,8 +162,8 @@ def piece_vocabulary(texts: DataFrame, model_path: str) -> DataFrame:
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _slices(batches):
-            _, word, n, words = pre_token_frequencies(b["text"])
-            yield pa.record_batch([words, pa.array(np.bincount(word, n, len(words)).astype(np.int64))], ["token", "total"])
+            _, word, words = pre_tokens(b["text"])
+            yield pa.record_batch([words, pa.array(np.bincount(word, minlength=len(words)))], ["token", "total"])
 
     def with_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -200,7 +199,9 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", key: str
         # The last place, -1, is for pre-tokens that were not sent.
         pieces = np.append(sent.value["n_pieces"].to_numpy(), 0)
         for b in _slices(batches):
-            row, word, n, words = pre_token_frequencies(b["text"])
+            row, word, words = pre_tokens(b["text"])
+            pairs, n = np.unique(row * len(words) + word, return_counts=True)
+            row, word = np.divmod(pairs, len(words))
             at = pc.index_in(words, value_set=known).fill_null(-1).to_numpy()[word]
             sums = np.bincount(row, n * pieces[at], len(b)).astype(np.int64)
             rare = at < 0
