@@ -42,11 +42,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting its lineage.
 
     Used where a later step reads a result several times or where an
-    executor loss must not recompute a long plan.
+    executor loss must not recompute a long plan.  Large tables of text take
+    less disk with ``compression`` "zstd", for a little more time.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
