@@ -189,7 +189,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", key: str
     spark = docs.sparkSession
     run = new_run_dir(spark, "token-counts")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    vocabulary = materialize(piece_vocabulary(rows, model_path), f"{run}/vocabulary")
+    vocabulary = materialize(piece_vocabulary(rows, model_path), f"{run}/vocabulary", "zstd")
     least = SENT_SHARE * (vocabulary.agg(F.sum("total")).first()[0] or 0)
     frequent = F.col("total") >= least * F.greatest(F.lit(1.0), F.octet_length("token") / SENT_BYTES)
     sent = spark.sparkContext.broadcast(vocabulary.filter(frequent).select("token", "n_pieces").toArrow().combine_chunks())
@@ -213,7 +213,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", key: str
     sized = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
     found = sized.mapInArrow(add_frequent, f"key {kind}, n_bytes long, n_frequent long, rare array<struct<token string, n long>>")
     # Written once, so that each row keeps the number it gets here.
-    found = materialize(found.withColumn("row", F.monotonically_increasing_id()), f"{run}/documents")
+    found = materialize(found.withColumn("row", F.monotonically_increasing_id()), f"{run}/documents", "zstd")
     rare = found.select("row", F.inline("rare")).join(vocabulary.filter(~frequent).select("token", "n_pieces"), "token")
     rare = rare.groupBy("row").agg(F.sum(F.col("n") * F.col("n_pieces")).alias("n_rare"))
     counted = found.select("row", "key", "n_bytes", "n_frequent").join(rare, "row", "left")
