@@ -104,6 +104,25 @@ def test_edited_texts_stay_nearer_than_other_texts(spark):
     assert nearer >= 0.95 * (len(rows) - 1)
 
 
+def test_large_groups_of_copies_keep_their_marks(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(3000)]
+    made_up = lambda: " ".join(rng.choice(vocabulary) for _ in range(200))
+    copied = made_up()
+    docs = [(i, copied if i % 3 else made_up()) for i in range(240)]
+    rows = text_fingerprints.edited_likeness(spark.createDataFrame(docs, "doc_id long, text string"), 0.01, 0.3).collect()
+    assert len(rows) == len(docs)
+    assert all(r["near_edited"] > 0 and not r["fingerprint"].startswith("x") for r in rows)
+
+
+def test_texts_without_terms_in_the_band_get_marks_from_those_nearest_to_it(spark):
+    common = [f"common{i}" for i in range(40)]
+    docs = [(i, " ".join([*common, f"rare{i}"])) for i in range(200)]
+    rows = text_fingerprints.edited_likeness(spark.createDataFrame(docs, "doc_id long, text string"), 0.01, 0.1).collect()
+    assert len(rows) == len(docs)
+    assert all(r["near_edited"] > 0 and r["near_next"] > 0 for r in rows)
+
+
 def test_fingerprints_of_odd_rows(odd_docs, odd_rows, no_docs):
     rows = text_fingerprints.edited_likeness(odd_docs).collect()
     assert sorted(r["doc_id"] for r in rows) == sorted({r[0] for r in odd_rows})

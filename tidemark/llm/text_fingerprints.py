@@ -14,6 +14,8 @@ SUBSETS = 16
 DENSITIES = (16, 64, 256, 1024)
 #: A larger lexicon is joined by shuffling instead of sent to every executor.
 SENT_TERMS = 5_000_000
+#: So many terms stand for a text that has none in the band.
+NEAREST = 64
 
 
 def terms(text: str) -> Column:
@@ -23,26 +25,43 @@ def terms(text: str) -> Column:
 
 
 def lexicon(texts: DataFrame, least: float = 0.001, most: float = 0.05) -> DataFrame:
-    """Terms whose document frequency lies between the shares ``least`` and ``most`` of all ``texts`` (text).
-
-    This is a band of inverse document frequency.  Its lower end bounds the
-    lexicon whatever the number of documents: there are at most 1 / ``least``
-    times as many terms in it as a document has on average.
+    """Terms and how far ``away`` their document frequency lies from the band between the shares ``least`` and ``most``.
+
+    Copies say nothing about how common a term is, so only distinct ``texts``
+    (text) count.  ``away`` is 0 inside the band, which is one of inverse
+    document frequency, and else the factor to its nearer end.  The lower end
+    bounds the band whatever the number of documents: there are at most
+    1 / ``least`` times as many terms in it as a document has on average.
+    Terms below it that only one text has are left out.
     """
-    rows = texts.count()
-    found = texts.select(F.explode(terms("text")).alias("term")).groupBy("term").count()
-    return found.filter((F.col("count") >= least * rows) & (F.col("count") <= max(1.0, most * rows))).select("term")
+    rows = texts.select(F.xxhash64("text")).distinct().count()
+    low, high = F.lit(least * rows), F.lit(max(1.0, most * rows))
+    found = texts.select("text").distinct().select(F.explode(terms("text")).alias("term")).groupBy("term").count()
+    away = F.when(F.col("count") < low, low / F.col("count")).when(F.col("count") > high, F.col("count") / high).otherwise(0.0)
+    return found.withColumn("away", away).filter("away = 0 or count > 1").select("term", "away")
+
+
+def band_terms(texts: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and term for all terms of ``texts`` (keys, text) in the band of the lexicon ``known``."""
+    band = known.filter("away = 0").select("term")
+    sent = F.broadcast(band) if band.count() <= SENT_TERMS else band
+    return texts.select(*keys, F.explode(terms("text")).alias("term")).join(sent, "term")
+
 
+def nearest_terms(texts: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and term for the terms of each text that lie nearest to the band, ``NEAREST`` at most; those of one text only come last."""
+    found = texts.select(*keys, F.explode(terms("text")).alias("term")).join(known, "term", "left")
+    by_distance = F.sort_array(F.collect_list(F.struct(F.coalesce("away", F.lit(float("inf"))).alias("away"), "term")))
+    return found.groupBy(*keys).agg(F.slice(by_distance, 1, NEAREST)["term"].alias("terms")).select(*keys, F.explode("terms").alias("term"))
 
-def fingerprints(texts: DataFrame, band: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and marks of every row of ``texts`` (keys, text) that has a term in the lexicon ``band``.
+
+def fingerprints(found: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and marks of every text that has terms in ``found`` (keys, term).
 
     A term belongs to at most one of the subsets of each density.  A mark is
     the number of a subset and a 16-bit hash of the text's sorted distinct
     terms in it.  Subsets of which the text has no term leave no mark.
     """
-    sent = F.broadcast(band) if band.count() <= SENT_TERMS else band
-    found = texts.select(*keys, F.explode(terms("text")).alias("term")).join(sent, "term")
     subset = [F.pmod(F.xxhash64(F.lit(i), "term"), F.lit(d)) + i * SUBSETS for i, d in enumerate(DENSITIES)]
     subsets = F.filter(F.array(*[F.when(s < (i + 1) * SUBSETS, s) for i, s in enumerate(subset)]), lambda s: s.isNotNull())
     in_subsets = found.select(*keys, "term", F.explode(subsets).alias("subset"))
@@ -51,8 +70,13 @@ def fingerprints(texts: DataFrame, band: DataFrame, keys: list[str]) -> DataFram
     return hashed.groupBy(*keys).agg(F.sort_array(F.collect_list(mark)).alias("marks"))
 
 
+def of_versions(marks: DataFrame) -> DataFrame:
+    """One row per doc_id, with marks and edited_marks, from ``marks`` (doc_id, is_edited, marks)."""
+    return marks.groupBy("doc_id").agg(*[F.max(F.when(F.col("is_edited") == e, F.col("marks"))).alias(c) for c, e in (("marks", False), ("edited_marks", True))])
+
+
 def as_string(marks: str, text_hash: str) -> Column:
-    """The fingerprint in hex digits, six for each mark; a text without terms in the band is known by its own hash alone."""
+    """The fingerprint in hex digits, six for each mark; a text without terms is known by its own hash alone."""
     digits = F.array_join(F.transform(marks, lambda m: F.lpad(F.hex(m), 6, "0")), "")
     return F.lower(F.when(F.size(marks) > 0, digits).otherwise(F.concat(F.lit("x"), F.hex(text_hash))))
 
@@ -97,7 +121,7 @@ def edited_likeness(docs: DataFrame, least: float = 0.001, most: float = 0.05) -
     """
     run = new_run_dir(docs.sparkSession, "text-fingerprints")
     texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    band = materialize(lexicon(texts, least, most), f"{run}/lexicon")
+    known = materialize(lexicon(texts, least, most), f"{run}/lexicon")
     lengths = texts.groupBy("doc_id").agg(F.max(F.char_length("text")).alias("n"))
     order = materialize(followers(lengths), f"{run}/order")
 
@@ -108,11 +132,17 @@ def edited_likeness(docs: DataFrame, least: float = 0.001, most: float = 0.05) -
     edited = F.concat(F.left("text", n - F.floor(n / 4).cast("int")), F.col("head"))
     both = one_each.join(heads, "doc_id").select("doc_id", "text", edited.alias("edited"))
     versions = F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))
-    marks = fingerprints(both.select("doc_id", F.inline(versions)), band, ["doc_id", "is_edited"])
-    marks = marks.groupBy("doc_id").agg(*[F.max(F.when(F.col("is_edited") == e, F.col("marks"))).alias(c) for c, e in (("marks", False), ("edited_marks", True))])
-    facts = both.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.xxhash64("text").alias("hash"), F.xxhash64("edited").alias("edited_hash"))
+    keys = ["doc_id", "is_edited"]
+    marks = of_versions(fingerprints(band_terms(both.select("doc_id", F.inline(versions)), known, keys), keys))
+    facts = both.select("doc_id", "text", "edited", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.xxhash64("text").alias("hash"), F.xxhash64("edited").alias("edited_hash"))
+    # Texts without a term in the band are kept for a second look.
+    found = facts.join(marks, "doc_id", "left").withColumns({"text": F.when(F.col("marks").isNull(), F.col("text")), "edited": F.when(F.col("edited_marks").isNull(), F.col("edited"))})
+    found = materialize(found, f"{run}/in-band")
+    bare = found.filter("text is not null or edited is not null").select("doc_id", F.inline(versions)).filter("text is not null")
+    others = materialize(of_versions(fingerprints(nearest_terms(bare, known, keys), keys)), f"{run}/near-band")
     none = F.array().cast("array<int>")
-    found = facts.join(marks, "doc_id", "left").withColumns({c: F.coalesce(c, none) for c in ("marks", "edited_marks")})
+    either = [F.coalesce(found[c], others[c], none).alias(c) for c in ("marks", "edited_marks")]
+    found = found.join(others, "doc_id", "left").select("doc_id", "n_chars", "edited_sha256", "hash", "edited_hash", *either)
     found = materialize(found, f"{run}/fingerprints")
 
     following = found.select(F.col("doc_id").alias("next_id"), F.col("marks").alias("next_marks"), F.col("hash").alias("next_hash"))
