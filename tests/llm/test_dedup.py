@@ -73,6 +73,17 @@ def test_simhash_groups(odd_docs, odd_rows, no_docs):
     assert simhash_groups(no_docs).count() == 0
 
 
+def test_near_duplicates_with_shared_and_missing_ids(spark):
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.random()) for _ in range(40)) for _ in range(30)]
+    ids = [None] * 10 + [7] * 10 + list(range(10, 20))
+    docs = [*zip(ids, texts), (3, texts[0]), (None, texts[1]), (7, texts[29]), (None, texts[28])]
+    kept = drop_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    expected = dict(zip(texts, ids)) | {texts[0]: 3, texts[29]: 7}
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    assert {r["text"]: r["doc_id"] for r in kept} == expected
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 4, 7])
 def test_near_links_connect_all_that_are_near(spark, max_bits):
     rng = random.Random(max_bits)

@@ -168,8 +168,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
     """Keep one row of every group of near duplicates: the one with the smallest doc_id.
 
     Texts without words say nothing about being copies; they are one group too.
-    Of rows that repeat a doc_id, one stays.
+    Only the texts decide what is a copy: rows that share a doc_id or have
+    none are told apart by a number of their own.
     """
-    kept = simhash_groups(docs, words, max_bits).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    one_each = docs.dropDuplicates(["doc_id"])
-    return one_each.join(kept, one_each["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    run = new_run_dir(docs.sparkSession, "near-duplicates")
+    rows = docs.select(F.struct("*").alias("record"), F.monotonically_increasing_id().alias("row"))
+    rows = materialize(rows, f"{run}/rows", "zstd")
+    # A row without a doc_id comes after all that have one.
+    name = F.struct(F.col("record.doc_id").isNull().alias("unnamed"), F.col("record.doc_id").alias("doc_id"), "row")
+    groups = simhash_groups(rows.select(name.alias("doc_id"), "record.text"), words, max_bits)
+    kept = groups.filter("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("record.*")
