@@ -14,8 +14,14 @@ from tidemark.sources.tables import materialize, new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language cannot be told, since their text is null or has no letter."""
-    found = langid.identify(docs, langid.train(docs, F.lit(True)))
+    """Drop documents whose language cannot be told, since their text is null or has no letter.
+
+    The same documents go where no label tells the languages apart.
+    """
+    classifier = langid.train(docs, F.lit(True))
+    if not classifier.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = langid.identify(docs, classifier)
     return found.filter(F.col("lang_pred") != langid.UNKNOWN).select("record.*")
 
 

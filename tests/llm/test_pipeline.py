@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,3 +16,10 @@ def test_stages(spark, odd_docs, odd_rows):
         docs = kept
     assert 0 < docs.select("text").distinct().count() < len(odd_rows)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= docs.count()
+
+
+def test_documents_without_language_labels_stay(spark, odd_docs, odd_rows):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == odd_docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted(r[1] for r in odd_rows if any(c.isalpha() for c in r[1] or ""))
