@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, langid, line_dedup, mixing, packing, sharding, simhash, text_fingerprints, tokens, warc
+from tidemark.llm import exact_dedup, importance, langid, line_dedup, merkle, mixing, packing, quality, sharding, simhash, text_fingerprints, tokens, warc
 from tidemark.sources.tables import new_run_dir, read_table
 
 
+def id_checksum() -> Column:
+    """A checksum of doc_id that deals documents into parts of a known share; a row without one counts as 1."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(1))
+
+
 def held_out() -> Column:
-    """Whether a document is held out from learning; a checksum of the ids picks a quarter of them."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    """Whether a document is held out from learning languages; a quarter of them are."""
+    return id_checksum() % 4 == 2
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -88,3 +93,27 @@ def archive_digests(archives: DataFrame) -> DataFrame:
     records = warc.convert(spark, archives, new_run_dir(spark, "warc") + "/warc", page_id).withColumn("page_id", page_id)
     first = records.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"))
     return records.join(first, "refers_to", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("first_page").alias("refers_to"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score the quality of every document, with a model that learns from four fifths of the labelled ones."""
+    docs, held = read_table(spark, root, "documents"), id_checksum() % 5 == 0
+    labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score(docs, quality.train(docs, labels, ~held)).select("record.doc_id", "score")
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Prove every document against one hash of them all, and check half of them as copies that lost their line breaks."""
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    without_breaks = F.when(id_checksum() % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaf, shown = (merkle.leaf_digest(*columns, text) for text in (F.col("text"), without_breaks))
+    proved = merkle.manifest(read_table(spark, root, "documents").select("source", "doc_id", leaf.alias("leaf"), shown.alias("shown")))
+    siblings = F.translate("proof", "* ", "")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", verified)
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Draw 5 % of the documents, those whose words are distributed like the benchmark's more likely."""
+    return importance.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
