@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import small_batches
 from tidemark.llm.ordering import numbered
 from tidemark.sources.tables import materialize, new_run_dir
 
@@ -31,6 +32,32 @@ def word_splitter():
     return pre_tokenizers.Split(Regex(WORD), "removed", invert=True)
 
 
+#: Windows of up to so many bytes are checksummed all at once.
+SHORT = 255
+
+
+@functools.cache
+def byte_shifts() -> np.ndarray:
+    """What 0 to ``SHORT`` more bytes do to the four bytes of the CRC-32 of what comes before them."""
+    flip = 0xFFFFFFFF
+    one = np.array([zlib.crc32(b"\0", i ^ flip) ^ flip for i in range(256)], np.uint32)
+    shifts = [np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, np.uint32)[:, None]]
+    for _ in range(SHORT):
+        shifts.append(shifts[-1] >> np.uint32(8) ^ one[shifts[-1] & np.uint32(255)])
+    return np.concatenate(shifts).ravel()
+
+
+def checksums(text: bytes, before: np.ndarray, until: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """CRC-32 of the windows ``starts`` to ``ends`` of a text, from those of all that lies ``before`` and ``until`` them."""
+    sizes = ends - starts
+    at, found = np.minimum(sizes, SHORT) * 1024, until.copy()
+    for k in range(4):
+        found ^= byte_shifts()[at + 256 * k + (before >> np.uint32(8 * k) & np.uint32(255))]
+    for i in np.flatnonzero(sizes > SHORT).tolist():
+        found[i] = zlib.crc32(text[starts[i] : ends[i]])
+    return found
+
+
 def feature_buckets(text: str) -> tuple[int, np.ndarray]:
     """Number of words, and the bucket of every run of one to ``LONGEST`` consecutive words.
 
@@ -39,21 +66,28 @@ def feature_buckets(text: str) -> tuple[int, np.ndarray]:
     a window's bucket is its CRC-32 modulo ``BUCKETS``.  Long texts are read in
     stretches, each with the last words of the one before.
     """
-    split, n_words, found, before = word_splitter().pre_tokenize_str, 0, [], []
+    split, crc, n_words, found, last_words = word_splitter().pre_tokenize_str, zlib.crc32, 0, [], []
     for stretch in STRETCH.findall(text.encode().lower().decode()):
-        new = [word.encode() for word, _ in split(stretch)]
-        words = before + new
+        new = [word for word, _ in split(stretch)]
         if not new:
             continue
-        joined, sizes = b" ".join(words), np.fromiter(map(len, words), np.int64, len(words))
-        ends = np.cumsum(sizes + 1) - 1
-        starts, ends = (ends - sizes).tolist(), ends.tolist()
+        words = last_words + new
+        joined = " ".join(words).encode()
+        ends = np.append(np.flatnonzero(np.frombuffer(joined, np.uint8) == 32), len(joined))
+        starts = np.append(0, ends[:-1] + 1)
+        before, until, so_far = [], [], 0
+        for word in joined.split(b" "):
+            before.append(so_far)
+            so_far = crc(word, so_far)
+            until.append(so_far)
+            so_far = crc(b" ", so_far)
+        before, until = np.array(before, np.uint32), np.array(until, np.uint32)
         for length in range(1, LONGEST + 1):
-            last = max(len(before), length - 1)
-            pairs = zip(starts[last - length + 1 :], ends[last:])
-            found.append(np.fromiter((zlib.crc32(joined[a:b]) % BUCKETS for a, b in pairs), np.uint16))
+            last = max(len(last_words), length - 1)
+            first = slice(last - length + 1, len(words) - length + 1)
+            found.append((checksums(joined, before[first], until[last:], starts[first], ends[last:]) % BUCKETS).astype(np.uint16))
         n_words += len(new)
-        before = words[1 - LONGEST :]
+        last_words = words[1 - LONGEST :]
     return n_words, np.concatenate(found) if found else np.zeros(0, np.uint16)
 
 
@@ -61,11 +95,10 @@ def features(texts: DataFrame, *keys: str) -> DataFrame:
     """``keys``, n_words and buckets (unsigned 16-bit integers) of every row of ``texts`` (keys, text); a null text has no words."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for b in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
-                rows = [feature_buckets(t.as_py() or "") for t in b["text"]]
-                made = [pa.array([n for n, _ in rows], pa.int64()), pa.array([x.tobytes() for _, x in rows], pa.binary())]
-                yield pa.record_batch([*(b[k] for k in keys), *made], [*keys, "n_words", "buckets"])
+        for b in batches:
+            rows = [feature_buckets(t.as_py() or "") for t in b["text"]]
+            made = [pa.array([n for n, _ in rows], pa.int64()), pa.array([x.tobytes() for _, x in rows], pa.binary())]
+            yield pa.record_batch([*(b[k] for k in keys), *made], [*keys, "n_words", "buckets"])
 
     kinds = "".join(f"`{k}` {texts.schema[k].dataType.simpleString()}, " for k in keys)
     return texts.select(*keys, "text").mapInArrow(of, f"{kinds}n_words long, buckets binary")
@@ -115,9 +148,11 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     rank.  A null text has no features; repeated rows take a rank each; other
     columns are ignored.
     """
-    run = new_run_dir(docs.sparkSession, "importance")
-    found = materialize(features(docs, "doc_id"), f"{run}/features", "zstd")
-    gains = bucket_gains(histogram(found), histogram(features(target)))
+    spark = docs.sparkSession
+    run = new_run_dir(spark, "importance")
+    with small_batches(spark):
+        found = materialize(features(docs, "doc_id"), f"{run}/features")
+        gains = bucket_gains(histogram(found), histogram(features(target)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -128,6 +163,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     kind = docs.schema["doc_id"].dataType.simpleString()
     weighed = found.mapInArrow(weigh, f"doc_id {kind}, n_words long, n_features long, weight long")
     scored = weighed.withColumn("score", F.col("weight") + chance("doc_id", seed)).withColumn("drawable", F.col("n_words") >= least_words)
-    ordered = numbered(scored.drop("n_words"), f"{run}/order", F.col("drawable").desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_first())
-    drawn = percent * found.filter(F.col("n_words") >= least_words).count() // 100
+    with small_batches(spark):
+        scored = materialize(scored.drop("n_words"), f"{run}/scores")
+    ordered = numbered(scored, f"{run}/order", F.col("drawable").desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_first())
+    drawn = percent * scored.filter("drawable").count() // 100
     return ordered.select("doc_id", "n_features", "weight", "score", F.when(F.col("number") < drawn, F.col("number") + 1).alias("rank"))

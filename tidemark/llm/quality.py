@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import small_batches
+
 BUCKETS = 1 << 18
 #: Lengths of character sequences, in bytes; they lie within a word and the spaces around it.
 GRAMS = (3, 4, 5)
@@ -82,7 +84,7 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(shares @ self.gains[buckets], -50, 50))))
 
 
-def train(docs: DataFrame, labels: DataFrame, learnable: Column, rows: int = 6000, seed: int = 3) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, learnable: Column, rows: int = 3000, seed: int = 3) -> QualityModel:
     """Fit a model on a bounded sample of about ``rows`` labelled documents, drawn by a hash of doc_id.
 
     ``labels`` has doc_id and label (0 or 1); those for which ``learnable``
@@ -94,17 +96,18 @@ def train(docs: DataFrame, labels: DataFrame, learnable: Column, rows: int = 600
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = known.filter(draw < rows / max(rows, total)).orderBy("doc_id", "label").limit(2 * rows)
 
-    @F.arrow_udf("buckets array<int>, shares array<float>")
+    @F.arrow_udf("binary")
     def featured(text: pa.Array) -> pa.Array:
-        found = [features(t.as_py() or "") for t in text]
-        columns = [pa.array([f[i] for f in found], pa.list_(t)) for i, t in ((0, pa.int32()), (1, pa.float32()))]
-        return pa.StructArray.from_arrays(columns, ["buckets", "shares"])
-
-    # At most twice ``rows`` labels.
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").limit(2 * rows)
-    got = chosen.select("doc_id", "label", featured("text").alias("f")).select("doc_id", "label", "f.*").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    pairs = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(got["buckets"], got["shares"])]
-    return QualityModel(pairs, got["label"].to_numpy())
+        return pa.array([b"".join(x.tobytes() for x in features(t.as_py() or "")) for t in text], pa.binary())
+
+    # At most twice ``rows`` labels, and one text for each.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", featured("text").alias("features"))
+    with small_batches(docs.sparkSession):
+        got = chosen.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow()
+    order = np.lexsort([got["label"].to_numpy(), got["doc_id"].to_numpy()])
+    # Buckets and shares take four bytes each.
+    pairs = [np.split(np.frombuffer(got["features"][i].as_buffer(), np.int32), 2) for i in order.tolist()]
+    return QualityModel([(buckets, shares.view(np.float32)) for buckets, shares in pairs], got["label"].to_numpy()[order])
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
