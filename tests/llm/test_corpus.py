@@ -115,11 +115,24 @@ def test_large_groups_of_copies_keep_their_marks(spark):
     assert all(r["near_edited"] > 0 and not r["fingerprint"].startswith("x") for r in rows)
 
 
-def test_texts_without_terms_in_the_band_get_marks_from_those_nearest_to_it(spark):
-    common = [f"common{i}" for i in range(40)]
+def test_near_copies_that_make_up_half_of_a_table_stay_near_their_edits(spark):
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(3000)]
+    made_up = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    copied = made_up(200)
+    docs = [(i, " ".join([*copied[: 100 + i % 3], f"odd{i}", *copied[100 + i % 3 :]] if i % 2 else made_up(200))) for i in range(300)]
+    rows = {r["doc_id"]: r for r in text_fingerprints.edited_likeness(spark.createDataFrame(docs, "doc_id long, text string"), 0.01, 0.3).collect()}
+    near = [r for i, r in rows.items() if i % 2]
+    assert sum(r["near_edited"] > r["near_next"] for r in near) >= 0.95 * len(near)
+
+
+def test_texts_without_terms_in_the_band_are_known_by_all_their_terms(spark):
+    common = [f"common{i}" for i in range(200)]
     docs = [(i, " ".join([*common, f"rare{i}"])) for i in range(200)]
     rows = text_fingerprints.edited_likeness(spark.createDataFrame(docs, "doc_id long, text string"), 0.01, 0.1).collect()
     assert len(rows) == len(docs)
+    # Marks are short, so two of them may be equal by chance.
+    assert len({r["fingerprint"] for r in rows}) >= len(docs) - 2
     assert all(r["near_edited"] > 0 and r["near_next"] > 0 for r in rows)
 
 
@@ -180,7 +193,7 @@ def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     return b"".join(f"{url} 1.2.3.4 19990131235958 text/html{more} {len(body)}\n".encode() + body + b"\n" for url, body in records)
 
 
-def test_archives_become_warc_files(spark):
+def test_archives_become_warc_files(spark, tmp_path):
     first = arc(1, [("http://a/b c", HTTP % 9 + LONG), ("http://a/", HTTP % 4 + SHORT), ("dns:a", LONG)])
     second = gzip.compress(arc(2, [("http://b/", HTTP % 3 + LONG), ("http://c/", HTTP % 5 + SHORT), ("http://d/", HTTP % 6), ("http://e/", HTTP % 7 + "é\r\n\r\nWARC/1.1\r\n".encode())]))
     files = spark.createDataFrame([("one.arc", first), ("two.arc.gz", second), ("none.arc", arc(1, []))], "path string, content binary")
@@ -200,6 +213,8 @@ def test_archives_become_warc_files(spark):
     assert again["refers_to"] == rows["http://b/"]["record_id"]
     assert (again["payload_bytes"], again["payload_digest"]) == (len(LONG), hashlib.sha256(LONG).hexdigest())
     assert {r["date"] for r in rows.values()} == {"1999-01-31T23:59:58Z"}
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <x>\r\nWARC-Date: 2001-01-01T00:00:00Z\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"))
+    assert [bytes(r["payload"]) for r in warc.read_warc(spark, str(tmp_path)).collect()] == [b"ok"]
     written = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".gz")]
     whole = b"".join(gzip.open(f).read() for f in written)
     assert whole.count(b"WARC/1.1\r\nWARC-Type") == 7 and whole.endswith(b"\r\n\r\n")

@@ -33,6 +33,12 @@ def test_ids_are_those_of_the_tokenizer(byte_level, text):
     assert np.frombuffer(ids, "<u4").tolist() == byte_level.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_very_long_white_space(byte_level):
+    for text in (" " * 2_000_000, "a" + "\n" * 300_000 + " b  c"):
+        (ids,) = byte_level([text])
+        assert np.frombuffer(ids, "<u4").tolist() == byte_level.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=6, deadline=None)
 @given(st.lists(TEXTS, min_size=200, max_size=400))
 def test_counts_are_those_of_the_model(spark, pieces, texts):

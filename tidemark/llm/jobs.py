@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import exact_dedup, importance, langid, line_dedup, merkle, mixing, packing, quality, sharding, simhash, text_fingerprints, tokens, warc
-from tidemark.sources.tables import new_run_dir, read_table
+from tidemark.sources.tables import materialize, new_run_dir, read_table
 
 
 def id_checksum() -> Column:
@@ -86,11 +86,14 @@ def archive_digests(archives: DataFrame) -> DataFrame:
     """Convert ARC files of pages to WARC, and tell from these how each page was stored.
 
     ``archives`` has path and content.  The pages' numbers stand in the HTTP
-    header X-Page-Id.
+    header X-Page-Id; a page without one comes after all others.
     """
     spark = archives.sparkSession
-    page_id = F.regexp_extract("head", r"(?i)\r\nX-Page-Id: (-?\d+)", 1).cast("long")
-    records = warc.convert(spark, archives, new_run_dir(spark, "warc") + "/warc", page_id).withColumn("page_id", page_id)
+    page_id = F.regexp_extract("head", r"(?i)\r\nX-Page-Id: (-?\d+)", 1).try_cast("long")
+    run = new_run_dir(spark, "warc")
+    records = warc.convert(spark, archives, f"{run}/warc", F.coalesce(page_id, F.lit((1 << 63) - 1)))
+    records = records.select("record_id", "record_type", "refers_to", "payload_bytes", "payload_digest", page_id.alias("page_id"))
+    records = materialize(records, f"{run}/records")
     first = records.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"))
     return records.join(first, "refers_to", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("first_page").alias("refers_to"))
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import small_batches
+
 UNKNOWN = "und"
 #: Families of closely related languages by ISO 639-1 code; languages that are not listed form one more family.
 FAMILIES = {
@@ -35,6 +37,15 @@ def _grams(text: bytes) -> np.ndarray:
     return ((b[:-2] * 65599 + b[1:-1]) * 65599 + b[2:]) * np.uint32(2654435761) >> np.uint32(16)
 
 
+def gram_counts(text: str, step: int = 1 << 20) -> np.ndarray:
+    """Two rows of 32-bit integers: the buckets of a whole text's sequences of three bytes, and how often each occurs."""
+    body, counts = _bytes(text), np.zeros(BUCKETS, np.int64)
+    for k in range(0, len(body) - 2, step):
+        counts += np.bincount(_grams(body[k : k + step + 2]), minlength=BUCKETS)
+    at = np.flatnonzero(counts)
+    return np.array([at, np.minimum(counts[at], 2**31 - 1)], np.int32)
+
+
 def linear_svm(rows: list[tuple[np.ndarray, np.ndarray]], sides: np.ndarray, epochs: int = 12, penalty: float = 1e-4, seed: int = 5) -> np.ndarray:
     """Weights of a linear support vector machine, by stochastic subgradient steps; ``rows`` are sparse unit vectors."""
     weights, scale, total, step = np.zeros(BUCKETS), 1.0, np.zeros(BUCKETS), 0
@@ -55,17 +66,15 @@ def linear_svm(rows: list[tuple[np.ndarray, np.ndarray]], sides: np.ndarray, epo
 class Classifier:
     """A family decision, then one-versus-one votes within the family; both by linear support vector machines."""
 
-    def __init__(self, samples: list[tuple[str, str]]):
-        """``samples``: text and language."""
+    def __init__(self, samples: list[tuple[np.ndarray, str]]):
+        """``samples``: the counts of a text (see ``gram_counts``) and its language."""
         self.languages = sorted({lang for _, lang in samples})
         family = [FAMILY.get(x, "") for x in self.languages]
         self.groups = [[i for i, f in enumerate(family) if f == name] for name in sorted(set(family))]
         rows, known = [], []
-        for text, lang in samples:
-            body = _bytes(text)
-            if len(body) > 2:
-                at, n = np.unique(_grams(body), return_counts=True)
-                rows.append((at, n / np.sqrt((n * n).sum())))
+        for (at, n), lang in samples:
+            if len(at):
+                rows.append((at, n / np.linalg.norm(n)))
                 known.append(self.languages.index(lang))
         known = np.array(known, int)
         group_of = np.array([next(g for g, m in enumerate(self.groups) if i in m) for i in range(len(self.languages))], int)
@@ -107,18 +116,27 @@ class Classifier:
         return best, votes[best][2]
 
 
-def train(docs: DataFrame, learnable: Column, per_language: int = 1500, chars: int = 3000) -> Classifier:
-    """Fit a classifier on a bounded sample: about ``per_language`` rows of each language, ``chars`` characters of each text.
+def train(docs: DataFrame, learnable: Column, per_language: int = 600) -> Classifier:
+    """Fit a classifier on a bounded sample: about ``per_language`` rows of each language, each with its whole text.
 
     Only rows for which ``learnable`` holds and whose lang is not null count.
-    The sample is drawn by a hash of the text, so equal tables give equal models.
+    The sample is drawn by a hash of the text, so equal tables give equal
+    models.  Texts are counted where they are; at most ``BUCKETS`` counts of
+    each go to the driver.
     """
     rows = docs.filter(learnable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     draw = F.pmod(F.xxhash64(F.lit(3), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, per_language / n))) for k, n in sizes.items()], F.lit(0.0))
-    sample = rows.withColumn("draw", draw).filter(F.col("draw") < share).select("draw", F.substring("text", 1, chars).alias("text"), "lang")
-    return Classifier([(r["text"], r["lang"]) for r in sample.orderBy("draw").limit(2 * per_language * max(1, len(sizes))).collect()])
+
+    @F.arrow_udf("binary")
+    def counted(text: pa.Array) -> pa.Array:
+        return pa.array([gram_counts(t.as_py()).tobytes() for t in text], pa.binary())
+
+    sample = rows.withColumn("draw", draw).filter(F.col("draw") < share).select("draw", "lang", counted("text").alias("counts"))
+    with small_batches(docs.sparkSession):
+        got = sample.orderBy("draw", "lang").limit(2 * per_language * max(1, len(sizes))).collect()
+    return Classifier([(np.frombuffer(r["counts"], np.int32).reshape(2, -1), r["lang"]) for r in got])
 
 
 def identify(docs: DataFrame, classifier: Classifier) -> DataFrame:

@@ -85,10 +85,12 @@ class ByteLevelIds:
     other characters than white space; longer runs of white space stay whole.
     Words are encoded by a faster library with the file's vocabulary, whose
     ids must rise in the order of its merges.  Words that hold one of the
-    file's special tokens go to the tokenizer itself.
+    file's special tokens, or white space too long for the faster library, go
+    to the tokenizer itself.
     """
 
     RUN = re.compile(r"\s\s")
+    LONG_RUN = re.compile(r"\s{10000}")
     GAP = re.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, path: str):
@@ -105,7 +107,7 @@ class ByteLevelIds:
         self.later = WordStore(lambda words: [self._encode(" " + w) for w in words])
 
     def _encode(self, word: str) -> bytes:
-        if any(s in word for s in self.special):
+        if any(s in word for s in self.special) or self.LONG_RUN.search(word):
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         return array("I", self.encoding.encode_ordinary(word)).tobytes()
 

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import materialize, new_run_dir
+
 #: Fields of a record's header line in each version of the ARC format.
 ARC_FIELDS = {
     1: ("url", "ip", "date", "content_type", "length"),
@@ -104,8 +106,8 @@ def read_arc(files: DataFrame) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all WARC files in a folder."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt*").load(path)
+    """Records of all WARC files in a folder: those that ``write_warc`` made, and others whose names hold .warc."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{txt,warc}*").load(path)
     return _parsed(files, lambda _, content: parse_warc(content), WARC_COLUMNS)
 
 
@@ -153,5 +155,7 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 def convert(spark: SparkSession, archives: DataFrame, path: str, order: Column) -> DataFrame:
     """Convert ARC files to WARC files under ``path`` and return the records read back from them."""
-    write_warc(arc_to_warc(read_arc(archives), order), path)
+    # Written once, since each record is looked at twice.
+    parsed = materialize(read_arc(archives), new_run_dir(spark, "arc-records"), "zstd")
+    write_warc(arc_to_warc(parsed, order), path)
     return read_warc(spark, path)
