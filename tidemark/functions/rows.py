@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import shuffle_after_unions
+
 
 def any_of(conditions: list[Column]) -> Column:
     if not conditions:
@@ -56,6 +58,7 @@ def multiset_difference(before: DataFrame, after: DataFrame, cols: list[str]) ->
     map-side partial count does the matching; repeated rows collapse before
     they move, however many copies one row has.
     """
+    shuffle_after_unions(before.sparkSession)
     tagged = before.select(*cols, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
         after.select(*cols, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
     )

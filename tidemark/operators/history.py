@@ -46,9 +46,11 @@ def apply_version_events(history: DataFrame, events: DataFrame, key: str = KEY)
 
     ``events`` columns: ``key``, ``seq`` (order of a key's events), ``as_of``
     (the step's time), ``kind`` (upsert, delete, open or forced) and ``after``
-    (struct of the record columns; NULL for a delete).
+    (struct of the record columns; NULL for a delete).  Columns that the
+    history has besides its own stay with their versions and are NULL in new ones.
     """
-    history = history.select(*HISTORY)
+    more = [c for c in history.columns if c not in HISTORY]
+    history = history.select(*HISTORY, *more)
     # Only open versions of keys with events can change.  Splitting them off
     # by the event keys (a broadcast join when the events are few) leaves
     # every other version untouched and unshuffled.
@@ -101,8 +103,9 @@ def apply_version_events(history: DataFrame, events: DataFrame, key: str = KEY)
         F.coalesce(F.col("_close.at"), F.col("end_time")).alias("end_time"),
         F.when(F.col("_close").isNotNull(), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
         F.coalesce(F.col("_close.how"), F.col("dml_type")).alias("dml_type"),
+        *more,
     )
-    return resting.unionByName(closed).unionByName(new_rows)
+    return resting.unionByName(closed).unionByName(new_rows, allowMissingColumns=True)
 
 
 def commit_events(log: DataFrame, key: str = KEY) -> DataFrame:
@@ -181,7 +184,8 @@ def repair_versions(history: DataFrame, key: str = KEY) -> DataFrame:
     keyed = history.filter(F.col(key).isNotNull()).select(*HISTORY)
     starts = keyed.select(key, "start_time").distinct()
     following = F.lead("start_time").over(Window.partitionBy(key).orderBy("start_time"))
-    rows = keyed.join(starts.withColumn("next_start", following), on=[key, "start_time"])
+    starts = starts.select(F.col(key).alias("_key"), F.col("start_time").alias("_start"), following.alias("next_start"))
+    rows = keyed.join(starts, (F.col(key) == F.col("_key")) & F.col("start_time").eqNullSafe(F.col("_start")))
     ended, is_open = F.col("next_start").isNotNull(), F.col("is_current")
     end = F.when(F.col("end_time") > F.col("start_time"), F.col("end_time"))
     new = {

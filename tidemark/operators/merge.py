@@ -141,7 +141,7 @@ def scd1_merge(
     insert_values = {c: (lambda s, c=c: s[c]) for c in RECORD}
     insert_values["update_timestamp"] = lambda s: s[inserted_at]
     return merge(
-        current.select(*CURRENT),
+        current.select(*CURRENT, *[c for c in current.columns if c not in CURRENT]),
         batch,
         keys=[key],
         when_matched=[UpdateClause(condition=lambda t, s: differs(t, s, ATTRIBUTES), set=update_set)],

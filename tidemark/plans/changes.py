@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import audit
 from tidemark.operators import changes as ch
 from tidemark.plans.common import FLOW_CLOCK_SQL, RECORD_LIST, flow_clock, table, written
+from tidemark.plans.state import FlowTables, run_job
 from tidemark.schema import CHANGE_LOG, IMAGE, RECORD
 
 IMAGE_LIST = ", ".join(IMAGE)
@@ -26,6 +28,29 @@ def capture_table_changes(spark: SparkSession, root: str) -> DataFrame:
     return written(spark, "capture_changes", ch.table_changes(before, after), "changes")
 
 
+def daily_totals_from_feed(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Daily reporting totals as one more consumer of the change log, with an offset of its own.
+
+    The totals start from the open versions of the history as ``root`` has it;
+    each run adds what the log holds since the last one, and commits the new
+    totals together with the offset.
+    """
+
+    def work(flow: FlowTables) -> DataFrame:
+        new, last = flow.unconsumed("daily_totals")
+        if flow.offset("daily_totals") is None:
+            before = audit.daily_totals(table(spark, root, "txn_history").filter("is_current"), F.lit(1))
+        else:
+            before = flow.read("daily_totals")
+            if last == flow.offset("daily_totals"):
+                return before
+        sign = F.when(F.col("change_action") == "INSERT", 1).when(F.col("change_action") == "DELETE", -1).otherwise(0)
+        flow.advance(last, "daily_totals")
+        return flow.write("daily_totals", audit.add_totals(before.unionByName(audit.daily_totals(new, sign))))
+
+    return run_job(spark, root, state, "daily_totals", work)
+
+
 def _multiset_diff_sql(before: str, after: str) -> str:
     return f"""
 WITH b AS ({before}), a AS ({after}),

@@ -8,14 +8,15 @@ over tables of the same names, for checking the jobs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators import audit
 from tidemark.operators import history as hist
 from tidemark.operators.changes import label_changes
-from tidemark.operators.dml import add_column
 from tidemark.plans.changes import _multiset_diff_sql
 from tidemark.plans.common import (
     FLOW_CLOCK_SQL,
@@ -28,30 +29,29 @@ from tidemark.plans.common import (
     table,
     written,
 )
-from tidemark.plans.state import FlowTables
-from tidemark.schema import ATTRIBUTES, HISTORY, IMAGE, RECORD
+from tidemark.plans.state import FlowTables, run_job
+from tidemark.schema import ATTRIBUTES, HISTORY, IMAGE, KEY, RECORD
 
 HISTORY_LIST = ", ".join(HISTORY)
 
 
-def _unconsumed(flow: FlowTables) -> tuple[DataFrame, int | None]:
-    """The change rows after the offset that the history has reached, and the last commit there is."""
-    log, offset = flow.read("change_log"), flow.offset()
-    last = log.agg(F.max("change_version")).first()[0]
-    return log if offset is None else log.filter(F.col("change_version") > offset), last
+def _apply_to_history(flow: FlowTables, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Take the unconsumed changes into the history, rewriting only open versions that share a partition with their keys."""
+    new, last = flow.unconsumed()
+    if last is not None and last != flow.offset():
+        is_open = F.col("is_current") & F.col(KEY).isNotNull()
+        flow.change("txn_history", new.select(KEY), lambda versions: merge(versions, new), resting=~F.coalesce(is_open, F.lit(False)))
+        flow.advance(last)
+    return flow.read("txn_history")
 
 
 def scd2_apply_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = None, state: str | None = None) -> DataFrame:
-    """The history after applying the net unconsumed change of the log at one time, by default the flow clock.
+    """The history after applying the net unconsumed change of the log at one time, by default the flow's clock.
 
     The history and the offset it has reached are committed together to the
     state folder; the next run with that folder starts after the offset.
     """
-    flow = FlowTables(spark, root, state, "scd2_apply")
-    new, last = _unconsumed(flow)
-    history = flow.write("txn_history", hist.scd2_merge(flow.read("txn_history"), new, as_of or flow_clock(spark, root)))
-    flow.commit(last)
-    return history
+    return run_job(spark, root, state, "scd2_apply", lambda flow: _apply_to_history(flow, lambda versions, new: hist.scd2_merge(versions, new, as_of or flow.clock())))
 
 
 # Ties within a commit go to the smallest old and the largest new image (NULL lowest).
@@ -116,11 +116,7 @@ CLOSE_DELETED_VERSIONS_SQL = _apply_net_sql(only_deletes=True)
 
 def scd2_apply_per_commit(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The history after applying the unconsumed change log commit by commit, each at its own time; committed with its offset."""
-    flow = FlowTables(spark, root, state, "scd2_per_commit")
-    new, last = _unconsumed(flow)
-    history = flow.write("txn_history", hist.scd2_merge_per_commit(flow.read("txn_history"), new))
-    flow.commit(last)
-    return history
+    return run_job(spark, root, state, "scd2_per_commit", lambda flow: _apply_to_history(flow, hist.scd2_merge_per_commit))
 
 
 def scd2_apply_as_written(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -344,13 +340,15 @@ def collapse_repeated_versions(spark: SparkSession, root: str) -> DataFrame:
 def add_column_default_null(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The history widened by a nullable ``review_note`` column, NULL in every existing row.
 
-    No row is rewritten: an empty part with the wider schema joins the table,
-    and older parts are read with it.
+    No row is rewritten: the table's schema is part of each version, and later
+    jobs with the same state folder keep the column and its values.
     """
-    flow = FlowTables(spark, root, state, "add_column")
-    flow.append("txn_history", add_column(flow.read("txn_history").limit(0), "review_note", "string"))
-    flow.commit()
-    return flow.read("txn_history")
+
+    def work(flow: FlowTables) -> DataFrame:
+        flow.add_columns("txn_history", StructType().add("review_note", "string"))
+        return flow.read("txn_history")
+
+    return run_job(spark, root, state, "add_column", work)
 
 
 ADD_COLUMN_DEFAULT_NULL_SQL = f"SELECT {HISTORY_LIST}, CAST(NULL AS VARCHAR) AS review_note FROM txn_history"

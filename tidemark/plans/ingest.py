@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.csvline import DECIMAL_PATTERN, HEADER, TIMESTAMP_PATTERN
 from tidemark.plans.common import table
-from tidemark.plans.state import FlowTables
+from tidemark.plans.state import FlowTables, run_job
 from tidemark.schema import RECORD, RECORD_FIELDS
 from tidemark.sources import export, landing
 from tidemark.sources.tables import new_run_dir
@@ -174,18 +174,23 @@ def copy_into_staging(spark: SparkSession, root: str, state: str | None = None)
 
     On success the rows are appended to staging and the loaded copies to the
     load history, both in the state folder, where the next load finds them.
+    A load that fails leaves its reason there.
     """
-    flow = FlowTables(spark, root, state, "copy_into")
-    run = new_run_dir(spark, "copy_into_lines")
-    try:
-        rows = landing.copy_into(flow.read("landed_lines"), flow.read("load_history"), run)
-    except landing.LoadError as error:
-        logger.error("bulk load: %s", error)
-        return landing.good_rows(spark.read.parquet(f"{run}/_selected")).limit(0)
-    flow.append("txn_staged", landing.as_staged(rows))
-    flow.append("load_history", landing.load_record(rows))
-    flow.commit()
-    return rows
+
+    def work(flow: FlowTables) -> DataFrame:
+        run = f"{flow.folder}/lines"
+        try:
+            rows = landing.copy_into(flow.read("landed_lines"), flow.read("load_history"), run)
+        except landing.LoadError as error:
+            logger.error("bulk load: %s", error)
+            flow.fail(str(error))
+            return landing.good_rows(spark.read.parquet(f"{run}/_selected")).limit(0)
+        if not rows.isEmpty():
+            flow.append("txn_staged", landing.as_staged(rows))
+            flow.append("load_history", landing.load_record(rows))
+        return rows
+
+    return run_job(spark, root, state, "copy_into", work)
 
 
 COPY_INTO_STAGING_SQL = f"""WITH {_classified_sql()},

@@ -13,7 +13,7 @@ from tidemark.operators import quality as q
 from tidemark.operators import sketches
 from tidemark.operators.dml import truncate
 from tidemark.plans.common import RECORD_LIST, table, written
-from tidemark.plans.state import FlowTables
+from tidemark.plans.state import run_job
 from tidemark.schema import ATTRIBUTES, CHANGE_LOG, CURRENT, FLOW_TABLES, HISTORY, STAGED
 
 CURRENT_LIST = ", ".join(CURRENT)
@@ -203,10 +203,7 @@ CONFORM_TO_SCHEMA_SQL = f"SELECT {RECORD_LIST}, loaded_at AS update_timestamp FR
 
 def truncate_table(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The staging table emptied, its schema kept; later jobs with the same state folder find it empty."""
-    flow = FlowTables(spark, root, state, "truncate")
-    emptied = flow.write("txn_staged", truncate(flow.read("txn_staged").select(*STAGED)))
-    flow.commit()
-    return emptied
+    return run_job(spark, root, state, "truncate", lambda flow: flow.write("txn_staged", truncate(flow.read("txn_staged"))))
 
 
 TRUNCATE_TABLE_SQL = f"SELECT {STAGED_LIST} FROM txn_staged LIMIT 0"

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history as hist
 from tidemark.plans.common import table
+from tidemark.plans.history import scd2_apply_per_commit
 from tidemark.plans.ingest import _GOOD_COLUMNS, _classified_sql
+from tidemark.plans.state import FlowTables
 from tidemark.schema import HISTORY, change_log_schema, staged_schema
 from tidemark.sources import landing
 from tidemark.sources.tables import new_run_dir
@@ -30,13 +32,18 @@ def _landed_schema(spark: SparkSession, root: str):
     return table(spark, root, "landed_lines").schema
 
 
-def scd2_scheduled_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """The history kept up to date by the scheduled type 2 task reading the change log as a stream."""
-    run = state or new_run_dir(spark, "scd2_stream")
+def scd2_scheduled_stream(spark: SparkSession, root: str, state: str | None = None, trigger: dict = DRAIN) -> DataFrame:
+    """The history kept up to date by the scheduled type 2 task, which takes in each commit of the change log once.
+
+    ``state`` is a folder that other jobs may use at the same time: the task
+    sees the changes that they log there.  A trigger that never ends keeps
+    this call waiting; run it in a thread of its own then.
+    """
+    state = state or new_run_dir(spark, "scd2_stream")
     changes = jobs.stream_table(spark, root, "change_log", change_log_schema())
-    initial = table(spark, root, "txn_history")
-    jobs.scd2_stream(changes, initial, run, DRAIN).awaitTermination()
-    return HistoryStore(spark, f"{run}/history").read(initial)
+    apply = lambda: scd2_apply_per_commit(spark, root, state)
+    jobs.whenever_changed(changes, state, apply, f"{state}/scd2_checkpoint", trigger).awaitTermination()
+    return FlowTables(spark, root, state, "").read("txn_history")
 
 
 def history_open_closed_split(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

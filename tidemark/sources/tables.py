@@ -13,8 +13,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def shuffle_after_unions(spark: SparkSession) -> None:
+    """Keep Spark from taking a union of two shuffled tables as dealt by their key.
+
+    Spark 4.1 does so by default, but adaptive execution may merge the
+    partitions of the two sides differently.  Then rows with equal keys lie in
+    different partitions, and groups over the union come out in pieces.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the flow stored as ``<root>/<name>.parquet``."""
+    shuffle_after_unions(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -39,6 +50,7 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the shared work folder."""
+    shuffle_after_unions(spark)
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 

@@ -15,7 +15,7 @@ again with the same ``state_dir`` goes on where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from tidemark.operators import history as hist
 from tidemark.operators import scd1
 from tidemark.schema import KEY, STAGED
 from tidemark.sources import landing
+from tidemark.sources.commits import CommitLog
 from tidemark.streaming.groups import WholeGroups
 from tidemark.streaming.store import HistoryStore, SnapshotTable
 
@@ -49,6 +50,22 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def whenever_changed(source: DataFrame, state: str, task: Callable[[], object], checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Run ``task`` on the shared tables of ``state`` at each trigger that finds new rows in ``source`` or new commits of other jobs.
+
+    The stream only tells that there may be something to do.  What has been
+    done stands in the tables' own offsets, so a task that is run once more
+    after a failure neither repeats nor misses a change.
+    """
+    spark = source.sparkSession
+    signal = F.lit(1).alias("signal")
+    folder = CommitLog(spark, state)
+    folder._fs.mkdirs(folder._path(folder.folder))
+    commits = spark.readStream.text(folder.folder)
+    writer = source.select(signal).union(commits.select(signal)).writeStream.foreachBatch(lambda batch, epoch: task())
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several writes need them, and let go of them also if one fails."""
