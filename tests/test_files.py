@@ -88,7 +88,7 @@ def test_landing_delivers_each_copy_once_in_line_order(spark, folder):
     landed = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, line_no bigint, line string")
     first = landing.land_files(landed, folder)
     assert first.count() == 7
-    out = os.path.join(folder, "files")
+    out = os.path.join(folder, "delivery=0", "files")
     copies = sorted(d for d in os.listdir(out) if d.startswith("copy="))
     assert len(copies) == 3
     for d in copies:
@@ -101,6 +101,30 @@ def test_landing_delivers_each_copy_once_in_line_order(spark, folder):
     assert again.count() == 0
 
 
+@pytest.mark.parametrize("dies_at", ["materialize", "take_name"])
+def test_a_delivery_that_died_is_made_once_by_the_next_run(spark, folder, monkeypatch, dies_at):
+    from tidemark.sources import landing
+
+    schema = "file_name string, landed_at timestamp_ntz, line_no bigint, line string"
+    landed = spark.createDataFrame([(f"{n}.csv", dt.datetime(2026, 1, 1), i, f"{n}{i}") for n in "ab" for i in (1, 2, 3)], schema)
+    landing.land_files(landed.filter("file_name = 'a.csv'"), folder)
+    original, calls = getattr(landing, dies_at), []
+
+    def dies(*args):
+        calls.append(original(*args) if dies_at == "materialize" else None)
+        if len(calls) == (2 if dies_at == "materialize" else 1):
+            raise RuntimeError("made-up failure for the restart test")
+        return calls[-1]
+
+    monkeypatch.setattr(landing, dies_at, dies)
+    with pytest.raises(RuntimeError):
+        landing.land_files(landed, folder)
+    monkeypatch.undo()
+    assert landing.land_files(landed, folder).count() == 3
+    files = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if "delivery=" in d and "copy=" in d and f.startswith("part-")]
+    assert sorted(line for f in files for line in open(f, encoding="utf-8").read().split()) == ["a1", "a2", "a3", "b1", "b2", "b3"]
+
+
 def test_bulk_load_of_landed_lines_is_all_or_nothing(spark, folder):
     from tidemark.sources import landing
 

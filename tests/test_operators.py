@@ -128,7 +128,7 @@ def test_csv_line_round_trips_through_strict_parser(spark):
     df = current_df(spark, rows)
     lines = df.select(F.lit("f").alias("file_name"), F.lit(T0).cast("timestamp_ntz").alias("landed_at"), format_line().alias("line"))
     lines = lines.withColumn("line_no", F.monotonically_increasing_id() + 2)
-    back = landing.parse_strict(lines).select(*[c for c in CURRENT if c != "update_timestamp"])
+    back = landing.good_rows(landing.classify_lines(lines)).select(*[c for c in CURRENT if c != "update_timestamp"])
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.drop("update_timestamp").collect()), key=str)
     # An empty text is written as "" and, like every empty field, reads back as NULL.
     empty = current_df(spark, [rec("e", merchant="")]).select(format_line().alias("line")).collect()[0]["line"]

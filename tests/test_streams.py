@@ -222,6 +222,21 @@ def test_ingest_redoes_an_epoch_that_failed_after_it_recorded_its_loads(spark, m
     assert spark.read.parquet(f"{state}/staging").count() == 1
 
 
+def test_copies_are_loaded_once_in_any_order_of_arrival(spark):
+    """A copy of the same file and one of another come after a later one; then all are delivered again."""
+    copies = [("a.csv", "2026-12-05 08:00:00", "pending"), ("a.csv", "2026-12-01 08:00:00", "failed"), ("b.csv", "2026-12-02 08:00:00", "completed")]
+    loads = spark.read.parquet(os.path.join(scale_dir(), "load_history.parquet")).limit(0)
+    state, root = tempfile.mkdtemp(prefix="tidemark-state-"), _landed(spark, copies[:1])
+    drain = lambda: jobs.ingest_stream(_landed_stream(spark, root), loads, state, DRAIN).awaitTermination()
+    drain()
+    for delivered in (copies[1:], copies):
+        other = _landed(spark, delivered)
+        spark.read.parquet(f"{other}/landed_lines.parquet").write.mode("append").parquet(f"{root}/landed_lines.parquet")
+        drain()
+        assert Counter(r["transaction_status"] for r in jobs.staged_rows(spark, state).collect()) == {"pending": 1, "failed": 1, "completed": 1}
+    assert {r["reason"] for r in spark.read.parquet(f"{state}/skipped").collect()} == {"already_loaded"}
+
+
 def test_a_repeated_delivery_does_not_restore_old_values(spark):
     first, newer = ("a.csv", "2026-12-01 08:00:00", "pending"), ("a.csv", "2026-12-02 08:00:00", "completed")
     root = _landed(spark, [first, newer])

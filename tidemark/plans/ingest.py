@@ -92,7 +92,7 @@ _GOOD_COLUMNS = "file_name, landed_at, line_no, " + ", ".join(RECORD)
 
 def parse_landed_strict(spark: SparkSession, root: str) -> DataFrame:
     """Every good landed line as a typed transaction row, bound by position."""
-    return landing.parse_strict(table(spark, root, "landed_lines"))
+    return landing.parse_strict(table(spark, root, "landed_lines"), new_run_dir(spark, "parse_landed"))
 
 
 PARSE_LANDED_STRICT_SQL = f"WITH {_classified_sql()}\nSELECT {_GOOD_COLUMNS} FROM cls WHERE kind = 'good'"
@@ -228,9 +228,13 @@ CSV_EXPORT_BATCH_SQL = (
 )
 
 
-def land_new_files(spark: SparkSession, root: str) -> DataFrame:
-    """Deliver each file copy into a landing folder once, line for line; returns the delivered lines."""
-    return landing.land_files(table(spark, root, "landed_lines"), new_run_dir(spark, "landing"))
+def land_new_files(spark: SparkSession, root: str, landing_dir: str | None = None) -> DataFrame:
+    """Deliver each file copy into a landing folder once, line for line; returns the delivered lines.
+
+    With the ``landing_dir`` of earlier runs, only copies that these have not
+    delivered are.
+    """
+    return landing.land_files(table(spark, root, "landed_lines"), landing_dir or new_run_dir(spark, "landing"))
 
 
 LAND_NEW_FILES_SQL = "SELECT file_name, landed_at, line_no, any_value(line) AS line FROM landed_lines GROUP BY file_name, landed_at, line_no"

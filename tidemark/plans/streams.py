@@ -97,7 +97,7 @@ def auto_ingest_stream(spark: SparkSession, root: str, state: str | None = None)
     landed = jobs.stream_table(spark, root, "landed_lines", _landed_schema(spark, root))
     jobs.ingest_stream(landed, table(spark, root, "load_history"), run, DRAIN).awaitTermination()
     staged = jobs.staged_rows(spark, run)
-    return landing.parse_strict(table(spark, root, "landed_lines")).limit(0) if staged is None else staged
+    return landing.good_rows(landing.classify_lines(table(spark, root, "landed_lines").limit(0))) if staged is None else staged
 
 
 AUTO_INGEST_STREAM_SQL = f"""WITH {_classified_sql()}

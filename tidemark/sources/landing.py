@@ -13,11 +13,14 @@ copy or a line repeated very many times costs one partial count per task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.csvline import HEADER, READERS, field_value, raw_fields, splits_cleanly
 from tidemark.schema import RECORD, RECORD_FIELDS, STAGED
+from tidemark.sources.commits import take_name
 from tidemark.sources.tables import materialize
 
 COPY = ["file_name", "landed_at"]
@@ -102,8 +105,14 @@ def bad_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "bad").select(*LINE, "line", "reason", "column")
 
 
-def parse_strict(landed: DataFrame) -> DataFrame:
-    return good_rows(classify_lines(landed))
+def parse_strict(landed: DataFrame, work_dir: str) -> DataFrame:
+    """Typed rows of all good lines.
+
+    The judged lines are written under ``work_dir`` once.  A filter on them
+    would else be pushed down to the scan, and repeat the whole parse for each
+    column that it looks at.
+    """
+    return good_rows(materialize(classify_lines(landed), f"{work_dir.rstrip('/')}/judged"))
 
 
 def copy_counts(classified: DataFrame) -> DataFrame:
@@ -152,7 +161,7 @@ def recover_misaligned(landed: DataFrame, work_dir: str) -> DataFrame:
     names = F.split(F.lower(F.regexp_replace("line", "^\ufeff", "")), ",")
     fixed = F.array(*[F.lit(c) for c in RECORD])
     named = headers.select(*COPY, names.alias("names")).filter((F.array_sort("names") == F.array_sort(fixed)) & (F.col("names") != fixed))
-    by_header = materialize(good_rows(classify_lines(landed, named)), f"{work_dir.rstrip('/')}/by_header")
+    by_header = good_rows(materialize(classify_lines(landed, named), f"{work_dir.rstrip('/')}/by_header"))
     by_position = copy_counts(classify_lines(landed.join(named.select(*COPY), on=COPY, how="left_semi"))).select(*COPY, "good")
     better = by_header.groupBy(*COPY).count().join(by_position, on=COPY).filter(F.col("count") > F.col("good"))
     return by_header.join(better.select(*COPY), on=COPY, how="left_semi")
@@ -243,18 +252,24 @@ def load_record(rows: DataFrame) -> DataFrame:
     return loaded.select("file_name", F.col("landed_at").alias("loaded_at"), F.lit("LOADED").alias("status"), "rows_loaded")
 
 
-def ingestible_rows(landed: DataFrame, load_history: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def ingestible_rows(
+    landed: DataFrame, load_history: DataFrame, classified: DataFrame | None = None, own: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """What continuous ingest takes from a set of copies: (good rows, skipped copies).
 
     Copies loaded before and copies with a bad line are skipped; the
     skipped copies come back with ``reason`` ('already_loaded' or
     'bad_lines') and their counts.  ``classified`` may pass lines already
-    judged by :func:`classify_lines`.
+    judged by :func:`classify_lines`, and ``own`` copies that are loaded
+    whatever the load history says of their file.
     """
     if classified is None:
         classified = classify_lines(landed)
     counts = copy_counts(classified)
-    loaded = already_loaded(counts.select(*COPY), load_history).withColumn("_done", F.lit(True))
+    loaded = already_loaded(counts.select(*COPY), load_history)
+    if own is not None:
+        loaded = loaded.unionByName(own.select(*COPY)).distinct()
+    loaded = loaded.withColumn("_done", F.lit(True))
     verdict = counts.join(loaded, on=COPY, how="left").withColumn(
         "reason",
         F.when(F.col("_done").isNotNull(), F.lit("already_loaded")).when(F.col("bad") > 0, F.lit("bad_lines")),
@@ -268,36 +283,33 @@ def ingestible_rows(landed: DataFrame, load_history: DataFrame, classified: Data
 def land_files(landed: DataFrame, landing_dir: str) -> DataFrame:
     """Deliver each new file copy into ``landing_dir`` once, its lines as delivered.
 
-    A manifest table under ``landing_dir`` lists the copies already
-    delivered, so running again delivers only copies it has not seen.  The
-    new lines are first written as a table of this run; each copy then
-    becomes one text file under a folder named by its file and arrival
-    time, lines in ``line_no`` order.  Returns the delivered lines.
+    A delivery is made in a folder of its own: the lines as a table, and one
+    text file for each copy, in a folder named by its file and arrival time,
+    lines in ``line_no`` order.  Then the whole folder takes its place as
+    ``delivery=<n>`` in one step.  What a run left that died before this is
+    never seen, so the next run delivers it; copies of earlier deliveries are
+    not delivered again.  Returns the delivered lines.
     """
-    import uuid
-
     spark = landed.sparkSession
     base = landing_dir.rstrip("/")
-    manifest = f"{base}/_manifest"
-    lines = file_copies(landed)
-    jvm = spark._jvm
-    mpath = jvm.org.apache.hadoop.fs.Path(manifest)
-    if mpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mpath):
-        lines = lines.join(spark.read.parquet(manifest), on=COPY, how="left_anti")
-    delivered_path = f"{base}/_delivered/run={uuid.uuid4().hex[:12]}"
-    lines.write.parquet(delivered_path)
-    delivered = spark.read.parquet(delivered_path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(base).getFileSystem(spark._jsc.hadoopConfiguration())
+    lines = materialize(file_copies(landed), f"{base}/_runs/{uuid.uuid4().hex[:12]}/lines")
     copy_dir = F.concat(
         F.url_encode("file_name"), F.lit("@"), F.regexp_replace(F.col("landed_at").cast("string"), "[ :]", "-")
     )
-    (
-        delivered.withColumn("copy", copy_dir)
-        .repartition("copy")
-        .sortWithinPartitions("copy", "line_no")
-        .select("copy", "line")
-        .write.mode("append")
-        .partitionBy("copy")
-        .text(f"{base}/files")
-    )
-    delivered.select(*COPY).distinct().write.mode("append").parquet(manifest)
-    return delivered.select(*LINE, "line")
+    while True:
+        names = [s.getPath().getName() for s in fs.listStatus(hadoop_path(base))]
+        earlier = [n for n in names if n.startswith("delivery=")]
+        new, own = lines, f"{base}/_runs/{uuid.uuid4().hex[:12]}"
+        if earlier:
+            known = spark.read.schema(lines.schema).parquet(*[f"{base}/{n}/lines" for n in earlier])
+            new = lines.join(known.select(*COPY).distinct(), on=COPY, how="left_anti")
+        delivered = materialize(new, f"{own}/lines")
+        if delivered.isEmpty():
+            return delivered
+        copies = delivered.withColumn("copy", copy_dir).repartition("copy").sortWithinPartitions("copy", "line_no")
+        copies.select("copy", "line").write.partitionBy("copy").text(f"{own}/files")
+        place = f"{base}/delivery={len(earlier)}"
+        if take_name(spark, own, place):
+            return spark.read.schema(lines.schema).parquet(f"{place}/lines").select(*LINE, "line")

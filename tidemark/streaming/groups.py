@@ -52,11 +52,15 @@ class WholeGroups:
         epoch, _, floor = self.store.progress().partition("_")
         return int(epoch or -1), int(floor) if floor else None
 
-    def _waiting(self, first: int, last: int | None = None) -> tuple[DataFrame, int]:
-        """Rows held back by the micro-batches ``first`` to ``last``, and the last one found."""
+    def _epochs(self) -> list[int]:
+        """The micro-batches that have held rows back."""
         folder = self.store._Path(f"{self.state_dir}/waiting")
         names = [s.getPath().getName() for s in self.store._fs.listStatus(folder)] if self.store._fs.exists(folder) else []
-        epochs = [e for e in (int(n.partition("=")[2]) for n in names if n.startswith("epoch=")) if e >= first and (last is None or e <= last)]
+        return [int(n.partition("=")[2]) for n in names if n.startswith("epoch=")]
+
+    def _waiting(self, first: int, last: int | None = None) -> tuple[DataFrame, int]:
+        """Rows held back by the micro-batches ``first`` to ``last``, and the last one found."""
+        epochs = [e for e in self._epochs() if e >= first and (last is None or e <= last)]
         spark = self.stream.sparkSession
         paths = [f"{self.state_dir}/waiting/epoch={e}" for e in epochs]
         rows = spark.read.schema(self.stream.schema).parquet(*paths) if paths else spark.createDataFrame([], self.stream.schema)
@@ -91,3 +95,45 @@ class WholeGroups:
     def _apply(self, rows: DataFrame, epoch: int, floor: int) -> None:
         last = self.store.latest_version()
         self.apply(rows, 0 if last is None else last + 1, f"{epoch}_{floor}")
+
+
+class WholeCopies(WholeGroups):
+    """Hands over the lines of file copies, each copy once it is whole, in any order of arrival.
+
+    A copy (``columns`` name it) counts as whole when a micro-batch brings no
+    more of its lines, or when a run that drains its input has ended.  Each
+    micro-batch writes all lines that wait after it; ``progress`` holds the
+    micro-batch and whether those lines were handed over too.
+    """
+
+    def __init__(self, stream: DataFrame, columns: list[str], store: SnapshotTable, state_dir: str, apply: Callable[[DataFrame, int, str], None]):
+        super().__init__(stream, F.lit(None), store, state_dir, apply)
+        self.columns = columns
+
+    def _left(self, before: int | None = None) -> tuple[DataFrame, int]:
+        """The lines that wait after the newest micro-batch, or after the last one ``before`` another."""
+        newest = max([e for e in self._epochs() if before is None or e < before], default=-1)
+        rows, _ = self._waiting(newest, newest)
+        done, all_of_it = self._progress()
+        return (rows.limit(0) if all_of_it and newest <= done else rows), newest
+
+    def _take(self, batch: DataFrame, epoch: int) -> None:
+        if epoch <= self._progress()[0]:
+            return
+        named = F.lit(True)
+        for c in self.columns:
+            named = named & F.col(c).isNotNull()
+        aside = batch.filter(~named).withColumn("reason", F.lit("no_group"))
+        aside.write.mode("overwrite").parquet(f"{self.state_dir}/set_aside/epoch={epoch}")
+        batch, (waiting, _) = batch.filter(named), self._left(epoch)
+        growing = batch.select(*self.columns).distinct()
+        held = waiting.join(growing, on=self.columns, how="left_semi").select(*batch.columns).unionByName(batch)
+        held.write.mode("overwrite").parquet(f"{self.state_dir}/waiting/epoch={epoch}")
+        whole = waiting.join(growing, on=self.columns, how="left_anti").select(*batch.columns)
+        if not whole.isEmpty():
+            self._apply(whole, epoch, 0)
+
+    def _finish(self) -> None:
+        rows, newest = self._left()
+        if not rows.isEmpty():
+            self._apply(rows, newest, 1)

@@ -29,7 +29,7 @@ from tidemark.operators import scd1
 from tidemark.schema import KEY, STAGED
 from tidemark.sources import landing
 from tidemark.sources.commits import CommitLog
-from tidemark.streaming.groups import WholeGroups
+from tidemark.streaming.groups import WholeCopies, WholeGroups
 from tidemark.streaming.store import HistoryStore, SnapshotTable
 
 SEED = -1
@@ -122,26 +122,32 @@ def scd1_stream(staged: DataFrame, initial_current: DataFrame, state_dir: str, t
     return WholeGroups(staged, F.col("batch_id"), store, state_dir, apply).start(trigger)
 
 
-def _known_loads(load_history: DataFrame, state_dir: str, version: int) -> DataFrame:
-    """Loads on record: the given history's and this stream's own from the versions before ``version``.
+def _own_loads(spark: SparkSession, state_dir: str, version: int) -> DataFrame:
+    """Copies that this stream loaded in the versions before ``version``, as a load history.
 
     What the same version wrote before it failed does not count, so that its
     copies are loaded when it is redone.
     """
-    columns = ["file_name", "loaded_at", "status"]
-    loads, spark = load_history.select(*columns), load_history.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{state_dir}/loads")
     if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return loads
-    own = spark.read.schema(f"{OWN_LOADS}, epoch long").parquet(f"{state_dir}/loads")
-    return loads.unionByName(own.filter(F.col("epoch") < version).select(*columns))
+        return spark.createDataFrame([], OWN_LOADS)
+    return spark.read.schema(f"{OWN_LOADS}, epoch long").parquet(f"{state_dir}/loads").filter(F.col("epoch") < version)
+
 
+def _stage_copies(lines: DataFrame, load_history: DataFrame, state_dir: str, version: int, newer_only: bool) -> DataFrame:
+    """Stage the good rows of whole new copies; record the loaded copies, and the skipped ones with the reason.
 
-def _stage_copies(lines: DataFrame, load_history: DataFrame, state_dir: str, version: int) -> DataFrame:
-    """Stage the good rows of whole new copies; record the loaded copies, and the skipped ones with the reason."""
+    With ``newer_only``, a copy is also skipped if this stream has loaded a
+    later copy of the same file.
+    """
     spark = lines.sparkSession
+    columns = ["file_name", "loaded_at", "status"]
+    loads, own = load_history.select(*columns), _own_loads(spark, state_dir, version)
     with kept(landing.classify_lines(lines)) as classified:
-        rows, skipped = landing.ingestible_rows(lines, _known_loads(load_history, state_dir, version), classified)
+        if newer_only:
+            rows, skipped = landing.ingestible_rows(lines, loads.unionByName(own.select(*columns)), classified)
+        else:
+            rows, skipped = landing.ingestible_rows(lines, loads, classified, own.withColumnRenamed("loaded_at", "landed_at"))
         rows.write.mode("overwrite").parquet(f"{state_dir}/staging/epoch={version}")
         skipped.write.mode("overwrite").parquet(f"{state_dir}/skipped/epoch={version}")
     staged = spark.read.parquet(f"{state_dir}/staging/epoch={version}")
@@ -152,16 +158,17 @@ def _stage_copies(lines: DataFrame, load_history: DataFrame, state_dir: str, ver
 def ingest_stream(landed: DataFrame, load_history: DataFrame, state_dir: str, trigger: dict) -> WholeGroups:
     """Load each newly landed file copy once into staging, skipping copies with a bad line.
 
-    Copies recorded as loaded, by the given load history or by this stream
-    earlier, are skipped too.  Read the result with :func:`staged_rows`.
+    Copies may come in any order of arrival.  Those recorded as loaded, by the
+    given load history or by this stream earlier, are skipped too.  Read the
+    result with :func:`staged_rows`.
     """
     store = SnapshotTable(landed.sparkSession, f"{state_dir}/_epochs")
 
     def apply(lines: DataFrame, version: int, progress: str) -> None:
-        _stage_copies(lines, load_history, state_dir, version)
+        _stage_copies(lines, load_history, state_dir, version, newer_only=False)
         store.commit(landed.sparkSession.range(0), version, progress)
 
-    return WholeGroups(landed, landing.arrival(), store, state_dir, apply).start(trigger)
+    return WholeCopies(landed, landing.COPY, store, state_dir, apply).start(trigger)
 
 
 def staged_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -194,7 +201,7 @@ def end_to_end_stream(
     _seed(current_store, initial_current)
 
     def apply(lines: DataFrame, version: int, progress: str) -> None:
-        staged = landing.as_staged(_stage_copies(lines, load_history, state_dir, version))
+        staged = landing.as_staged(_stage_copies(lines, load_history, state_dir, version, newer_only=True))
         survivors, quarantined = scd1.split_batches(staged)
         quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={version}")
         table, outcomes = scd1.apply_batches(current_store.read(), survivors, work_dir=f"{state_dir}/fold/epoch={version}")
