@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tidemark.llm import line_dedup
 from tidemark.llm.components import connected_components
 from tidemark.llm.exact_dedup import exact_groups
 from tidemark.llm.line_dedup import drop_repeated_lines
@@ -154,12 +155,35 @@ def test_drop_repeated_lines(spark, least):
 
 
 def test_drop_repeated_lines_of_odd_rows(odd_docs, odd_rows, no_docs):
+    """Each row is a document, also one that occurs twice."""
     rows = drop_repeated_lines(odd_docs).collect()
-    unique = {r[0]: r[1] for r in odd_rows}
-    expected = without_repeats([(i, t or "") for i, t in unique.items() if len(t or "") < 20000], 50)
-    assert len(rows) == len(odd_rows)
+    ordered = sorted(odd_rows, key=lambda r: r[0])
+    short = [(n, r[1] or "") for n, r in enumerate(ordered) if len(r[1] or "") < 20000]
+    expected = {n: text for n, text in without_repeats(short, 50).items()}
+    got = defaultdict(list)
     for r in rows:
-        if r["record"]["doc_id"] in expected:
-            assert (r["text"] or "") == expected[r["record"]["doc_id"]]
+        got[r["record"]["doc_id"]].append(r["text"] or "")
         assert (r["text"] is None) == (r["record"]["text"] is None)
+    assert len(rows) == len(odd_rows)
+    wanted = defaultdict(list)
+    for n, text in expected.items():
+        wanted[ordered[n][0]].append(text)
+    assert all(sorted(got[i]) == sorted(texts) for i, texts in wanted.items())
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_equal_texts_without_ids_keep_one_copy(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = drop_repeated_lines(spark.createDataFrame([(None, text)] * 3, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r["text"] for r in rows) == ["", "", text]
+
+
+@pytest.mark.parametrize("sent", [0, 500_000])
+def test_long_runs_of_short_lines(spark, monkeypatch, sent):
+    """Runs many lines deep, with the tables of ranks sent or shuffled."""
+    monkeypatch.setattr(line_dedup, "SENT_ROWS", sent)
+    rng = random.Random(8)
+    run = [rng.choice("abcdefg") for _ in range(70)]
+    docs = [(i, "\n".join([rng.choice("abc") for _ in range(i % 5)] + run[i % 7 : 40 + i] + [f"own{i}"])) for i in range(30)]
+    got = {r["record"]["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), 23).collect()}
+    assert got == without_repeats(docs, 23)
