@@ -97,5 +97,16 @@ def test_packed_pieces_hold_all_ids_once(odd_docs, odd_rows, byte_level, group_d
         assert {tokens for *_, tokens in parts} == {len(whole[0]) // 4}
 
 
+def test_rows_without_ids_are_packed_by_several_tasks(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        rows = pack(spark.createDataFrame([(None, "a b c")] * 400, "doc_id long, text string"), tokenizer_file("byte_bpe_50k.json")).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert len(rows) == 400 and len({r["sequence_id"] >> 40 for r in rows}) > 1
+
+
 def test_nothing_to_pack(no_docs):
     assert pack(no_docs, tokenizer_file("byte_bpe_50k.json")).count() == 0

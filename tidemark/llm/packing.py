@@ -56,7 +56,9 @@ def pack(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_id: int = 1
     often as they occur; other columns of ``docs`` are ignored.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    dealt = rows.withColumn("place", F.xxhash64(F.lit(seed), "doc_id")).repartition("place").sortWithinPartitions("place", "doc_id")
+    # Rows without an id are told apart by a number, so that they do not all meet in one task.
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    dealt = rows.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", unnamed)).repartition("place").sortWithinPartitions("place", "doc_id")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return dealt.drop("place").mapInArrow(lambda batches: _pack_batches(batches, tokenizer_path, room, end_id, group_docs), f"doc_id {kind}, {PIECES}")
 
