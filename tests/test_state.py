@@ -75,6 +75,8 @@ def test_a_change_of_one_key_rewrites_one_partition(spark, tmp_path):
     assert Counter(r["transaction_status"] for r in flow.read("txn_current").collect()) == {"pending": 198, "completed": 1, "failed": 1}
     assert [r["transaction_status"] for r in flow.look_up("txn_current", "k2").collect()] == ["failed"]
     assert len(flow.look_up("txn_current", "k2").inputFiles()) == 1
+    found = history.lookup_transaction(spark, root, "k2", state).collect()
+    assert Counter((r["source"], r["transaction_status"]) for r in found) == {("current", "failed"): 1, ("changes", "pending"): 1, ("changes", "failed"): 1}
 
 
 def test_closed_versions_are_not_rewritten_and_times_rise(spark, tmp_path):

@@ -229,14 +229,19 @@ def lookup_key_default(spark: SparkSession, root: str) -> str:
     return table(spark, root, "change_log").agg(F.min("transaction_id").alias("k")).first()["k"]
 
 
-def lookup_transaction(spark: SparkSession, root: str, key_value: str | None = None) -> DataFrame:
-    """Everything recorded about one transaction id, from every table of the flow."""
+def lookup_transaction(spark: SparkSession, root: str, key_value: str | None = None, state: str | None = None) -> DataFrame:
+    """Everything recorded about one transaction id, from every table of the flow.
+
+    With a ``state`` folder, of partitioned tables only the partition that may
+    hold the id is read.
+    """
     k = key_value if key_value is not None else lookup_key_default(spark, root)
+    rows = FlowTables(spark, root, state, "look_up").look_up if state else lambda name, _: table(spark, root, name)
     sources = {
-        "current": (table(spark, root, "txn_current"), "update_timestamp"),
-        "history": (table(spark, root, "txn_history"), "start_time"),
-        "changes": (table(spark, root, "change_log"), "changed_at"),
-        "staged": (table(spark, root, "txn_staged"), "loaded_at"),
+        "current": (rows("txn_current", k), "update_timestamp"),
+        "history": (rows("txn_history", k), "start_time"),
+        "changes": (rows("change_log", k), "changed_at"),
+        "staged": (rows("txn_staged", k), "loaded_at"),
     }
     return audit.lookup_key(sources, k)
 

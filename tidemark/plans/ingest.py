@@ -11,7 +11,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.csvline import DECIMAL_PATTERN, HEADER, TIMESTAMP_PATTERN
 from tidemark.plans.common import table
