@@ -143,6 +143,24 @@ def test_scheduled_tasks_share_the_tables_of_other_jobs(spark, tmp_path):
     assert quality.truncate_table(spark, root, state).count() == 0
 
 
+def test_tasks_side_by_side_leave_what_they_leave_one_after_another(spark, tmp_path):
+    root, together, apart = scale_dir(), str(tmp_path / "together"), str(tmp_path / "apart")
+    versions = rows_of_spark(streams.scheduled_flow(spark, root, together))
+    landed = spark.read.parquet(f"{root}/landed_lines.parquet")
+    assert {r["status"] for r in ingest.live_ingest_status(spark, root, apart).collect()} == {"waiting"}
+    for _ in range(2):  # copies that are handed over again change nothing
+        ingest.stage_copies(spark, root, apart, landed)
+    upserts.upsert_change_log(spark, root, apart)
+    assert versions == rows_of_spark(history.scd2_apply_per_commit(spark, root, apart))
+    for name in ("txn_current", "change_log", "ingest_status", "quarantine"):
+        drop = ("change_version",)  # numbered in the order of the commits
+        rows = [rows_of_spark(FlowTables(spark, root, state, "").read(name).drop(*drop)) for state in (together, apart)]
+        assert rows[0] == rows[1] and rows[0]
+    status = {"loaded": "loaded", "already_loaded": "already_loaded", "bad_lines": "skipped"}
+    found = Counter((r["file_name"], r["landed_at"], status[r["status"]], r["good"], r["bad"]) for r in ingest.live_ingest_status(spark, root, together).collect())
+    assert found == rows_of_spark(ingest.pipe_ingest_status(spark, root))
+
+
 def test_a_failed_job_leaves_its_reason(spark, tmp_path):
     root, state = str(tmp_path), str(tmp_path / "state")
     batch = staged_df(spark, [rec("k", amount="7.00"), rec("k", amount="8.00")], batch=1)

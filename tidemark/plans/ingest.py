@@ -11,13 +11,15 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.csvline import DECIMAL_PATTERN, HEADER, TIMESTAMP_PATTERN
 from tidemark.plans.common import table
 from tidemark.plans.state import FlowTables, run_job
 from tidemark.schema import RECORD, RECORD_FIELDS
 from tidemark.sources import export, landing
-from tidemark.sources.tables import new_run_dir
+from tidemark.sources.tables import materialize, new_run_dir
 
 logger = logging.getLogger(__name__)
 
@@ -199,6 +201,43 @@ SELECT {_GOOD_COLUMNS} FROM sel
 WHERE kind = 'good' AND NOT EXISTS (SELECT 1 FROM sel WHERE kind = 'bad')"""
 
 
+INGEST_STATUS = StructType().add("file_name", "string").add("landed_at", "timestamp_ntz").add("status", "string").add("good", "long").add("bad", "long")
+
+
+def stage_copies(spark: SparkSession, root: str, state: str, lines: DataFrame) -> None:
+    """Take whole file copies into the staging table of ``state``, and note there what became of each.
+
+    A copy is 'loaded', or left out as 'already_loaded' (by another loader) or
+    for 'bad_lines'.  Its rows, its status and its load record are committed
+    together, and a copy with a status is never taken again, so it may be
+    handed over once more after a failure.
+    """
+
+    def work(flow: FlowTables) -> None:
+        known = flow.read("ingest_status", INGEST_STATUS)
+        new = lines.join(known.select(*landing.COPY), on=landing.COPY, how="left_anti")
+        judged = materialize(landing.classify_lines(new), f"{flow.folder}/judged")
+        # What this loader loaded says nothing about older copies of the same file that arrive later.
+        own = known.filter("status = 'loaded'").select("file_name", F.col("landed_at").alias("loaded_at"))
+        others = flow.read("load_history").join(own, on=["file_name", "loaded_at"], how="left_anti")
+        rows, skipped = landing.ingestible_rows(new, others, judged)
+        counts = landing.copy_counts(judged).join(skipped.select(*landing.COPY, "reason"), on=landing.COPY, how="left")
+        status = counts.withColumn("status", F.coalesce("reason", F.lit("loaded"))).select(*INGEST_STATUS.names)
+        flow.append("txn_staged", landing.as_staged(rows))
+        flow.append("load_history", landing.load_record(rows))
+        flow.append("ingest_status", status)
+
+    run_job(spark, root, state, "ingest", work)
+
+
+def live_ingest_status(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """What continuous ingest has done with each landed copy so far; one that it has not taken yet is 'waiting'."""
+    known = FlowTables(spark, root, state, "").read("ingest_status", INGEST_STATUS)
+    landed = table(spark, root, "landed_lines").select(*landing.COPY).distinct()
+    waiting = landed.join(known, on=landing.COPY, how="left_anti").withColumn("status", F.lit("waiting"))
+    return known.unionByName(waiting, allowMissingColumns=True)
+
+
 def csv_export_batch(spark: SparkSession, root: str, at: dt.datetime | None = None) -> DataFrame:
     """The current table as lines of the strict format, also written as CSV files named by export time."""
     current = table(spark, root, "txn_current")

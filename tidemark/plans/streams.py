@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import history as hist
 from tidemark.plans.common import table
 from tidemark.plans.history import scd2_apply_per_commit
-from tidemark.plans.ingest import _GOOD_COLUMNS, _classified_sql
+from tidemark.plans.ingest import _GOOD_COLUMNS, _classified_sql, stage_copies
 from tidemark.plans.state import FlowTables
+from tidemark.plans.upserts import upsert_change_log
 from tidemark.schema import HISTORY, change_log_schema, staged_schema
 from tidemark.sources import landing
 from tidemark.sources.tables import new_run_dir
@@ -40,9 +42,7 @@ def scd2_scheduled_stream(spark: SparkSession, root: str, state: str | None = No
     this call waiting; run it in a thread of its own then.
     """
     state = state or new_run_dir(spark, "scd2_stream")
-    changes = jobs.stream_table(spark, root, "change_log", change_log_schema())
-    apply = lambda: scd2_apply_per_commit(spark, root, state)
-    jobs.whenever_changed(changes, state, apply, f"{state}/scd2_checkpoint", trigger).awaitTermination()
+    _versions(spark, root, state, trigger).awaitTermination()
     return FlowTables(spark, root, state, "").read("txn_history")
 
 
@@ -83,12 +83,44 @@ SELECT CAST(timestamp AS DATE) AS day, merchant_category, transaction_status, CA
 FROM images GROUP BY ALL HAVING sum(n) <> 0 OR coalesce(sum(n * transaction_amount), 0) <> 0 OR coalesce(sum(n * transaction_fee), 0) <> 0"""
 
 
-def scd1_scheduled_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """The current table kept up to date by the scheduled type 1 task reading staging as a stream."""
-    run = state or new_run_dir(spark, "scd1_stream")
+def scd1_scheduled_stream(spark: SparkSession, root: str, state: str | None = None, trigger: dict = DRAIN) -> DataFrame:
+    """The current table kept up to date by the scheduled type 1 task, which empties staging as it applies its batches.
+
+    ``state`` may be shared as for :func:`scd2_scheduled_stream`: the task
+    takes batches that other jobs stage there, and logs the changes of each
+    batch as a commit of its own, from which the history follows.
+    """
+    state = state or new_run_dir(spark, "scd1_stream")
+    _upserts(spark, root, state, trigger).awaitTermination()
+    return FlowTables(spark, root, state, "").read("txn_current")
+
+
+def _upserts(spark: SparkSession, root: str, state: str, trigger: dict) -> StreamingQuery:
     staged = jobs.stream_table(spark, root, "txn_staged", staged_schema())
-    jobs.scd1_stream(staged, table(spark, root, "txn_current"), run, DRAIN).awaitTermination()
-    return SnapshotTable(spark, f"{run}/current").read()
+    return jobs.whenever_changed(staged, state, lambda: upsert_change_log(spark, root, state), f"{state}/scd1_checkpoint", trigger)
+
+
+def _versions(spark: SparkSession, root: str, state: str, trigger: dict) -> StreamingQuery:
+    changes = jobs.stream_table(spark, root, "change_log", change_log_schema())
+    return jobs.whenever_changed(changes, state, lambda: scd2_apply_per_commit(spark, root, state), f"{state}/scd2_checkpoint", trigger)
+
+
+def scheduled_flow(spark: SparkSession, root: str, state: str | None = None, trigger: dict = DRAIN) -> DataFrame:
+    """The history after ingest, type 1 upsert and type 2 history have worked on the same tables at the same time.
+
+    Each is a scheduled task of its own: ingest stages landed file copies, the
+    upsert applies what is staged and logs its changes, and the history takes
+    in the log.  None waits for another; one that commits second on a table
+    that it had read does its step again.  When all have drained their input,
+    the last two run once more for what came after they had ended.
+    """
+    state = state or new_run_dir(spark, "scheduled_flow")
+    landed = jobs.stream_table(spark, root, "landed_lines", _landed_schema(spark, root))
+    ingest = jobs.whole_copies(landed, lambda lines: stage_copies(spark, root, state, lines), f"{state}/ingest_stream", trigger)
+    for task in (ingest, _upserts(spark, root, state, trigger), _versions(spark, root, state, trigger)):
+        task.awaitTermination()
+    upsert_change_log(spark, root, state)
+    return scd2_apply_per_commit(spark, root, state)
 
 
 def auto_ingest_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -171,6 +171,21 @@ def ingest_stream(landed: DataFrame, load_history: DataFrame, state_dir: str, tr
     return WholeCopies(landed, landing.COPY, store, state_dir, apply).start(trigger)
 
 
+def whole_copies(landed: DataFrame, take: Callable[[DataFrame], None], state_dir: str, trigger: dict) -> WholeCopies:
+    """Hand newly landed file copies to ``take`` once they are whole.
+
+    After a failure ``take`` may get the same copies again and must leave
+    those out that it has dealt with.
+    """
+    store = SnapshotTable(landed.sparkSession, f"{state_dir}/_epochs")
+
+    def apply(lines: DataFrame, version: int, progress: str) -> None:
+        take(lines)
+        store.mark(version, progress)
+
+    return WholeCopies(landed, landing.COPY, store, state_dir, apply).start(trigger)
+
+
 def staged_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """All rows that :func:`ingest_stream` has staged and committed; None before the first."""
     done = SnapshotTable(spark, f"{state_dir}/_epochs").committed()
