@@ -59,6 +59,24 @@ def test_mix_of_many_documents_looks_at_one_cell_only(spark):
     assert all(abs(r["taken"] - r["target"]) <= 3 for r in rows)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_long_documents_do_not_end_a_mix(spark, seed):
+    """Few short documents and two that each hold a third of the source's words; another source without ids."""
+    docs = [(i, "w " * (80 + i % 40), "a") for i in range(200)] + [(900 + i, "w " * 20000, "a") for i in range(2)]
+    docs += [(None, f"{i} " * (i % 30), "b") for i in range(3000)]
+    rows = mixing.with_repeats(spark.createDataFrame(docs, MIXED), weights=(3, 2), seed=seed).select("mix.*", "repeats", mixing.word_count("record.text").alias("size"))
+    taken = rows.groupBy("source", "target").agg(F.sum(F.col("repeats") * F.col("size")).alias("taken")).collect()
+    assert len(taken) == 2 and all(abs(r["taken"] - r["target"]) <= 120 for r in taken)
+
+
+def test_the_search_for_the_last_documents_has_levels(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LEVEL_BITS", 2)
+    monkeypatch.setattr(mixing, "CELL_DOCS", 8)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), (F.col("id") % 50).cast("int")).alias("text"), F.when(F.col("id") % 9 == 0, "x").otherwise("y").alias("source"))
+    rows = mixing.with_repeats(docs).groupBy("mix.target").agg(F.sum(F.col("repeats") * (F.col("record.doc_id") % 50)).alias("taken")).collect()
+    assert len(rows) == 2 and all(abs(r["taken"] - r["target"]) <= 50 for r in rows)
+
+
 def test_mix_of_odd_rows(odd_docs, odd_rows, no_docs):
     rows = mixing.with_repeats(odd_docs).collect()
     assert Counter(r["record"]["doc_id"] for r in rows) == Counter(r[0] for r in odd_rows)
