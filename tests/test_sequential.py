@@ -9,6 +9,7 @@ import pytest
 
 import brute
 from conftest import _norm, data_dir
+from tidemark.operators import scd1
 from tidemark.plans import history as history_jobs
 from tidemark.plans import upserts
 from tidemark.schema import CURRENT, HISTORY
@@ -55,6 +56,16 @@ def test_batch_upserts_match_stepwise(spark, scale, event_time):
     assert _spark_counter(got, CURRENT) == _counter(brute.as_tuples(table, CURRENT))
 
 
+def test_keys_in_many_batches_are_carried_from_range_to_range(spark, monkeypatch):
+    monkeypatch.setattr(scd1, "GATHERED", 2)
+    table, outcomes, _, _ = brute.apply_batches(_rows("odd", "txn_current"), _rows("odd", "txn_staged"))
+    current, staged = (spark.read.parquet(os.path.join(_root("odd"), f"{name}.parquet")) for name in ("txn_current", "txn_staged"))
+    survivors, _ = scd1.split_batches(staged)
+    got, log = scd1.apply_batches(current, survivors, images=True)
+    assert _spark_counter(got, CURRENT) == _counter(brute.as_tuples(table, CURRENT))
+    assert {(r["batch_id"], r["transaction_id"]): r["outcome"] for r in log.collect()} == outcomes
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_outcome_counts_match_stepwise(spark, scale):
     staged = _rows(scale, "txn_staged")
