@@ -9,6 +9,7 @@ import pytest
 
 import brute
 from conftest import _norm, data_dir
+from test_operators import current_df, rec, staged_df
 from tidemark.operators import scd1
 from tidemark.plans import history as history_jobs
 from tidemark.plans import upserts
@@ -66,6 +67,17 @@ def test_keys_in_many_batches_are_carried_from_range_to_range(spark, monkeypatch
     assert {(r["batch_id"], r["transaction_id"]): r["outcome"] for r in log.collect()} == outcomes
 
 
+def test_only_keys_in_many_batches_go_from_range_to_range(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scd1, "GATHERED", 2)
+    # Made up: one key in five batches, and five keys in one batch each.
+    staged = staged_df(spark, [rec("busy"), rec("k0")], batch=0)
+    for b in range(1, 5):
+        staged = staged.unionByName(staged_df(spark, [rec("busy"), rec(f"k{b}")], batch=b))
+    table, _ = scd1.apply_batches(current_df(spark, [rec("busy"), rec("k0")]), staged, work_dir=str(tmp_path))
+    assert sorted(r["transaction_id"] for r in table.collect()) == ["busy", "k0", "k1", "k2", "k3", "k4"]
+    assert {r["transaction_id"] for r in spark.read.parquet(str(tmp_path / "ranges")).collect()} == {"busy"}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_outcome_counts_match_stepwise(spark, scale):
     staged = _rows(scale, "txn_staged")
