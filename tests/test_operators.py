@@ -55,6 +55,19 @@ def test_merge_ignores_change_to_null_unless_null_safe(spark):
     assert merge.scd1_merge(cur, batch, null_safe=True).collect()[0]["merchant_name"] is None
 
 
+def test_merge_of_unique_keys_equals_the_general_one(spark):
+    cur = current_df(spark, [rec("a"), rec("a"), rec("b"), rec(None)])
+    source = staged_df(spark, [rec("a", status="failed"), rec("c"), rec(None, status="failed")])
+    clauses = dict(
+        when_matched=[merge.UpdateClause(set={"transaction_status": lambda t, s: s["transaction_status"]})],
+        when_not_matched=[merge.InsertClause(values={c: (lambda s, c=c: s[c]) for c in ("transaction_id", "transaction_status")})],
+    )
+    general, direct = (merge.merge(cur, source, ["transaction_id"], **clauses, unique=u) for u in (False, True))
+    found = sorted((r["transaction_id"] or "", r["transaction_status"]) for r in direct.collect())
+    assert found == [("", "failed"), ("", "pending"), ("a", "failed"), ("a", "failed"), ("b", "pending"), ("c", "pending")]
+    assert general.exceptAll(direct).isEmpty() and direct.exceptAll(general).isEmpty()
+
+
 def test_merge_real_change_carries_null(spark):
     cur = current_df(spark, [rec("k", amount="1.00", merchant="x")])
     out = merge.scd1_merge(cur, staged_df(spark, [rec("k", amount="2.00", merchant=None)])).collect()

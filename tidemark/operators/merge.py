@@ -14,6 +14,8 @@ passes through.  An unmatched source row is inserted by the first
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +66,7 @@ def merge(
     when_matched: list[UpdateClause],
     when_not_matched: list[InsertClause],
     on_conflict: str = "error",
+    unique: bool = False,
 ) -> DataFrame:
     """General keyed merge; returns the new target.
 
@@ -72,6 +75,10 @@ def merge(
     target row, ``on_conflict`` 'error' raises :class:`MergeConflictError`,
     and 'any' lets the greatest of them win, so that the pick is repeatable.
     Source rows that match but do nothing never count.
+
+    ``unique`` says that the source is a written table with at most one row
+    for each key (see :func:`resolve_matches`).  Then there is no conflict to
+    look for, and each table is shuffled once.
     """
     names = [f"_key{i}" for i in range(len(keys))]
     named = [F.col(k).alias(n) for k, n in zip(keys, names)]
@@ -80,18 +87,21 @@ def merge(
     tc: Cols = {c: F.col("t")[c] for c in target.columns}
     sc: Cols = {c: F.col("s")[c] for c in source.columns}
 
-    # Equal target rows are acted on alike, so each is judged once.
-    touched = t.join(s.select(*names), on=names, how="left_semi").distinct()
     clause = _first_true([F.lit(True) if c.condition is None else c.condition(tc, sc) for c in when_matched])
-    acting = touched.join(s, on=names).withColumn("clause", clause).filter(F.col("clause").isNotNull())
-    acting = acting.groupBy(*names, F.col("t").alias("acted_on")).agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("s", "clause")).alias("winner"))
-    if on_conflict == "error" and not acting.filter(F.col("rows") > 1).isEmpty():
-        raise MergeConflictError(f"several source rows change one target row on {keys}")
-    acting = acting.select(*[F.col(n).alias(f"{n}_a") for n in names], "acted_on", "winner.*")
-    same = F.col("t").eqNullSafe(F.col("acted_on"))
-    for n in names:
-        same = same & (F.col(n) == F.col(f"{n}_a"))
-    kept = t.join(acting, same, "left")
+    if unique:
+        kept = t.join(s.dropna(subset=names), on=names, how="left").withColumn("clause", F.when(F.col("s").isNotNull(), clause))
+    else:
+        # Equal target rows are acted on alike, so each is judged once.
+        touched = t.join(s.select(*names), on=names, how="left_semi").distinct()
+        acting = touched.join(s, on=names).withColumn("clause", clause).filter(F.col("clause").isNotNull())
+        acting = acting.groupBy(*names, F.col("t").alias("acted_on")).agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct("s", "clause")).alias("winner"))
+        if on_conflict == "error" and not acting.filter(F.col("rows") > 1).isEmpty():
+            raise MergeConflictError(f"several source rows change one target row on {keys}")
+        acting = acting.select(*[F.col(n).alias(f"{n}_a") for n in names], "acted_on", "winner.*")
+        same = F.col("t").eqNullSafe(F.col("acted_on"))
+        for n in names:
+            same = same & (F.col(n) == F.col(f"{n}_a"))
+        kept = t.join(acting, same, "left")
     for i, c in enumerate(when_matched):
         if c.delete:
             kept = kept.filter(~F.col("clause").eqNullSafe(F.lit(i)))
@@ -107,7 +117,12 @@ def merge(
     if not when_not_matched:
         return out
     clause = _first_true([F.lit(True) if c.condition is None else c.condition(sc) for c in when_not_matched])
-    new = s.join(t.select(*names), on=names, how="left_anti").withColumn("clause", clause).filter(F.col("clause").isNotNull())
+    new = s.join(t.select(*names), on=names, how="left_anti")
+    if unique:
+        # The same source rows as in the join above, which Spark need not shuffle again.
+        no_key = reduce(or_, [F.col(n).isNull() for n in names])
+        new = s.dropna(subset=names).join(t.select(*names), on=names, how="left_anti").unionByName(s.filter(no_key))
+    new = new.withColumn("clause", clause).filter(F.col("clause").isNotNull())
 
     def inserted(column: str) -> Column:
         parts = [F.when(F.col("clause") == i, c.values[column](sc)) for i, c in enumerate(when_not_matched) if column in c.values]
