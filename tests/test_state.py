@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of_spark, scale_dir
 from test_jobs import _tables
 from test_operators import T0, current_df, rec, staged_df
+from tidemark.operators import scd1
 from tidemark.operators.changes import table_changes
 from tidemark.plans import changes, history, ingest, quality, streams, upserts
 from tidemark.plans.state import FlowTables, failures, run_job
@@ -178,3 +179,10 @@ def test_groups_over_a_union_are_whole(spark):
     keys = spark.createDataFrame([("k",)], f"{KEY} string")
     sides = [current_df(spark, rows).join(keys, on=KEY, how="left_semi") for rows in ([rec("k")] + [rec(f"x{i}") for i in range(50)], [rec("k", "failed")])]
     assert [r["is_update"] for r in table_changes(*sides, CURRENT).collect()] == [True, True]
+
+
+def test_an_upsert_reads_the_table_once(spark, tmp_path):
+    current, staged = current_df(spark, [rec("a"), rec("b"), rec(None)]), staged_df(spark, [rec("a", status="failed"), rec("c")])
+    table, _ = scd1.apply_batches(current, staged, work_dir=str(tmp_path))
+    assert table.inputFiles() and all("/folded/" in f for f in table.inputFiles())
+    assert {(r[KEY], r["transaction_status"]) for r in table.collect()} == {("a", "failed"), ("b", "pending"), (None, "pending"), ("c", "pending")}
