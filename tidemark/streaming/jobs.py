@@ -29,7 +29,6 @@ from tidemark.operators import scd1
 from tidemark.schema import KEY, STAGED
 from tidemark.sources import landing
 from tidemark.sources.commits import CommitLog
-from tidemark.sources.tables import materialize
 from tidemark.streaming.groups import WholeCopies, WholeGroups
 from tidemark.streaming.store import HistoryStore, SnapshotTable
 
@@ -114,8 +113,7 @@ def scd1_stream(staged: DataFrame, initial_current: DataFrame, state_dir: str, t
 
     def apply(batches: DataFrame, version: int, progress: str) -> None:
         with kept(batches.select(*STAGED)) as rows:
-            survivors, quarantined = scd1.split_batches(rows)
-            survivors = materialize(survivors, f"{state_dir}/survivors/epoch={version}")
+            survivors, quarantined = scd1.split_batches(rows, work_dir=f"{state_dir}/fold/epoch={version}")
             quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={version}")
             table, outcomes = scd1.apply_batches(store.read(), survivors, event_time=event_time, work_dir=f"{state_dir}/fold/epoch={version}")
             outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={version}")
@@ -219,8 +217,7 @@ def end_to_end_stream(
 
     def apply(lines: DataFrame, version: int, progress: str) -> None:
         staged = landing.as_staged(_stage_copies(lines, load_history, state_dir, version, newer_only=True))
-        survivors, quarantined = scd1.split_batches(staged)
-        survivors = materialize(survivors, f"{state_dir}/survivors/epoch={version}")
+        survivors, quarantined = scd1.split_batches(staged, work_dir=f"{state_dir}/fold/epoch={version}")
         quarantined.write.mode("overwrite").parquet(f"{state_dir}/quarantine/epoch={version}")
         table, outcomes = scd1.apply_batches(current_store.read(), survivors, work_dir=f"{state_dir}/fold/epoch={version}")
         outcomes.write.mode("overwrite").parquet(f"{state_dir}/outcomes/epoch={version}")
