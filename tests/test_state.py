@@ -162,6 +162,53 @@ def test_tasks_side_by_side_leave_what_they_leave_one_after_another(spark, tmp_p
     assert found == rows_of_spark(ingest.pipe_ingest_status(spark, root))
 
 
+def test_rows_staged_during_an_upsert_wait_for_the_next(spark, tmp_path, monkeypatch):
+    root, state = str(tmp_path), str(tmp_path / "state")
+    _tables(spark, root, txn_staged=staged_df(spark, [rec("a")], batch=1))
+    split, runs = scd1.split_batches, []
+
+    def staged_meanwhile(*args, **options):
+        runs.append(1)
+        if len(runs) == 1:
+            run_job(spark, root, state, "stage", lambda flow: flow.append("txn_staged", staged_df(spark, [rec("b")], batch=2)))
+        return split(*args, **options)
+
+    monkeypatch.setattr(scd1, "split_batches", staged_meanwhile)
+    for keys in (["a"], ["b"]):
+        assert [r[KEY] for r in upserts.upsert_change_log(spark, root, state).collect()] == keys
+    assert len(runs) == 2
+    flow = FlowTables(spark, root, state, "")
+    assert flow.read("txn_staged").isEmpty() and {r[KEY] for r in flow.read("txn_current").collect()} == {"a", "b"}
+
+
+def test_changes_logged_during_a_history_step_wait_for_the_next(spark, tmp_path):
+    root, state = str(tmp_path), str(tmp_path / "state")
+    _tables(spark, root, txn_current=current_df(spark, [rec("k")]))
+    upserts.update_status_where(spark, root, "k", "completed", state)
+    runs = []
+
+    def work(flow):
+        rows = history._apply_to_history(flow, history.hist.scd2_merge_per_commit)
+        runs.append(rows.count())
+        if len(runs) == 1:
+            upserts.update_status_where(spark, root, "k", "failed", state)
+
+    for n in (1, 2):
+        run_job(spark, root, state, "history", work)
+        assert runs == [1, 2][:n] and FlowTables(spark, root, state, "").offset() == n
+
+
+def test_an_upsert_in_one_pass_does_what_its_steps_do(spark, tmp_path):
+    table = current_df(spark, [rec("a"), rec("a"), rec("a", "failed"), rec("rests"), rec(None)]).withColumn("risk", F.lit(1))
+    batches = [staged_df(spark, rows, batch=b) for b, rows in enumerate([[rec("a", "completed"), rec("new")], [rec("a", None), rec("new", "failed")], [rec("new", "failed")]])]
+    survivors = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    after, outcomes = scd1.apply_batches(table, survivors, images=True)
+    rows, image = scd1.upserted_rows(table, survivors), F.col("change_action").isNotNull()
+    assert rows_of_spark(rows.filter(~image).select(*table.columns)) == rows_of_spark(after)
+    images = scd1.row_images(outcomes)
+    assert rows_of_spark(rows.filter(image).select(*images.columns)) == rows_of_spark(images) and not images.isEmpty()
+
+
 def test_a_failed_job_leaves_its_reason(spark, tmp_path):
     root, state = str(tmp_path), str(tmp_path / "state")
     batch = staged_df(spark, [rec("k", amount="7.00"), rec("k", amount="8.00")], batch=1)

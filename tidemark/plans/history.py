@@ -40,7 +40,7 @@ def _apply_to_history(flow: FlowTables, merge: Callable[[DataFrame, DataFrame],
     new, last = flow.unconsumed()
     if last is not None and last != flow.offset():
         is_open = F.col("is_current") & F.col(KEY).isNotNull()
-        flow.change("txn_history", new.select(KEY), lambda versions: merge(versions, new), resting=~F.coalesce(is_open, F.lit(False)))
+        flow.change("txn_history", new.select(KEY), lambda versions: merge(versions, new), resting=~F.coalesce(is_open, F.lit(False)), by_key=True)
         flow.advance(last)
     return flow.read("txn_history")
 

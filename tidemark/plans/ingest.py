@@ -216,7 +216,7 @@ def stage_copies(spark: SparkSession, root: str, state: str, lines: DataFrame) -
     def work(flow: FlowTables) -> None:
         known = flow.read("ingest_status", INGEST_STATUS)
         new = lines.join(known.select(*landing.COPY), on=landing.COPY, how="left_anti")
-        judged = materialize(landing.classify_lines(new), f"{flow.folder}/judged")
+        judged = materialize(landing.classify_lines(new), f"{flow.folder}/judged", "zstd")
         # What this loader loaded says nothing about older copies of the same file that arrive later.
         own = known.filter("status = 'loaded'").select("file_name", F.col("landed_at").alias("loaded_at"))
         others = flow.read("load_history").join(own, on=["file_name", "loaded_at"], how="left_anti")

@@ -110,8 +110,8 @@ def scheduled_flow(spark: SparkSession, root: str, state: str | None = None, tri
 
     Each is a scheduled task of its own: ingest stages landed file copies, the
     upsert applies what is staged and logs its changes, and the history takes
-    in the log.  None waits for another; one that commits second on a table
-    that it had read does its step again.  When all have drained their input,
+    in the log.  None waits for another; rows that come while a task works are
+    left to its next run.  When all have drained their input,
     the last two run once more for what came after they had ended.
     """
     state = state or new_run_dir(spark, "scheduled_flow")

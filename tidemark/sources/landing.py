@@ -275,7 +275,8 @@ def ingestible_rows(
         F.when(F.col("_done").isNotNull(), F.lit("already_loaded")).when(F.col("bad") > 0, F.lit("bad_lines")),
     )
     take = verdict.filter(F.col("reason").isNull()).select(*COPY)
-    rows = good_rows(classified.join(take, on=COPY, how="left_semi"))
+    # One row for each copy, so the lines need not be shuffled to meet them.
+    rows = good_rows(classified.join(F.broadcast(take), on=COPY, how="left_semi"))
     skipped = verdict.filter(F.col("reason").isNotNull()).select(*COPY, "reason", "good", "bad")
     return rows, skipped
 

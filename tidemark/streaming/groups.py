@@ -80,7 +80,7 @@ class WholeGroups:
         first, newest = rows.agg(F.min(self.order), F.max(self.order)).first()
         is_whole = first != newest
         held = (rows if is_whole else self._open(batch, floor)).filter(self.order == F.lit(newest))
-        held.write.mode("overwrite").parquet(f"{self.state_dir}/waiting/epoch={epoch}")
+        held.write.mode("overwrite").parquet(f"{self.state_dir}/waiting/epoch={epoch}", compression="zstd")
         if is_whole:
             self._apply(rows.filter(self.order < newest), epoch, newest)
 
@@ -128,7 +128,7 @@ class WholeCopies(WholeGroups):
         batch, (waiting, _) = batch.filter(named), self._left(epoch)
         growing = batch.select(*self.columns).distinct()
         held = waiting.join(growing, on=self.columns, how="left_semi").select(*batch.columns).unionByName(batch)
-        held.write.mode("overwrite").parquet(f"{self.state_dir}/waiting/epoch={epoch}")
+        held.write.mode("overwrite").parquet(f"{self.state_dir}/waiting/epoch={epoch}", compression="zstd")
         whole = waiting.join(growing, on=self.columns, how="left_anti").select(*batch.columns)
         if not whole.isEmpty():
             self._apply(whole, epoch, 0)
