@@ -233,3 +233,23 @@ def test_an_upsert_reads_the_table_once(spark, tmp_path):
     table, _ = scd1.apply_batches(current, staged, work_dir=str(tmp_path))
     assert table.inputFiles() and all("/folded/" in f for f in table.inputFiles())
     assert {(r[KEY], r["transaction_status"]) for r in table.collect()} == {("a", "failed"), ("b", "pending"), (None, "pending"), ("c", "pending")}
+
+
+def test_an_upsert_counts_staged_batches_once(spark, tmp_path, monkeypatch):
+    root, state, plans = str(tmp_path), str(tmp_path / "state"), []
+    staged = staged_df(spark, [rec("a"), rec(None)], batch=7).unionByName(staged_df(spark, [rec("a", "failed"), rec("a", "failed")], batch=9))
+    _tables(spark, root, txn_staged=staged)
+    change = FlowTables.change
+
+    def seen(flow, name, keys, fold, **options):
+        def planned(rows):
+            plans.append((after := fold(rows))._jdf.queryExecution().executedPlan().toString())
+            return after
+
+        return change(flow, name, keys, planned, **options)
+
+    monkeypatch.setattr(FlowTables, "change", seen)
+    images = upserts.upsert_change_log(spark, root, state).collect()
+    assert Counter((r["change_version"], r["change_action"]) for r in images) == {(1, "INSERT"): 1, (2, "DELETE"): 1, (2, "INSERT"): 1}
+    # The places of the batches come from their counts, not from staging again.
+    assert "ReadSchema: struct<batch_id:bigint>" not in plans[0]
