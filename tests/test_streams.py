@@ -16,10 +16,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import _norm, scale_dir
+from test_operators import T0, T1, rec
 from tidemark.functions.csvline import HEADER
 from tidemark.operators import history as hist
 from tidemark.operators import scd1
-from tidemark.schema import CURRENT, HISTORY, change_log_schema, staged_schema
+from tidemark.schema import CURRENT, HISTORY, change_log_schema, history_schema, staged_schema
 from tidemark.streaming import jobs
 from tidemark.streaming.store import HistoryStore, SnapshotTable
 
@@ -169,6 +170,23 @@ def test_a_second_run_takes_in_only_what_is_new(spark):
     assert second.filter("appended").count() == 0
 
 
+def test_open_versions_are_read_for_missing_ids_only_where_a_file_has_some(spark, tmp_path):
+    root, state = str(tmp_path), str(tmp_path / "state")
+    version = {"start_time": T0, "end_time": None, "is_current": True, "dml_type": "I"}
+    initial = spark.createDataFrame([rec(k) | version for k in ("a", "a", "b", None)], history_schema())
+    change = {"update_timestamp": T0, "is_update": False, "changed_at": T1}
+    images = [(rec("a", "failed"), "INSERT", 1), (rec("b"), "DELETE", 2), (rec(None), "DELETE", 2), (rec("b", "failed"), "INSERT", None)]
+    log = spark.createDataFrame([r | change | {"change_action": action, "change_version": v} for r, action, v in images], change_log_schema())
+    log.write.parquet(f"{root}/change_log.parquet")
+    jobs.scd2_stream(jobs.stream_table(spark, root, "change_log", change_log_schema()), initial, state, DRAIN).awaitTermination()
+    store = HistoryStore(spark, f"{state}/history")
+    found = Counter((r["transaction_id"], r["transaction_status"], r["dml_type"], r["is_current"]) for r in store.read(initial).collect())
+    assert found == {("a", "pending", "U", False): 2, ("a", "failed", "I", True): 1, ("b", "pending", "D", False): 1, (None, "pending", "I", True): 1}
+    assert [(r["transaction_status"], r["reason"]) for r in spark.read.parquet(f"{state}/set_aside").collect()] == [("failed", "no_group")]
+    next_step = hist.scd2_merge_per_commit(store.open_rows(initial), log)
+    assert "PushedFilters: [IsNull(transaction_id)]" in next_step._jdf.queryExecution().executedPlan().toString()
+
+
 def test_end_to_end_stream_equals_stepwise_flow(spark):
     """Landed copies → staging → type 1 → history, against the step-by-step rules.
 

history_open_closed_split: read open versions and arrived changes less often

Symptom: Each step of history_open_closed_split read the whole snapshot of open versions once just to find versions without an id, and every batch of changes once just to find rows that cannot be applied.
Evidence: At ten times sf0.1 the job read 3,711,492 rows; 660,000 of them came from the extra pass over the snapshot, 114,000 from the extra pass over the changes. The plans had 8 windows.
Fix: The open and closed flag of stored versions is now a constant, so the search for missing ids reaches the files' statistics and skips those that have none. Rows to set aside are counted together with the range of commits and read only if there are any. The first close of a key is a plain aggregate instead of a window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 577 -> 486 s, shuffle 0.95 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.84 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 447 -> 426 MB; at 6 GB of input CPU 1960 -> 1487 s, shuffle 5.67 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 24.40 -> 18.80 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 519 -> 519 MB; with hot keys, at 1 GB of input CPU 538 -> 464 s, shuffle 0.93 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.74 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 519 -> 426 MB.

@@ -86,11 +86,7 @@ def apply_version_events(history: DataFrame, events: DataFrame, key: str = KEY)
     closer = F.when(closes, F.struct(F.col("seq").alias("seq"), F.col("as_of").alias("at"), F.when(kind == DELETE, F.lit("D")).otherwise(F.lit("U")).alias("how")))
     # From the last event back, so that each row adds one value to a running minimum.
     later = Window.partitionBy(key).orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    marked = effective.withColumn("_next", F.min(closer).over(later)).withColumn(
-        "_first", F.min(closer).over(Window.partitionBy(key))
-    )
-
-    new_rows = marked.filter(opens).select(
+    new_rows = effective.withColumn("_next", F.min(closer).over(later)).filter(opens).select(
         *[F.col("after").getField(c).alias(c) for c in RECORD],
         F.col("as_of").alias("start_time"),
         F.col("_next.at").alias("end_time"),
@@ -98,7 +94,7 @@ def apply_version_events(history: DataFrame, events: DataFrame, key: str = KEY)
         F.coalesce(F.col("_next.how"), F.lit("I")).alias("dml_type"),
     )
 
-    first_close = marked.filter(F.col("_first").isNotNull()).select(key, F.col("_first").alias("_close")).dropDuplicates([key])
+    first_close = effective.groupBy(key).agg(F.min(closer).alias("_close"))
     closed = open_rows.join(first_close, on=key, how="left").select(
         *RECORD,
         "start_time",

@@ -74,10 +74,12 @@ class WholeGroups:
         if epoch <= done:
             return
         refused = self.order.isNull() if floor is None else self.order.isNull() | (self.order < floor)
-        aside = batch.filter(refused).withColumn("reason", F.when(self.order.isNull(), "no_group").otherwise("late"))
+        waiting, accepted = self._open(self._waiting(done, epoch - 1)[0], floor), F.when(~refused, self.order)
+        first, newest, n_refused = waiting.unionByName(batch).agg(F.min(accepted), F.max(accepted), F.count_if(refused)).first()
+        # Mostly none is refused; then the batch is not read for them.
+        aside = (batch.filter(refused) if n_refused else batch.limit(0)).withColumn("reason", F.when(self.order.isNull(), "no_group").otherwise("late"))
         aside.write.mode("overwrite").parquet(f"{self.state_dir}/set_aside/epoch={epoch}")
-        rows = self._open(self._waiting(done, epoch - 1)[0].unionByName(batch), floor)
-        first, newest = rows.agg(F.min(self.order), F.max(self.order)).first()
+        rows = waiting.unionByName(self._open(batch, floor))
         is_whole = first != newest
         held = (rows if is_whole else self._open(batch, floor)).filter(self.order == F.lit(newest))
         held.write.mode("overwrite").parquet(f"{self.state_dir}/waiting/epoch={epoch}", compression="zstd")

@@ -85,13 +85,12 @@ class HistoryStore:
     def _part(self, epoch: int, current: bool) -> str:
         return f"{self.path}/epochs/epoch={epoch}/is_current={'true' if current else 'false'}"
 
-    def _read(self, paths: list[str]) -> DataFrame | None:
-        paths = [p for p in paths if self._fs.exists(self._Path(p))]
+    def _read(self, epochs: list[int], current: bool) -> DataFrame | None:
+        paths = [p for p in (self._part(e, current) for e in epochs) if self._fs.exists(self._Path(p))]
         if not paths:
             return None
-        df = self.spark.read.option("basePath", f"{self.path}/epochs").parquet(*paths)
-        # Partition values come back as text; the flag is a boolean again.
-        return df.withColumn("is_current", F.col("is_current").cast("boolean")).select(*HISTORY)
+        # The folders tell the flag.  As a constant it settles filters before anything is read.
+        return self.spark.read.parquet(*paths).withColumn("is_current", F.lit(current)).select(*HISTORY)
 
     def has(self, epoch: int) -> bool:
         return self.markers.has(epoch)
@@ -99,12 +98,12 @@ class HistoryStore:
     def open_rows(self, like: DataFrame, at: int | None = None) -> DataFrame:
         """The versions that are open after epoch ``at``, by default the latest."""
         epoch = self.markers.latest_version() if at is None else at
-        df = None if epoch is None else self._read([self._part(epoch, True)])
+        df = None if epoch is None else self._read([epoch], True)
         return df if df is not None else like.select(*HISTORY).limit(0)
 
     def closed_rows(self, like: DataFrame, epochs: list[int]) -> DataFrame:
         """The versions that these epochs closed."""
-        df = self._read([self._part(e, False) for e in epochs])
+        df = self._read(epochs, False)
         return df if df is not None else like.select(*HISTORY).limit(0)
 
     def read(self, like: DataFrame) -> DataFrame:
