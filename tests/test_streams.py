@@ -22,6 +22,7 @@ from tidemark.operators import history as hist
 from tidemark.operators import scd1
 from tidemark.schema import CURRENT, HISTORY, change_log_schema, history_schema, staged_schema
 from tidemark.streaming import jobs
+from tidemark.streaming.groups import WholeCopies
 from tidemark.streaming.store import HistoryStore, SnapshotTable
 
 DRAIN = {"availableNow": True}
@@ -240,6 +241,26 @@ def test_ingest_redoes_an_epoch_that_failed_after_it_recorded_its_loads(spark, m
     assert spark.read.parquet(f"{state}/staging").count() == 1
 
 
+def test_lines_are_not_matched_with_waiting_ones_if_none_wait(spark, monkeypatch):
+    root, plans = _landed(spark, [("a.csv", "2026-12-01 08:00:00", "pending")]), []
+    landed = spark.read.parquet(f"{root}/landed_lines.parquet")
+    landed.withColumn("file_name", F.lit(None).cast("string")).coalesce(1).write.mode("append").parquet(f"{root}/landed_lines.parquet")
+    loads = spark.read.parquet(os.path.join(scale_dir(), "load_history.parquet")).limit(0)
+    state, left = tempfile.mkdtemp(prefix="tidemark-state-"), WholeCopies._left
+
+    def seen(*given):
+        rows, newest = left(*given)
+        plans.append(rows.join(landed, on="file_name", how="left_semi")._jdf.queryExecution().optimizedPlan().toString())
+        return rows, newest
+
+    monkeypatch.setattr(WholeCopies, "_left", seen)
+    stream = jobs.stream_table(spark, root, "landed_lines", landed.schema)
+    jobs.ingest_stream(stream, loads, state, DRAIN).awaitTermination()
+    assert "Join" not in plans[0] and "Join" in plans[1]
+    assert [r["file_name"] for r in jobs.staged_rows(spark, state).collect()] == ["a.csv"]
+    assert [r["reason"] for r in spark.read.parquet(f"{state}/set_aside").collect()] == ["no_group"] * 2
+
+
 def test_copies_are_loaded_once_in_any_order_of_arrival(spark):
     """A copy of the same file and one of another come after a later one; then all are delivered again."""
     copies = [("a.csv", "2026-12-05 08:00:00", "pending"), ("a.csv", "2026-12-01 08:00:00", "failed"), ("b.csv", "2026-12-02 08:00:00", "completed")]

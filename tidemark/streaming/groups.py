@@ -63,7 +63,8 @@ class WholeGroups:
         epochs = [e for e in self._epochs() if e >= first and (last is None or e <= last)]
         spark = self.stream.sparkSession
         paths = [f"{self.state_dir}/waiting/epoch={e}" for e in epochs]
-        rows = spark.read.schema(self.stream.schema).parquet(*paths) if paths else spark.createDataFrame([], self.stream.schema)
+        # With the limit Spark knows that there are none, and leaves out joins with them.
+        rows = spark.read.schema(self.stream.schema).parquet(*paths) if paths else spark.createDataFrame([], self.stream.schema).limit(0)
         return rows, max(epochs, default=first)
 
     def _open(self, rows: DataFrame, floor: int | None) -> DataFrame:
